@@ -276,13 +276,13 @@ def clean_extracts_from_tables(spark: SparkSession, tables_dir: str) -> DataFram
 
 def build_master_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the master build into the job folder and return the stored master."""
-    report = build_master_job(spark, *_raw(spark, tables_dir), output_dir(spark, "build_master"))
+    report = build_master_job(spark, *_raw(spark, tables_dir), output_dir(spark, "build_master", tables_dir))
     return read_master(spark, report.master_path)
 
 
 def master_readback_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the master, read it back with its declared schema, compare counts."""
-    work = output_dir(spark, "master_readback")
+    work = output_dir(spark, "master_readback", tables_dir)
     services_raw, enrollment_raw = _raw(spark, tables_dir)
     dimension = enrollment_dimension(clean_enrollment(enrollment_extract(enrollment_raw)))
     master = master_from_clean(clean_services(services_extract(services_raw)), dimension)
@@ -301,19 +301,19 @@ def master_readback_from_tables(spark: SparkSession, tables_dir: str) -> DataFra
 
 def publish_summaries_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the master, then publish its summaries; one row per written output."""
-    work = output_dir(spark, "publish_summaries")
+    work = output_dir(spark, "publish_summaries", tables_dir)
     report = build_master_job(spark, *_raw(spark, tables_dir), work)
     return publish_summaries(spark, report.master_path, f"{work}/summaries").outputs
 
 
 def refresh_all_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return refresh_all(spark, *_raw(spark, tables_dir), output_dir(spark, "refresh_all"))
+    return refresh_all(spark, *_raw(spark, tables_dir), output_dir(spark, "refresh_all", tables_dir))
 
 
 def top_specialties_csv_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the top 20 specialties as one CSV file and return it read back."""
     top = S.top_specialties_display(master_from_tables(spark, tables_dir))
-    path = output_dir(spark, "top_specialties_csv", "top_specialties")
+    path = output_dir(spark, "top_specialties_csv", tables_dir, "top_specialties")
     write_csv_export(top, path, SPECIALTY_CSV_SCALES)
     return read_csv_export(spark, path, top.schema)
 
@@ -321,6 +321,6 @@ def top_specialties_csv_from_tables(spark: SparkSession, tables_dir: str) -> Dat
 def top_states_csv_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the top 20 states as one CSV file and return it read back."""
     top = S.top_states_display(master_from_tables(spark, tables_dir))
-    path = output_dir(spark, "top_states_csv", "top_states")
+    path = output_dir(spark, "top_states_csv", tables_dir, "top_states")
     write_csv_export(top, path, STATE_CSV_SCALES)
     return read_csv_export(spark, path, top.schema)

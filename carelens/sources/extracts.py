@@ -71,12 +71,18 @@ def read_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
     )
 
 
-def select_fields(df: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Keep ``fields`` by name, in the given order, each as text."""
-    missing = [f for f in fields if f not in df.columns]
+def select_fields(df: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Keep ``fields`` by name, in the given order, each as text.
+
+    ``keep`` names further columns (load times, data years) carried after the
+    text fields with their own types.
+    """
+    missing = [f for f in (*fields, *keep) if f not in df.columns]
     if missing:
         raise ValueError(f"extract lacks required fields: {missing}")
-    return df.select([quoted(f).cast("string").alias(f) for f in fields])
+    return df.select(
+        [quoted(f).cast("string").alias(f) for f in fields] + [quoted(k).alias(k) for k in keep]
+    )
 
 
 def services_extract(raw: DataFrame) -> DataFrame:

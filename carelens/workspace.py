@@ -11,6 +11,7 @@ the checkpoint folder; on a cluster the setting is required.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -20,10 +21,12 @@ _LOCAL_ROOTS: dict[int, str] = {}
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (set up if local)."""
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
-    sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
@@ -38,6 +41,12 @@ def shared_root(spark: SparkSession) -> str:
     return _LOCAL_ROOTS[key]
 
 
-def output_dir(spark: SparkSession, job: str, *parts: str) -> str:
-    """A stable folder for one job's outputs; reruns replace what is there."""
-    return "/".join([shared_root(spark), "carelens", job, *parts])
+def output_dir(spark: SparkSession, job: str, source: str, *parts: str) -> str:
+    """A stable folder for one job's outputs from one input ``source``.
+
+    The folder name is derived from the job and the input location, so runs
+    over different inputs never share outputs, while a rerun over the same
+    input finds (and replaces or merges into) what the previous run left.
+    """
+    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+    return "/".join([shared_root(spark), "carelens", job, digest, *parts])
