@@ -387,3 +387,278 @@ UNION ALL SELECT 'provider_types', (SELECT count(DISTINCT ENROLLMENT_PROVIDER_TY
 UNION ALL SELECT 'top_specialties', (SELECT least(20, count(DISTINCT PROVIDER_SPECIALTY)) FROM master)
 UNION ALL SELECT 'top_states', (SELECT least(20, count(DISTINCT PROVIDER_STATE)) FROM master)
 """
+
+# ---------------------------------------------------------------------------
+# Trends, spreads, rankings and mixes
+
+_BY_YEAR = """
+, by_year AS (
+  SELECT PROVIDER_SPECIALTY, data_year,
+    sum(ESTIMATED_TOTAL_MEDICARE_PAYMENT) AS ESTIMATED_MEDICARE_PAYMENT,
+    sum(TOTAL_SERVICES) AS TOTAL_SERVICES,
+    count(DISTINCT NPI) AS UNIQUE_PROVIDERS
+  FROM clean_services WHERE PROVIDER_SPECIALTY IS NOT NULL
+  GROUP BY PROVIDER_SPECIALTY, data_year
+)
+"""
+
+SPECIALTY_PAYMENTS_BY_YEAR_SQL = MASTER_CTES + _BY_YEAR + "SELECT * FROM by_year"
+
+PAYMENT_TREND_YOY_SQL = MASTER_CTES + _BY_YEAR + """
+SELECT c.PROVIDER_SPECIALTY, c.data_year, c.ESTIMATED_MEDICARE_PAYMENT AS payment,
+  p.ESTIMATED_MEDICARE_PAYMENT AS prior_payment,
+  (c.ESTIMATED_MEDICARE_PAYMENT - p.ESTIMATED_MEDICARE_PAYMENT)
+    / nullif(p.ESTIMATED_MEDICARE_PAYMENT, 0) * 100.0 AS change_pct
+FROM by_year c LEFT JOIN by_year p
+  ON p.PROVIDER_SPECIALTY = c.PROVIDER_SPECIALTY AND p.data_year = c.data_year - 1
+"""
+
+PROCEDURE_STATE_PRICE_SPREAD_SQL = MASTER_CTES + """
+, per_state AS (
+  SELECT HCPCS_CODE, PROVIDER_STATE,
+    sum(CASE WHEN ESTIMATED_TOTAL_MEDICARE_PAYMENT IS NOT NULL AND TOTAL_SERVICES IS NOT NULL
+             THEN ESTIMATED_TOTAL_MEDICARE_PAYMENT END)
+    / nullif(sum(CASE WHEN ESTIMATED_TOTAL_MEDICARE_PAYMENT IS NOT NULL AND TOTAL_SERVICES IS NOT NULL
+             THEN TOTAL_SERVICES END), 0) AS rate
+  FROM master WHERE HCPCS_CODE IS NOT NULL AND PROVIDER_STATE IS NOT NULL
+  GROUP BY HCPCS_CODE, PROVIDER_STATE
+)
+SELECT HCPCS_CODE, count(rate) AS state_count, min(rate) AS min_rate, max(rate) AS max_rate,
+  max(rate) / nullif(min(rate), 0) AS spread_ratio
+FROM per_state GROUP BY HCPCS_CODE
+"""
+
+CHARGE_TO_PAYMENT_RATIO_SQL = MASTER_CTES + """
+SELECT PROVIDER_SPECIALTY, submitted_total, payment_total,
+  submitted_total / nullif(payment_total, 0) AS charge_ratio
+FROM (
+  SELECT PROVIDER_SPECIALTY,
+    sum(CASE WHEN ESTIMATED_TOTAL_SUBMITTED_CHARGE IS NOT NULL AND ESTIMATED_TOTAL_MEDICARE_PAYMENT IS NOT NULL
+             THEN ESTIMATED_TOTAL_SUBMITTED_CHARGE END) AS submitted_total,
+    sum(CASE WHEN ESTIMATED_TOTAL_SUBMITTED_CHARGE IS NOT NULL AND ESTIMATED_TOTAL_MEDICARE_PAYMENT IS NOT NULL
+             THEN ESTIMATED_TOTAL_MEDICARE_PAYMENT END) AS payment_total
+  FROM master WHERE PROVIDER_SPECIALTY IS NOT NULL GROUP BY PROVIDER_SPECIALTY
+)
+"""
+
+TOP_PROCEDURES_PER_SPECIALTY_SQL = MASTER_CTES + """
+SELECT PROVIDER_SPECIALTY, CAST(rnk AS INTEGER) AS rank, HCPCS_CODE, payment FROM (
+  SELECT *, row_number() OVER (PARTITION BY PROVIDER_SPECIALTY
+      ORDER BY payment DESC NULLS LAST, HCPCS_CODE ASC) AS rnk
+  FROM (
+    SELECT PROVIDER_SPECIALTY, HCPCS_CODE, sum(ESTIMATED_TOTAL_MEDICARE_PAYMENT) AS payment
+    FROM master WHERE PROVIDER_SPECIALTY IS NOT NULL AND HCPCS_CODE IS NOT NULL
+    GROUP BY PROVIDER_SPECIALTY, HCPCS_CODE
+  )
+) WHERE rnk <= 5
+"""
+
+TOP_PROVIDERS_PER_STATE_SQL = MASTER_CTES + """
+SELECT PROVIDER_STATE, CAST(rnk AS INTEGER) AS rank, NPI, payment, services FROM (
+  SELECT *, row_number() OVER (PARTITION BY PROVIDER_STATE
+      ORDER BY payment DESC NULLS LAST, NPI ASC) AS rnk
+  FROM (
+    SELECT PROVIDER_STATE, NPI, sum(ESTIMATED_TOTAL_MEDICARE_PAYMENT) AS payment,
+      sum(TOTAL_SERVICES) AS services
+    FROM master WHERE PROVIDER_STATE IS NOT NULL GROUP BY PROVIDER_STATE, NPI
+  )
+) WHERE rnk <= 10
+"""
+
+PROVIDER_PAYMENT_CONCENTRATION_SQL = MASTER_CTES + """
+, per_npi AS (
+  SELECT PROVIDER_SPECIALTY, NPI, sum(ESTIMATED_TOTAL_MEDICARE_PAYMENT) AS pay
+  FROM master WHERE PROVIDER_SPECIALTY IS NOT NULL AND ESTIMATED_TOTAL_MEDICARE_PAYMENT IS NOT NULL
+  GROUP BY PROVIDER_SPECIALTY, NPI
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY PROVIDER_SPECIALTY ORDER BY pay DESC, NPI) AS rnk
+  FROM per_npi
+)
+SELECT PROVIDER_SPECIALTY, count(*) AS providers, sum(pay) AS payment_total,
+  sum(CASE WHEN rnk <= 10 THEN pay END) AS top10_payment,
+  sum(CASE WHEN rnk <= 10 THEN pay END) / nullif(sum(pay), 0) AS top10_share
+FROM ranked GROUP BY PROVIDER_SPECIALTY
+"""
+
+PROVIDER_PERCENTILE_RANK_SQL = MASTER_CTES + """
+SELECT PROVIDER_SPECIALTY, NPI, payment,
+  percent_rank() OVER (PARTITION BY PROVIDER_SPECIALTY ORDER BY payment ASC NULLS FIRST) AS pct_rank
+FROM (
+  SELECT PROVIDER_SPECIALTY, NPI, sum(ESTIMATED_TOTAL_MEDICARE_PAYMENT) AS payment
+  FROM master WHERE PROVIDER_SPECIALTY IS NOT NULL GROUP BY PROVIDER_SPECIALTY, NPI
+)
+"""
+
+SPECIALTY_TYPE_CROSSWALK_SQL = MASTER_CTES + """
+SELECT s.PROVIDER_SPECIALTY, e.ENROLLMENT_PROVIDER_TYPE, count(DISTINCT s.NPI) AS npi_count
+FROM (SELECT DISTINCT NPI, PROVIDER_SPECIALTY FROM clean_services WHERE PROVIDER_SPECIALTY IS NOT NULL) s
+JOIN (SELECT DISTINCT NPI, ENROLLMENT_PROVIDER_TYPE FROM clean_enrollment
+      WHERE ENROLLMENT_PROVIDER_TYPE IS NOT NULL) e ON s.NPI = e.NPI
+GROUP BY s.PROVIDER_SPECIALTY, e.ENROLLMENT_PROVIDER_TYPE
+"""
+
+PLACE_OF_SERVICE_MIX_SQL = MASTER_CTES + """
+SELECT PROVIDER_SPECIALTY, f AS facility_services, o AS office_services, x AS other_services,
+  f / nullif(f + o, 0) AS facility_share
+FROM (
+  SELECT PROVIDER_SPECIALTY,
+    coalesce(sum(CASE WHEN PLACE_OF_SERVICE = 'F' THEN TOTAL_SERVICES END), 0.0) AS f,
+    coalesce(sum(CASE WHEN PLACE_OF_SERVICE = 'O' THEN TOTAL_SERVICES END), 0.0) AS o,
+    coalesce(sum(CASE WHEN PLACE_OF_SERVICE IS NULL OR PLACE_OF_SERVICE NOT IN ('F', 'O')
+                 THEN TOTAL_SERVICES END), 0.0) AS x
+  FROM master WHERE PROVIDER_SPECIALTY IS NOT NULL GROUP BY PROVIDER_SPECIALTY
+)
+"""
+
+REGION_STATE_ROLLUP_SQL = MASTER_CTES + """
+, tagged AS (
+  SELECT m.*, coalesce(c.census_region, 'Unknown') AS census_region
+  FROM master m LEFT JOIN state_codes c ON c.state_cd = m.PROVIDER_STATE
+)
+SELECT 'state' AS level, census_region, PROVIDER_STATE, count(*) AS rows,
+  sum(TOTAL_SERVICES) AS services, sum(ESTIMATED_TOTAL_MEDICARE_PAYMENT) AS payment
+FROM tagged GROUP BY census_region, PROVIDER_STATE
+UNION ALL
+SELECT 'region', census_region, NULL, count(*), sum(TOTAL_SERVICES),
+  sum(ESTIMATED_TOTAL_MEDICARE_PAYMENT)
+FROM tagged GROUP BY census_region
+UNION ALL
+SELECT 'total', NULL, NULL, count(*), sum(TOTAL_SERVICES), sum(ESTIMATED_TOTAL_MEDICARE_PAYMENT)
+FROM tagged
+"""
+
+PROVIDER_PEER_OUTLIERS_SQL = MASTER_CTES + """
+, lines AS (
+  SELECT NPI, HCPCS_CODE, PLACE_OF_SERVICE, AVG_MEDICARE_PAYMENT FROM master
+  WHERE HCPCS_CODE IS NOT NULL AND AVG_MEDICARE_PAYMENT IS NOT NULL
+), stats AS (
+  SELECT HCPCS_CODE, avg(AVG_MEDICARE_PAYMENT) AS code_mean, stddev_pop(AVG_MEDICARE_PAYMENT) AS sd
+  FROM lines GROUP BY HCPCS_CODE
+)
+SELECT l.NPI, l.HCPCS_CODE, l.PLACE_OF_SERVICE, l.AVG_MEDICARE_PAYMENT, s.code_mean,
+  (l.AVG_MEDICARE_PAYMENT - s.code_mean) / s.sd AS z
+FROM lines l JOIN stats s ON l.HCPCS_CODE = s.HCPCS_CODE
+WHERE s.sd > 0 AND (l.AVG_MEDICARE_PAYMENT - s.code_mean) / s.sd > 3
+"""
+
+# ---------------------------------------------------------------------------
+# Data quality
+
+SERVICES_QUARANTINE_SQL = MASTER_CTES + f"""
+SELECT CASE WHEN {_long('Rndrng_NPI')} IS NULL THEN 'BAD_NPI' ELSE 'MISSING_CODE' END AS reason,
+  Rndrng_NPI, HCPCS_Cd, source_file, loaded_at
+FROM provider_services
+WHERE {_long('Rndrng_NPI')} IS NULL OR HCPCS_Cd IS NULL
+"""
+
+INVALID_STATE_VALUES_SQL = """
+SELECT source, state_value, count(*) AS row_count FROM (
+  SELECT 'services' AS source, upper(trim(Rndrng_Prvdr_State_Abrvtn, ' ')) AS state_value
+  FROM provider_services
+  UNION ALL
+  SELECT 'enrollment', upper(trim(STATE_CD, ' ')) FROM provider_enrollment
+) v
+WHERE state_value IS NOT NULL AND state_value NOT IN (SELECT state_cd FROM state_codes)
+GROUP BY source, state_value
+"""
+
+DUPLICATE_SERVICE_ROWS_SQL = """
+SELECT Rndrng_NPI, HCPCS_Cd, Place_Of_Srvc, data_year, source_file, loaded_at, copies FROM (
+  SELECT *, count(*) AS copies FROM provider_services GROUP BY ALL
+) WHERE copies > 1
+"""
+
+UNMATCHED_SERVICE_PROVIDERS_SQL = MASTER_CTES + """
+SELECT NPI, count(*) AS service_rows, sum(ESTIMATED_TOTAL_MEDICARE_PAYMENT) AS payment
+FROM clean_services WHERE NPI NOT IN (SELECT NPI FROM clean_enrollment)
+GROUP BY NPI
+"""
+
+ENROLLED_WITHOUT_SERVICES_SQL = MASTER_CTES + """
+SELECT NPI, count(*) AS enrollment_rows
+FROM clean_enrollment WHERE NPI NOT IN (SELECT NPI FROM clean_services)
+GROUP BY NPI
+"""
+
+MULTI_STATE_PROVIDERS_SQL = MASTER_CTES + """
+SELECT NPI, count(DISTINCT PROVIDER_STATE) AS billing_states,
+  coalesce(max(DISTINCT_ENROLLMENT_STATES), 0) AS enrollment_states
+FROM master GROUP BY NPI HAVING count(DISTINCT PROVIDER_STATE) >= 2
+"""
+
+ENROLLMENT_CONFLICTS_SQL = MASTER_CTES + """
+SELECT NPI, count(*) AS record_count, count(DISTINCT ENROLLMENT_PROVIDER_TYPE) AS type_count,
+  count(DISTINCT ENROLLMENT_STATE) AS state_count, count(DISTINCT LAST_NAME) AS last_name_count
+FROM clean_enrollment GROUP BY NPI
+HAVING count(DISTINCT ENROLLMENT_PROVIDER_TYPE) > 1 OR count(DISTINCT ENROLLMENT_STATE) > 1
+"""
+
+CODE_DESCRIPTION_VARIANTS_SQL = MASTER_CTES + """
+SELECT HCPCS_CODE, count(DISTINCT HCPCS_DESCRIPTION) AS variants, count(*) AS code_rows
+FROM clean_services GROUP BY HCPCS_CODE HAVING count(DISTINCT HCPCS_DESCRIPTION) >= 2
+"""
+
+# ---------------------------------------------------------------------------
+# Latest versions and histories
+
+LATEST_SERVICE_ROWS_SQL = MASTER_CTES + """
+SELECT NPI, HCPCS_CODE, PLACE_OF_SERVICE, data_year, loaded_at, TOTAL_SERVICES,
+  AVG_MEDICARE_PAYMENT, ESTIMATED_TOTAL_MEDICARE_PAYMENT
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY NPI, HCPCS_CODE, PLACE_OF_SERVICE, data_year
+      ORDER BY loaded_at DESC, TOTAL_SERVICES DESC NULLS LAST, AVG_MEDICARE_PAYMENT DESC NULLS LAST,
+               ESTIMATED_TOTAL_MEDICARE_PAYMENT DESC NULLS LAST) AS rn
+  FROM clean_services
+) WHERE rn = 1
+"""
+
+ENROLLMENT_CURRENT_RECORDS_SQL = MASTER_CTES + """
+SELECT ENRLMT_ID, NPI, ENROLLMENT_PROVIDER_TYPE, ENROLLMENT_STATE, first_extract,
+  extract_date AS last_extract
+FROM (
+  SELECT *, min(extract_date) OVER (PARTITION BY ENRLMT_ID) AS first_extract,
+    row_number() OVER (PARTITION BY ENRLMT_ID ORDER BY extract_date DESC, NPI DESC NULLS LAST,
+      ENROLLMENT_PROVIDER_TYPE DESC NULLS LAST, ENROLLMENT_STATE DESC NULLS LAST) AS rn
+  FROM clean_enrollment
+) WHERE rn = 1
+"""
+
+ENROLLMENT_RECORD_HISTORY_SQL = MASTER_CTES + """
+SELECT ENRLMT_ID, ENROLLMENT_STATE, ENROLLMENT_PROVIDER_TYPE, min(extract_date) AS first_seen,
+  max(extract_date) AS last_seen, count(DISTINCT extract_date) AS extracts
+FROM clean_enrollment GROUP BY ENRLMT_ID, ENROLLMENT_STATE, ENROLLMENT_PROVIDER_TYPE
+"""
+
+# ---------------------------------------------------------------------------
+# Streams (their final results) and frequent codes
+
+STREAM_SPECIALTY_TOTALS_SQL = MASTER_CTES + """
+SELECT PROVIDER_SPECIALTY, count(*) AS rows, sum(TOTAL_SERVICES) AS services,
+  sum(ESTIMATED_TOTAL_MEDICARE_PAYMENT) AS payment
+FROM clean_services WHERE PROVIDER_SPECIALTY IS NOT NULL GROUP BY PROVIDER_SPECIALTY
+"""
+
+STREAM_MONTHLY_LOAD_VOLUME_SQL = MASTER_CTES + """
+SELECT CAST(date_trunc('month', loaded_at AT TIME ZONE 'UTC') AS DATE) AS load_month,
+  count(*) AS raw_rows,
+  count(*) FILTER (WHERE NPI IS NOT NULL AND HCPCS_CODE IS NOT NULL) AS clean_rows,
+  sum(CASE WHEN NPI IS NOT NULL AND HCPCS_CODE IS NOT NULL THEN TOTAL_SERVICES END) AS services,
+  sum(CASE WHEN NPI IS NOT NULL AND HCPCS_CODE IS NOT NULL
+      THEN TOTAL_SERVICES * AVG_MEDICARE_PAYMENT END) AS payment
+FROM conformed_services GROUP BY 1
+"""
+
+STREAM_LATE_LINES_BY_YEAR_SQL = MASTER_CTES + """
+SELECT data_year, count(*) AS raw_rows,
+  count(*) FILTER (WHERE year(loaded_at AT TIME ZONE 'UTC') >= data_year + 2) AS late_rows,
+  sum(CASE WHEN year(loaded_at AT TIME ZONE 'UTC') >= data_year + 2
+           AND NPI IS NOT NULL AND HCPCS_CODE IS NOT NULL
+      THEN TOTAL_SERVICES * AVG_MEDICARE_PAYMENT END) AS late_payment
+FROM conformed_services GROUP BY data_year
+"""
+
+APPROX_HEAVY_PROCEDURES_SQL = MASTER_CTES + """
+SELECT HCPCS_CODE, count(*) / (SELECT count(*) FROM master) AS est_share
+FROM master WHERE HCPCS_CODE IS NOT NULL GROUP BY HCPCS_CODE
+HAVING count(*) / (SELECT count(*) FROM master) >= 0.01
+"""

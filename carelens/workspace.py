@@ -16,6 +16,8 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+from carelens import __version__
+
 _LOCAL_ROOTS: dict[int, str] = {}
 
 
@@ -41,12 +43,33 @@ def shared_root(spark: SparkSession) -> str:
     return _LOCAL_ROOTS[key]
 
 
+def source_fingerprint(spark: SparkSession, source: str) -> str:
+    """Location, names, sizes and modification times of the files under ``source``.
+
+    Read from the file system's listing (no data is read), so a changed or
+    replaced input gives a different fingerprint.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(source)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    entries = [source]
+    if fs.exists(path):
+        for status in fs.listStatus(path):
+            entries.append(
+                f"{status.getPath().getName()}:{status.getLen()}:{status.getModificationTime()}"
+            )
+    return "|".join(sorted(entries))
+
+
 def output_dir(spark: SparkSession, job: str, source: str, *parts: str) -> str:
     """A stable folder for one job's outputs from one input ``source``.
 
-    The folder name is derived from the job and the input location, so runs
-    over different inputs never share outputs, while a rerun over the same
-    input finds (and replaces or merges into) what the previous run left.
+    The folder name is derived from the library version, the job and the
+    input's fingerprint, so runs over different (or changed) inputs never
+    share outputs, while a rerun over the same input finds, and replaces or
+    merges into, what the previous run left; a stream resumes from its
+    checkpoint there.
     """
-    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+    key = f"{__version__}|{job}|{source_fingerprint(spark, source)}"
+    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:16]
     return "/".join([shared_root(spark), "carelens", job, digest, *parts])
