@@ -276,25 +276,28 @@ LIMIT 20
 
 CHART_SERIES_SQL = MASTER_CTES + f"""
 , spec AS (
-  SELECT 'specialty_payment' AS series, PROVIDER_SPECIALTY AS label, sum({_EXACT_PAYMENT}) AS v,
-    2 AS scale, NULL AS tie2
-  FROM master WHERE PROVIDER_SPECIALTY IS NOT NULL GROUP BY PROVIDER_SPECIALTY
+  SELECT 'specialty_payment' AS series, PROVIDER_SPECIALTY AS label,
+    CAST(round(v, 2) AS DOUBLE) AS value,
+    row_number() OVER (ORDER BY v DESC NULLS LAST, PROVIDER_SPECIALTY ASC NULLS LAST) AS rnk
+  FROM (SELECT PROVIDER_SPECIALTY, sum({_EXACT_PAYMENT}) AS v FROM master
+        WHERE PROVIDER_SPECIALTY IS NOT NULL GROUP BY PROVIDER_SPECIALTY)
 ), proc AS (
-  SELECT 'procedure_payment' AS series, HCPCS_CODE AS label, sum({_EXACT_PAYMENT}) AS v,
-    2 AS scale, HCPCS_DESCRIPTION AS tie2
-  FROM master WHERE HCPCS_CODE IS NOT NULL GROUP BY HCPCS_CODE, HCPCS_DESCRIPTION
+  SELECT 'procedure_payment' AS series, HCPCS_CODE AS label,
+    CAST(round(v, 2) AS DOUBLE) AS value,
+    row_number() OVER (ORDER BY v DESC NULLS LAST, HCPCS_CODE ASC NULLS LAST,
+                       HCPCS_DESCRIPTION ASC NULLS LAST) AS rnk
+  FROM (SELECT HCPCS_CODE, HCPCS_DESCRIPTION, sum({_EXACT_PAYMENT}) AS v FROM master
+        WHERE HCPCS_CODE IS NOT NULL GROUP BY HCPCS_CODE, HCPCS_DESCRIPTION)
 ), st AS (
-  SELECT 'state_services' AS series, PROVIDER_STATE AS label, sum({_EXACT_SERVICES}) AS v,
-    0 AS scale, NULL AS tie2
-  FROM master WHERE PROVIDER_STATE IS NOT NULL GROUP BY PROVIDER_STATE
-), ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY series
-      ORDER BY v DESC NULLS LAST, label ASC NULLS LAST, tie2 ASC NULLS LAST) AS rnk
-  FROM (SELECT * FROM spec UNION ALL SELECT * FROM proc UNION ALL SELECT * FROM st)
+  SELECT 'state_services' AS series, PROVIDER_STATE AS label,
+    CAST(round(v, 0) AS DOUBLE) AS value,
+    row_number() OVER (ORDER BY v DESC NULLS LAST, PROVIDER_STATE ASC NULLS LAST) AS rnk
+  FROM (SELECT PROVIDER_STATE, sum({_EXACT_SERVICES}) AS v FROM master
+        WHERE PROVIDER_STATE IS NOT NULL GROUP BY PROVIDER_STATE)
 ), top AS (
-  SELECT series, label, rnk,
-    CASE WHEN scale = 2 THEN CAST(round(v, 2) AS DOUBLE) ELSE CAST(round(v, 0) AS DOUBLE) END AS value
-  FROM ranked WHERE rnk <= 10
+  SELECT * FROM spec WHERE rnk <= 10
+  UNION ALL SELECT * FROM proc WHERE rnk <= 10
+  UNION ALL SELECT * FROM st WHERE rnk <= 10
 )
 SELECT series,
   CAST(row_number() OVER (PARTITION BY series ORDER BY value ASC NULLS FIRST,
