@@ -70,7 +70,8 @@ def _replace_each_batch(target: str):
     return write
 
 
-def _run_to_table(agg: DataFrame, target: str, checkpoint: str) -> None:
+def run_to_table(agg: DataFrame, target: str, checkpoint: str) -> None:
+    """Run a complete-mode aggregate over what has landed; replace ``target`` each batch."""
     query = (
         agg.writeStream.outputMode("complete")
         .foreachBatch(_replace_each_batch(target))
@@ -157,7 +158,7 @@ def append_to_master(
 
 def _run_aggregate(spark: SparkSession, tables_dir: str, job: str, agg: DataFrame) -> DataFrame:
     target = output_dir(spark, job, tables_dir, "result")
-    _run_to_table(agg, target, output_dir(spark, job, tables_dir, "checkpoint"))
+    run_to_table(agg, target, output_dir(spark, job, tables_dir, "checkpoint"))
     return spark.read.parquet(target)
 
 
