@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelens.workspace import shared_root
+
 
 def order_keys(measure: str, ties: Sequence[str]) -> list[Column]:
     """Sort keys: the measure descending NULLs last, then ties ascending NULLs last."""
@@ -51,8 +53,46 @@ def percentile_rank(
 ) -> DataFrame:
     """(r - 1) / (n - 1) within each group, ascending, NULL measures lowest.
 
-    r is 1 plus the number of rows strictly before (ties share r); a group of
-    one row gets 0.
+    r is 1 plus the number of the group's rows strictly before (ties share r);
+    a group of one row gets 0. Exact, without sorting any group in one task:
+    rows are range-partitioned on (group, measure), which keeps equal keys in
+    one partition and splits a large group across several; each partition
+    ranks its own slice, and a small table of per-partition counts gives each
+    slice its offset within the group. The placed rows are checkpointed to the
+    shared checkpoint folder so both uses see the same placement.
     """
-    window = Window.partitionBy(*group).orderBy(F.col(measure).asc_nulls_first())
-    return df.withColumn(name, F.percent_rank().over(window))
+    spark = df.sparkSession
+    shared_root(spark)
+    group = list(group)
+    order = [F.col(g).asc_nulls_first() for g in group] + [F.col(measure).asc_nulls_first()]
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    placed = (
+        df.repartitionByRange(parts, *order)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint()
+    )
+    local = placed.withColumn(
+        "_local",
+        F.rank().over(
+            Window.partitionBy("_part", *group).orderBy(F.col(measure).asc_nulls_first())
+        ),
+    )
+    counts = placed.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = counts.select(
+        F.col("_part").alias("_p"),
+        *[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)],
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_n").over(Window.partitionBy(*group)).alias("_total"),
+    )
+    cond = F.col("_part") == F.col("_p")
+    for i, g in enumerate(group):
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_g{i}"))
+    ranked = local.join(offsets, cond)
+    pct = F.when(
+        F.col("_total") > 1,
+        (F.col("_offset") + F.col("_local") - 1) / (F.col("_total") - 1),
+    ).otherwise(F.lit(0.0))
+    return ranked.select(*df.columns, pct.alias(name))

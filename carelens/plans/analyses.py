@@ -299,6 +299,63 @@ def provider_peer_outliers(master: DataFrame, threshold: float = 3.0) -> DataFra
     )
 
 
+def billing_anomaly_scores(master: DataFrame, min_peers: int = 5) -> DataFrame:
+    """Score providers for unusual billing against peers of the same specialty and state.
+
+    Per provider, specialty and billing state: total payment, services and
+    payment per service. Against the peer group (same specialty and state),
+    each provider gets z-scores of log payment per service and log services,
+    and ``anomaly_score`` is the larger of the two positive deviations. Groups
+    with fewer than ``min_peers`` providers, or no spread, get NULL scores
+    (the providers are still listed). Rows come sorted by score, highest
+    first, through a range-partitioned sort. Peer statistics are one
+    aggregate per group joined back on the group keys; no provider is
+    compared pairwise.
+    """
+    rows = master.where(
+        F.col("PROVIDER_SPECIALTY").isNotNull() & F.col("PROVIDER_STATE").isNotNull()
+    )
+    peer = ["PROVIDER_SPECIALTY", "PROVIDER_STATE"]
+    per_npi = rows.groupBy(*peer, "NPI").agg(
+        total(PAYMENT).alias("payment"),
+        total(SERVICES).alias("services"),
+        ratio(
+            F.sum(F.when(_both(PAYMENT, SERVICES), F.col(PAYMENT))),
+            F.sum(F.when(_both(PAYMENT, SERVICES), F.col(SERVICES))),
+        ).alias("payment_per_service"),
+    ).withColumns(
+        {
+            "_rate": F.log1p(F.greatest(F.col("payment_per_service"), F.lit(0.0))),
+            "_volume": F.log1p(F.greatest(F.col("services"), F.lit(0.0))),
+        }
+    )
+    stats = per_npi.groupBy(*peer).agg(
+        F.count(F.lit(1)).alias("peers"),
+        F.avg("_rate").alias("_rate_mean"),
+        F.stddev_pop("_rate").alias("_rate_sd"),
+        F.avg("_volume").alias("_volume_mean"),
+        F.stddev_pop("_volume").alias("_volume_sd"),
+    )
+    enough = F.col("peers") >= min_peers
+    z_rate = F.when(enough, ratio(F.col("_rate") - F.col("_rate_mean"), F.col("_rate_sd")))
+    z_volume = F.when(
+        enough, ratio(F.col("_volume") - F.col("_volume_mean"), F.col("_volume_sd"))
+    )
+    scored = per_npi.join(stats, peer).select(
+        "NPI", *peer, "peers", "payment", "services", "payment_per_service",
+        z_rate.alias("z_payment_per_service"), z_volume.alias("z_services"),
+    ).withColumn(
+        "anomaly_score",
+        F.greatest(
+            F.greatest(F.col("z_payment_per_service"), F.lit(0.0)),
+            F.greatest(F.col("z_services"), F.lit(0.0)),
+        ),
+    )
+    return scored.orderBy(
+        F.col("anomaly_score").desc_nulls_last(), F.col("NPI"), *[F.col(c) for c in peer]
+    )
+
+
 # ---------------------------------------------------------------------------
 # Runs over a folder of stored extracts
 
@@ -358,3 +415,7 @@ def region_state_rollup_from_tables(spark: SparkSession, tables_dir: str) -> Dat
 
 def provider_peer_outliers_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return provider_peer_outliers(master_from_tables(spark, tables_dir))
+
+
+def billing_anomaly_scores_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return billing_anomaly_scores(master_from_tables(spark, tables_dir))

@@ -112,22 +112,17 @@ def specialty_weighted_payment(
 def provider_payments(master: DataFrame) -> DataFrame:
     """Providers per billing state by payment, with names, services and codes.
 
-    Names are the dimension's values, constant per NPI, so they are carried
-    through the aggregate rather than used as grouping keys.
+    Names are the dimension's values, fixed per NPI, so grouping on them adds
+    no groups; as keys they keep the aggregate hash-based (string minimums
+    would force a sort-based aggregate over every line).
     """
-    grouped = master.groupBy("NPI", "PROVIDER_STATE").agg(
-        F.min("FIRST_NAME").alias("FIRST_NAME"),
-        F.min("LAST_NAME").alias("LAST_NAME"),
-        F.min("ORGANIZATION_NAME").alias("ORGANIZATION_NAME"),
+    keys = ["NPI", "FIRST_NAME", "LAST_NAME", "ORGANIZATION_NAME", "PROVIDER_STATE"]
+    grouped = master.groupBy(*keys).agg(
         total("ESTIMATED_TOTAL_MEDICARE_PAYMENT").alias(PAYMENT),
         total("TOTAL_SERVICES").alias(SERVICES),
         distinct_count("HCPCS_CODE").alias(CODES),
     )
-    ordered = ranked(grouped, PAYMENT, ["NPI", "PROVIDER_STATE"])
-    return ordered.select(
-        "NPI", "FIRST_NAME", "LAST_NAME", "ORGANIZATION_NAME", "PROVIDER_STATE",
-        PAYMENT, SERVICES, CODES,
-    )
+    return ranked(grouped, PAYMENT, ["NPI", "PROVIDER_STATE"])
 
 
 def place_of_service(master: DataFrame) -> DataFrame:
