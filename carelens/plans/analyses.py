@@ -28,6 +28,7 @@ from carelens.sources.extracts import (
     read_table,
     select_fields,
 )
+from carelens.workspace import materialize
 
 PAYMENT = "ESTIMATED_TOTAL_MEDICARE_PAYMENT"
 SUBMITTED = "ESTIMATED_TOTAL_SUBMITTED_CHARGE"
@@ -158,9 +159,10 @@ def provider_payment_concentration(master: DataFrame, k: int = 10) -> DataFrame:
     """Per specialty: the share of payment going to its ``k`` best-paid providers.
 
     Totals come from a plain aggregate; the top-k sum from a per-group limit,
-    so no specialty's full provider list has to be sorted in one task.
+    so no specialty's full provider list has to be sorted in one task. The
+    per-provider sums feed both and are materialized once.
     """
-    per_npi = (
+    per_npi = materialize(
         master.where(F.col("PROVIDER_SPECIALTY").isNotNull() & F.col(PAYMENT).isNotNull())
         .groupBy("PROVIDER_SPECIALTY", "NPI")
         .agg(F.sum(PAYMENT).alias("provider_payment"))
@@ -310,13 +312,14 @@ def billing_anomaly_scores(master: DataFrame, min_peers: int = 5) -> DataFrame:
     (the providers are still listed). Rows come sorted by score, highest
     first, through a range-partitioned sort. Peer statistics are one
     aggregate per group joined back on the group keys; no provider is
-    compared pairwise.
+    compared pairwise. The per-provider rows feed both the statistics and
+    the scores, so they are materialized once.
     """
     rows = master.where(
         F.col("PROVIDER_SPECIALTY").isNotNull() & F.col("PROVIDER_STATE").isNotNull()
     )
     peer = ["PROVIDER_SPECIALTY", "PROVIDER_STATE"]
-    per_npi = rows.groupBy(*peer, "NPI").agg(
+    per_npi = materialize(rows.groupBy(*peer, "NPI").agg(
         total(PAYMENT).alias("payment"),
         total(SERVICES).alias("services"),
         ratio(
@@ -328,7 +331,7 @@ def billing_anomaly_scores(master: DataFrame, min_peers: int = 5) -> DataFrame:
             "_rate": F.log1p(F.greatest(F.col("payment_per_service"), F.lit(0.0))),
             "_volume": F.log1p(F.greatest(F.col("services"), F.lit(0.0))),
         }
-    )
+    ))
     stats = per_npi.groupBy(*peer).agg(
         F.count(F.lit(1)).alias("peers"),
         F.avg("_rate").alias("_rate_mean"),
@@ -344,12 +347,11 @@ def billing_anomaly_scores(master: DataFrame, min_peers: int = 5) -> DataFrame:
     scored = per_npi.join(stats, peer).select(
         "NPI", *peer, "peers", "payment", "services", "payment_per_service",
         z_rate.alias("z_payment_per_service"), z_volume.alias("z_services"),
-    ).withColumn(
-        "anomaly_score",
-        F.greatest(
-            F.greatest(F.col("z_payment_per_service"), F.lit(0.0)),
-            F.greatest(F.col("z_services"), F.lit(0.0)),
-        ),
+    )
+    # greatest() skips NULLs: the score is NULL only when both z-scores are.
+    larger = F.greatest(F.col("z_payment_per_service"), F.col("z_services"))
+    scored = scored.withColumn(
+        "anomaly_score", F.when(larger.isNotNull(), F.greatest(larger, F.lit(0.0)))
     )
     return scored.orderBy(
         F.col("anomaly_score").desc_nulls_last(), F.col("NPI"), *[F.col(c) for c in peer]

@@ -181,9 +181,16 @@ def stream_late_lines_by_year(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def stream_master_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the services through cleaning and the join into a master; return it."""
+    """Stream the services through cleaning and the join into a master; return it.
+
+    The enrollment dimension is written once to the job folder before the
+    stream starts, so each micro-batch joins a small stored table instead of
+    recomputing the enrollment aggregate.
+    """
     enrollment = enrollment_extract(read_table(spark, tables_dir, ENROLLMENT_TABLE))
-    dimension = enrollment_dimension(clean_enrollment(enrollment))
+    dim_path = output_dir(spark, "stream_master_append", tables_dir, "enrollment_dimension")
+    write_table(enrollment_dimension(clean_enrollment(enrollment)), dim_path)
+    dimension = spark.read.parquet(dim_path)
     master_path = output_dir(spark, "stream_master_append", tables_dir, "master")
     checkpoint = output_dir(spark, "stream_master_append", tables_dir, "checkpoint")
     append_to_master(table_stream(spark, tables_dir, SERVICES_TABLE), dimension, master_path, checkpoint)

@@ -14,7 +14,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from carelens import __version__
 
@@ -73,3 +73,14 @@ def output_dir(spark: SparkSession, job: str, source: str, *parts: str) -> str:
     key = f"{__version__}|{job}|{source_fingerprint(spark, source)}"
     digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:16]
     return "/".join([shared_root(spark), "carelens", job, digest, *parts])
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+
+    Used where one intermediate result (far smaller than the input lines)
+    feeds two branches of a plan: the lines are read and shuffled once, and
+    the lineage is cut, so a lost executor recomputes from the copy.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
