@@ -20,38 +20,9 @@ from pyspark.sql import functions as F
 
 from carelens.functions.numbers import parse_double, parse_long
 from carelens.functions.text import clean_code, trim_spaces
+from carelens.schema import SERVICE_COLUMNS
 from carelens.sources.extracts import quoted
 
-# Clean services columns 1-15 of the master, in order.
-SERVICE_COLUMNS = (
-    "NPI",
-    "PROVIDER_SPECIALTY",
-    "PROVIDER_STATE",
-    "HCPCS_CODE",
-    "HCPCS_DESCRIPTION",
-    "PLACE_OF_SERVICE",
-    "TOTAL_BENEFICIARIES",
-    "TOTAL_SERVICES",
-    "TOTAL_BENEFICIARY_DAY_SERVICES",
-    "AVG_SUBMITTED_CHARGE",
-    "AVG_MEDICARE_ALLOWED",
-    "AVG_MEDICARE_PAYMENT",
-    "AVG_STANDARDIZED_PAYMENT",
-    "ESTIMATED_TOTAL_MEDICARE_PAYMENT",
-    "ESTIMATED_TOTAL_SUBMITTED_CHARGE",
-)
-
-# Clean enrollment columns: NPI and the six row-level values.
-ENROLLMENT_COLUMNS = (
-    "NPI",
-    "ENROLLMENT_PROVIDER_TYPE",
-    "ENROLLMENT_STATE",
-    "FIRST_NAME",
-    "MIDDLE_NAME",
-    "LAST_NAME",
-    "ORGANIZATION_NAME",
-)
-
 # Raw measure field -> clean column.
 _SERVICE_MEASURES = (
     ("Tot_Benes", "TOTAL_BENEFICIARIES"),

@@ -275,8 +275,13 @@ def clean_extracts_from_tables(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def build_master_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the master build into the job folder and return the stored master."""
-    report = build_master_job(spark, *_raw(spark, tables_dir), output_dir(spark, "build_master", tables_dir))
+    """Run the master build into the job folder and return the stored master.
+
+    Reports over the same extracts then read this stored master
+    (see ``master_from_tables``).
+    """
+    work = output_dir(spark, "build_master", tables_dir)
+    report = build_master_job(spark, *_raw(spark, tables_dir), work)
     return read_master(spark, report.master_path)
 
 

@@ -13,29 +13,11 @@ from pyspark.sql import functions as F
 from carelens.functions.aggregates import chosen_value, row_count, set_size
 from carelens.functions.text import blank_to_null
 from carelens.operators.joins import enrich
-from carelens.plans.cleaning import (
-    ENROLLMENT_COLUMNS,
-    SERVICE_COLUMNS,
-    clean_enrollment,
-    clean_services,
-)
+from carelens.plans.cleaning import clean_enrollment, clean_services
+from carelens.schema import DIMENSION_COLUMNS, ENROLLMENT_COLUMNS, SERVICE_COLUMNS
 from carelens.sources.extracts import read_enrollment_extract, read_services_extract
-
-# Dimension columns 16-24 of the master (after the NPI key).
-DIMENSION_COLUMNS = (
-    "ENROLLMENT_PROVIDER_TYPE",
-    "ENROLLMENT_STATE",
-    "FIRST_NAME",
-    "MIDDLE_NAME",
-    "LAST_NAME",
-    "ORGANIZATION_NAME",
-    "ENROLLMENT_RECORD_COUNT",
-    "DISTINCT_ENROLLMENT_TYPES",
-    "DISTINCT_ENROLLMENT_STATES",
-)
-
-# All 25 master columns in order.
-MASTER_COLUMNS = (*SERVICE_COLUMNS, *DIMENSION_COLUMNS, "STATE_MATCH")
+from carelens.sources.master_store import read_master
+from carelens.workspace import committed, output_dir
 
 # State-agreement labels.
 MATCH = "MATCH"
@@ -105,8 +87,23 @@ def build_master(
     return master_from_clean(services, dimension, broadcast=broadcast)
 
 
-def master_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The master built from the extracts stored in ``tables_dir``."""
+def stored_master_path(spark: SparkSession, tables_dir: str) -> str:
+    """Where the master build job keeps the master of ``tables_dir``."""
+    return output_dir(spark, "build_master", tables_dir, "master")
+
+
+def master_from_tables(spark: SparkSession, tables_dir: str, reuse: bool = True) -> DataFrame:
+    """The master of the extracts stored in ``tables_dir``.
+
+    When the master build job has already written and committed the master
+    of these very extracts (same files, same library version), that stored
+    master is read: reports then scan only the Parquet columns they use,
+    instead of parsing and joining the raw extracts again. Otherwise the
+    master is built lazily from the extracts; both give the same rows.
+    """
+    stored = stored_master_path(spark, tables_dir)
+    if reuse and committed(spark, stored):
+        return read_master(spark, stored)
     return build_master(
         read_services_extract(spark, tables_dir),
         read_enrollment_extract(spark, tables_dir),

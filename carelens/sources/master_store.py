@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carelens.plans.master import MASTER_COLUMNS
+from carelens.schema import MASTER_COLUMNS
 
 PARTITION_COLUMN = "PROVIDER_STATE"
 
