@@ -37,6 +37,7 @@ from carelens.plans.master import (
     enrollment_dimension,
     master_from_clean,
     master_from_tables,
+    stored_master_path,
 )
 from carelens.sources.exports import read_csv_export, write_csv_export, write_table
 from carelens.sources.extracts import (
@@ -48,7 +49,7 @@ from carelens.sources.extracts import (
     services_extract,
 )
 from carelens.sources.master_store import MASTER_SCHEMA, read_master, write_master
-from carelens.workspace import output_dir
+from carelens.workspace import committed, output_dir
 
 
 # ---------------------------------------------------------------------------
@@ -305,10 +306,16 @@ def master_readback_from_tables(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def publish_summaries_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the master, then publish its summaries; one row per written output."""
+    """Publish the summaries of the master of ``tables_dir``; one row per written output.
+
+    Starts from the master the build job committed for these extracts, and
+    runs the build job first when there is none.
+    """
     work = output_dir(spark, "publish_summaries", tables_dir)
-    report = build_master_job(spark, *_raw(spark, tables_dir), work)
-    return publish_summaries(spark, report.master_path, f"{work}/summaries").outputs
+    master_path = stored_master_path(spark, tables_dir)
+    if not committed(spark, master_path):
+        build_master_job(spark, *_raw(spark, tables_dir), output_dir(spark, "build_master", tables_dir))
+    return publish_summaries(spark, master_path, f"{work}/summaries").outputs
 
 
 def refresh_all_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -70,12 +70,23 @@ def invalid_state_values(
 def duplicate_service_rows(services_raw: DataFrame) -> DataFrame:
     """Groups of raw service rows equal in every column (NULL equal to NULL).
 
-    Grouping on all columns treats NULLs as equal, as the definition of an
-    exact copy needs; partial aggregation collapses copies within each task.
+    Two passes keep the shuffle small. First a 64-bit hash of each whole row
+    is counted, which shuffles one number per row (after map-side combining)
+    instead of the row; hashes seen more than once name candidate groups.
+    Then only the rows with a candidate hash are grouped on all their columns,
+    which decides equality exactly: equal rows always share a hash, and rows
+    that merely collide fall into separate groups.
     """
     cols = services_raw.columns
-    groups = services_raw.groupBy(*[quoted(c) for c in cols]).agg(
-        F.count(F.lit(1)).alias("copies")
+    row_hash = F.xxhash64(*[quoted(c) for c in cols]).alias("_row_hash")
+    hashed = services_raw.select("*", row_hash)
+    candidates = (
+        hashed.groupBy("_row_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    )
+    groups = (
+        hashed.join(candidates.select("_row_hash"), "_row_hash", "left_semi")
+        .groupBy(*[quoted(c) for c in cols])
+        .agg(F.count(F.lit(1)).alias("copies"))
     )
     return groups.where(F.col("copies") > 1).select(
         "Rndrng_NPI", "HCPCS_Cd", "Place_Of_Srvc", "data_year", "source_file", "loaded_at", "copies"
