@@ -17,11 +17,11 @@ from carelens.sources.extracts import quoted
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Append the columns of a one-row DataFrame to every row of ``df``.
 
-    An equi-join on a constant: the one-row side is broadcast.
+    The row is read through a scalar subquery (one struct), so no join is
+    planned and the one-row aggregate runs once.
     """
-    return df.withColumn("_one", F.lit(1)).join(
-        F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one"
-    ).drop("_one")
+    packed = one_row.select(F.struct(*one_row.columns).alias("_row")).scalar()
+    return df.select("*", *[packed[c].alias(c) for c in one_row.columns])
 
 
 def shape(df: DataFrame) -> DataFrame:

@@ -247,22 +247,31 @@ def place_of_service_mix(master: DataFrame) -> DataFrame:
 def region_state_rollup(master: DataFrame, state_codes: DataFrame) -> DataFrame:
     """Services and payment by census region and state, with subtotals and a total.
 
-    The state reference is a fixed table of postal codes (under a hundred
-    rows), so it is broadcast. One ``rollup`` gives all three levels.
+    Lines are first reduced to one row per billing state; the state
+    reference (a fixed table of postal codes, under a hundred rows) is
+    broadcast onto those, and one ``rollup`` over them gives all three levels.
     """
     regions = F.broadcast(
         state_codes.select(
             F.col("state_cd").alias("PROVIDER_STATE"), F.col("census_region").alias("_region")
         )
     )
-    tagged = master.join(regions, "PROVIDER_STATE", "left").withColumn(
-        "census_region", F.coalesce(F.col("_region"), F.lit("Unknown"))
+    per_state = (
+        master.groupBy("PROVIDER_STATE")
+        .agg(
+            F.count(F.lit(1)).alias("_rows"),
+            total(SERVICES).alias("_services"),
+            total(PAYMENT).alias("_payment"),
+        )
+        .join(regions, "PROVIDER_STATE", "left")
+        .withColumn("census_region", F.coalesce(F.col("_region"), F.lit("Unknown")))
     )
-    rolled = tagged.rollup("census_region", "PROVIDER_STATE").agg(
+    # The rollup runs over one row per state, not over the lines.
+    rolled = per_state.rollup("census_region", "PROVIDER_STATE").agg(
         F.grouping_id().alias("_gid"),
-        F.count(F.lit(1)).alias("rows"),
-        total(SERVICES).alias("services"),
-        total(PAYMENT).alias("payment"),
+        F.sum("_rows").cast("bigint").alias("rows"),
+        F.sum("_services").alias("services"),
+        F.sum("_payment").alias("payment"),
     )
     level = (
         F.when(F.col("_gid") == 0, F.lit("state"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from carelens.operators import audits, profile
 from carelens.operators.profile import attach_row
 from carelens.plans.cleaning import clean_enrollment, clean_services
-from carelens.plans.master import enrollment_dimension, master_from_clean
+from carelens.plans.master import enrollment_dimension, master_from_tables
 from carelens.sources.extracts import (
     ENROLLMENT_TABLE,
     SERVICES_TABLE,
@@ -30,9 +30,7 @@ RAW_KEYS = ((SERVICES_TABLE, "Rndrng_NPI"), (ENROLLMENT_TABLE, "NPI"))
 
 
 def _master(spark: SparkSession, tables_dir: str) -> DataFrame:
-    services = clean_services(read_services_extract(spark, tables_dir))
-    dimension = enrollment_dimension(clean_enrollment(read_enrollment_extract(spark, tables_dir)))
-    return master_from_clean(services, dimension)
+    return master_from_tables(spark, tables_dir)
 
 
 def read_services_extract_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,16 +119,15 @@ def key_uniqueness(spark: SparkSession, tables_dir: str) -> DataFrame:
 def join_row_preservation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Service rows and NPIs before the join, rows after it, and whether equal.
 
-    The rows after are counted on the joined master itself; its dimension
-    columns are referenced so the optimizer cannot drop the join.
+    The rows after are counted on the joined master itself (the stored one
+    when the build job has written it); a dimension column is referenced so
+    the optimizer cannot drop the join from the count.
     """
     services = clean_services(read_services_extract(spark, tables_dir))
-    dimension = enrollment_dimension(clean_enrollment(read_enrollment_extract(spark, tables_dir)))
-    master = master_from_clean(services, dimension)
     before = audits.key_counts(services, "NPI").select(
         F.col("row_count").alias("rows_before"), F.col("distinct_keys").alias("npis_before")
     )
-    after = master.agg(
+    after = _master(spark, tables_dir).agg(
         F.count(F.lit(1)).alias("rows_after"),
         F.max(F.col("ENROLLMENT_RECORD_COUNT")).alias("_touch"),
     ).drop("_touch")

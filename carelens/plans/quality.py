@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.functions.aggregates import set_size, total
+from carelens.functions.aggregates import distinct_count, set_size, total
 from carelens.functions.text import clean_code
 from carelens.plans.cleaning import clean_services, quarantined_services
 from carelens.plans.master import (
@@ -137,9 +137,13 @@ def enrollment_conflicts(enrollment: DataFrame) -> DataFrame:
 
 
 def code_description_variants(services: DataFrame) -> DataFrame:
-    """Codes billed under two or more distinct description wordings."""
+    """Codes billed under two or more distinct description wordings.
+
+    A plain distinct count, which Spark plans as two hash aggregates (code
+    and description, then code), so the lines never need sorting.
+    """
     per_code = services.groupBy("HCPCS_CODE").agg(
-        set_size("HCPCS_DESCRIPTION").alias("variants"),
+        distinct_count("HCPCS_DESCRIPTION").alias("variants"),
         F.count(F.lit(1)).alias("code_rows"),
     )
     return per_code.where(F.col("variants") >= 2)
