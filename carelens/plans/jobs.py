@@ -12,9 +12,10 @@
 rerun (also after a run stopped midway) leaves each output holding exactly
 one complete run. Audit failures raise before any summary is written.
 
-Audits ride on the writes: row counts and match counts are collected with
-``Observation`` while the master is written, so the audits add no pass over
-the services. The dimension is written once as its own table, which cuts
+Audits ride on the writes where that is exact: rows written and match
+counts are collected with ``Observation`` on the final stage of the master
+write. Rows entering the join are counted separately (a scan of the key
+columns only). The dimension is written once as its own table, which cuts
 its lineage and lets its key audit read a small stored table.
 """
 
@@ -144,14 +145,14 @@ def build_master_job(
             f"{uniq['distinct_keys']} keys"
         )
 
-    before = Observation()
+    # Rows entering the join are counted on their own (a pruned scan of the
+    # key columns); rows leaving it are observed on the write's final stage,
+    # whose metrics count each partition once even when tasks are retried.
+    services = clean_services(services_extract(services_raw))
+    rows_before = services.count()
     after = Observation()
-    services = clean_services(services_extract(services_raw)).observe(
-        before, F.count(F.lit(1)).alias("rows")
-    )
     master = master_from_clean(services, stored_dim, broadcast=broadcast)
     write_master(master, master_path, observation=after)
-    rows_before = before.get["rows"]
     written = after.get
     if rows_before != written["rows"]:
         raise AuditError(
