@@ -22,6 +22,7 @@ its lineage and lets its key audit read a small stored table.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -116,7 +117,34 @@ class BuildReport:
     def match_rate_pct(self) -> float | None:
         if self.rows_written == 0:
             return None
-        return round(100.0 * self.matched_rows / self.rows_written, 2)
+        return float(
+            (Decimal(100 * self.matched_rows) / Decimal(self.rows_written)).quantize(
+                Decimal("0.01"), rounding=ROUND_HALF_UP
+            )
+        )
+
+    def as_frame(self, spark: SparkSession) -> DataFrame:
+        """The audit results as a one-row table, stored beside the master."""
+        row = (
+            self.rows_before,
+            self.rows_written,
+            self.rows_read_back,
+            self.columns_read_back,
+            self.dimension_rows,
+            self.dimension_keys,
+            self.matched_rows,
+            self.rows_written - self.matched_rows,
+            self.match_rate_pct,
+            self.key_matched_rows,
+            *[self.state_match.get(k, 0) for k in (MATCH, DIFFERENT, NO_ENROLLMENT_MATCH)],
+        )
+        schema = (
+            "rows_before bigint, rows_written bigint, rows_read_back bigint, columns int, "
+            "dimension_rows bigint, dimension_keys bigint, matched_rows bigint, "
+            "unmatched_rows bigint, match_rate_pct double, key_matched_rows bigint, "
+            "match bigint, different bigint, no_enrollment_match bigint"
+        )
+        return spark.createDataFrame([row], schema)
 
 
 def build_master_job(
@@ -130,7 +158,8 @@ def build_master_job(
 
     Raises :class:`AuditError` if the dimension repeats an NPI, if the join
     changes the number of service rows, or if the stored master differs from
-    what was written.
+    what was written. The audit results (row counts, match rate, state
+    agreement counts) are stored as a one-row table ``audit`` beside the master.
     """
     dim_path = f"{work_dir}/enrollment_dimension"
     master_path = f"{work_dir}/master"
@@ -165,7 +194,7 @@ def build_master_job(
         raise AuditError(
             f"stored master differs: {rows_back} rows read, {written['rows']} written"
         )
-    return BuildReport(
+    report = BuildReport(
         master_path=master_path,
         rows_before=rows_before,
         rows_written=written["rows"],
@@ -177,6 +206,8 @@ def build_master_job(
         key_matched_rows=written["key_matched"],
         state_match={k: written[k] for k in (MATCH, DIFFERENT, NO_ENROLLMENT_MATCH) if written[k]},
     )
+    write_table(report.as_frame(spark), f"{work_dir}/audit")
+    return report
 
 
 # ---------------------------------------------------------------------------

@@ -56,3 +56,18 @@ def test_outputs_are_replaced_whole(spark, data_root, scratch):
         text = fh.read()
     assert text.startswith("PROVIDER_STATE,TOTAL_SERVICES")
     assert "E+" not in text and "E-" not in text
+
+
+def test_audit_table_is_stored(spark, data_root, scratch):
+    tables = f"{data_root}/sf0.001"
+    report = jobs.build_master_job(
+        spark,
+        read_table(spark, tables, "provider_services"),
+        read_table(spark, tables, "provider_enrollment"),
+        scratch,
+    )
+    audit = spark.read.parquet(os.path.join(scratch, "audit")).first()
+    assert audit["rows_written"] == report.rows_written
+    assert audit["matched_rows"] + audit["unmatched_rows"] == audit["rows_written"]
+    assert audit["match"] + audit["different"] + audit["no_enrollment_match"] == audit["rows_written"]
+    assert audit["match_rate_pct"] == report.match_rate_pct
