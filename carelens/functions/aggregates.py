@@ -76,7 +76,7 @@ def round_half_up(col: Column | str, scale: int) -> Column:
     digits a reader sees, and the result is returned as a double.
     """
     c = _col(col)
-    return F.round(c.cast("decimal(38,12)"), scale).cast("double")
+    return F.round(c.try_cast("decimal(38,12)"), scale).cast("double")
 
 
 def round_exact(col: Column | str, scale: int) -> Column:

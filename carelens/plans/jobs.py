@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from carelens.functions.numbers import parse_long
 from carelens.operators.audits import AuditError, check_unique
-from carelens.operators.profile import column_profile
+from carelens.operators.profile import attach_row, column_profile
 from carelens.plans import summaries as S
 from carelens.plans.cleaning import clean_enrollment, clean_services, conformed_services
 from carelens.plans.master import (
@@ -319,21 +319,25 @@ def build_master_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def master_readback_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the master, read it back with its declared schema, compare counts."""
-    work = output_dir(spark, "master_readback", tables_dir)
-    services_raw, enrollment_raw = _raw(spark, tables_dir)
-    dimension = enrollment_dimension(clean_enrollment(enrollment_extract(enrollment_raw)))
-    master = master_from_clean(clean_services(services_extract(services_raw)), dimension)
-    obs = Observation()
-    write_master(master, f"{work}/master", observation=obs)
-    rows_written = obs.get["rows"]
-    stored = read_master(spark, f"{work}/master")
+    """Read the written master back with its declared schema and compare counts.
+
+    Uses the master (and the audit table holding the rows written) that the
+    build job committed for these extracts, running the build job first when
+    there is none.
+    """
+    work = output_dir(spark, "build_master", tables_dir)
+    master_path = stored_master_path(spark, tables_dir)
+    if not (committed(spark, master_path) and committed(spark, f"{work}/audit")):
+        build_master_job(spark, *_raw(spark, tables_dir), work)
+    rows_written = spark.read.parquet(f"{work}/audit").select("rows_written")
+    stored = read_master(spark, master_path)
     same_schema = stored.schema == MASTER_SCHEMA
-    return stored.agg(F.count(F.lit(1)).alias("row_count")).select(
+    counted = stored.agg(F.count(F.lit(1)).alias("row_count"))
+    return attach_row(counted, rows_written).select(
         "row_count",
         F.lit(len(stored.columns)).cast("int").alias("column_count"),
-        F.lit(rows_written).cast("bigint").alias("rows_written"),
-        ((F.col("row_count") == F.lit(rows_written)) & F.lit(same_schema)).alias("matches"),
+        "rows_written",
+        ((F.col("row_count") == F.col("rows_written")) & F.lit(same_schema)).alias("matches"),
     )
 
 

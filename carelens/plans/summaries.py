@@ -140,13 +140,13 @@ def place_of_service(master: DataFrame) -> DataFrame:
 
 
 def _exact_services():
-    return F.col("TOTAL_SERVICES").cast(SERVICES_DECIMAL)
+    return F.col("TOTAL_SERVICES").try_cast(SERVICES_DECIMAL)
 
 
 def _exact_payment():
     # The doubles hold the parsed decimal text; casting back recovers it, and
     # the product of two decimals is exact.
-    return _exact_services() * F.col("AVG_MEDICARE_PAYMENT").cast(AMOUNT_DECIMAL)
+    return _exact_services() * F.col("AVG_MEDICARE_PAYMENT").try_cast(AMOUNT_DECIMAL)
 
 
 def top_specialties_display(master: DataFrame, k: int = 20) -> DataFrame:
@@ -162,7 +162,7 @@ def top_specialties_display(master: DataFrame, k: int = 20) -> DataFrame:
             F.sum(_exact_payment()).alias("_payment"),
             F.sum(_exact_services()).alias("_services"),
             distinct_count("NPI").alias(PROVIDERS),
-            F.sum(F.col("AVG_MEDICARE_PAYMENT").cast(AMOUNT_DECIMAL)).alias("_mean_sum"),
+            F.sum(F.col("AVG_MEDICARE_PAYMENT").try_cast(AMOUNT_DECIMAL)).alias("_mean_sum"),
             F.count("AVG_MEDICARE_PAYMENT").alias("_mean_n"),
         )
     )
@@ -183,7 +183,7 @@ def top_states_display(master: DataFrame, k: int = 20) -> DataFrame:
         .groupBy("PROVIDER_STATE")
         .agg(
             F.sum(_exact_services()).alias("_services"),
-            F.sum(F.col("TOTAL_BENEFICIARIES").cast(SERVICES_DECIMAL)).alias("_benes"),
+            F.sum(F.col("TOTAL_BENEFICIARIES").try_cast(SERVICES_DECIMAL)).alias("_benes"),
             F.sum(_exact_payment()).alias("_payment"),
             distinct_count("NPI").alias(PROVIDERS),
         )

@@ -22,7 +22,7 @@ def write_table(df: DataFrame, path: str) -> None:
 def _plain(field: T.StructField, scales: dict[str, int]):
     if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
         scale = scales.get(field.name, 10)
-        return F.col(field.name).cast(f"decimal(38,{scale})").alias(field.name)
+        return F.col(field.name).try_cast(f"decimal(38,{scale})").alias(field.name)
     return F.col(field.name)
 
 
