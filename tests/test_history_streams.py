@@ -121,3 +121,26 @@ def test_stream_enrollment_current_restart(spark, data_root, scratch):
     got = rows(snapshots.read_current(spark, f"{scratch}/target", history.CURRENT_RECORD_SCHEMA))
     expected = rows(history.current_records(history.enrollment_records(raw)))
     assert diff(got, expected) is None
+
+
+def test_load_months_are_utc_whatever_the_session_zone(spark, data_root, scratch):
+    raw = read_table(spark, f"{data_root}/sf0.001", "provider_services")
+    expected = rows(
+        raw.select(F.date_format(F.col("loaded_at"), "yyyy-MM").alias("m")).groupBy("m").count()
+    )
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        lines = services_stream.landing_stream(
+            spark, f"{data_root}/sf0.001/provider_services.parque[t]", raw.schema
+        )
+        agg = services_stream.monthly_load_volume(lines, "America/Los_Angeles")
+        services_stream.run_to_table(agg, f"{scratch}/out", f"{scratch}/chk")
+        got = rows(
+            spark.read.parquet(f"{scratch}/out").select(
+                F.date_format("load_month", "yyyy-MM"), "raw_rows"
+            )
+        )
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert sorted(got) == sorted(expected)
