@@ -377,56 +377,69 @@ def _services_with_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def specialty_payments_by_year_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`specialty_payments_by_year` over the extracts stored in ``tables_dir``."""
     return specialty_payments_by_year(_services_with_year(spark, tables_dir))
 
 
 def payment_trend_yoy_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`payment_trend_yoy` over the extracts stored in ``tables_dir``."""
     return payment_trend_yoy(specialty_payments_by_year_from_tables(spark, tables_dir))
 
 
 def procedure_state_price_spread_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`procedure_state_price_spread` over the extracts stored in ``tables_dir``."""
     return procedure_state_price_spread(master_from_tables(spark, tables_dir))
 
 
 def charge_to_payment_ratio_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`charge_to_payment_ratio` over the extracts stored in ``tables_dir``."""
     return charge_to_payment_ratio(master_from_tables(spark, tables_dir))
 
 
 def top_procedures_per_specialty_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`top_procedures_per_specialty` over the extracts stored in ``tables_dir``."""
     return top_procedures_per_specialty(master_from_tables(spark, tables_dir))
 
 
 def top_providers_per_state_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`top_providers_per_state` over the extracts stored in ``tables_dir``."""
     return top_providers_per_state(master_from_tables(spark, tables_dir))
 
 
 def provider_payment_concentration_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`provider_payment_concentration` over the extracts stored in ``tables_dir``."""
     return provider_payment_concentration(master_from_tables(spark, tables_dir))
 
 
 def provider_percentile_rank_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`provider_percentile_rank` over the extracts stored in ``tables_dir``."""
     return provider_percentile_rank(master_from_tables(spark, tables_dir))
 
 
 def specialty_type_crosswalk_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`specialty_type_crosswalk` over the extracts stored in ``tables_dir``."""
     return specialty_type_crosswalk(
         clean_services_from_tables(spark, tables_dir), clean_enrollment_from_tables(spark, tables_dir)
     )
 
 
 def place_of_service_mix_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`place_of_service_mix` over the extracts stored in ``tables_dir``."""
     return place_of_service_mix(master_from_tables(spark, tables_dir))
 
 
 def region_state_rollup_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`region_state_rollup` over the extracts stored in ``tables_dir``."""
     return region_state_rollup(
         master_from_tables(spark, tables_dir), read_table(spark, tables_dir, STATE_CODES_TABLE)
     )
 
 
 def provider_peer_outliers_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`provider_peer_outliers` over the extracts stored in ``tables_dir``."""
     return provider_peer_outliers(master_from_tables(spark, tables_dir))
 
 
 def billing_anomaly_scores_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`billing_anomaly_scores` over the extracts stored in ``tables_dir``."""
     return billing_anomaly_scores(master_from_tables(spark, tables_dir))

@@ -70,16 +70,20 @@ def shared_organization_groups(enrollment: DataFrame) -> DataFrame:
 
 
 def approx_providers_by_specialty_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`approx_providers_by_specialty` over the extracts stored in ``tables_dir``."""
     return approx_providers_by_specialty(master_from_tables(spark, tables_dir))
 
 
 def payment_quantiles_by_procedure_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`payment_quantiles_by_procedure` over the extracts stored in ``tables_dir``."""
     return payment_quantiles_by_procedure(master_from_tables(spark, tables_dir))
 
 
 def approx_heavy_procedures_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`approx_heavy_procedures` over the extracts stored in ``tables_dir``."""
     return approx_heavy_procedures(master_from_tables(spark, tables_dir))
 
 
 def shared_organization_groups_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`shared_organization_groups` over the extracts stored in ``tables_dir``."""
     return shared_organization_groups(clean_enrollment_from_tables(spark, tables_dir))

@@ -34,10 +34,12 @@ def _master(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_services_extract_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The services extract of ``tables_dir``: thirteen text fields, as stored."""
     return read_services_extract(spark, tables_dir)
 
 
 def read_enrollment_extract_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The enrollment extract of ``tables_dir``: seven text fields, as stored."""
     return read_enrollment_extract(spark, tables_dir)
 
 
@@ -70,10 +72,12 @@ def preview_rows(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame
 
 
 def null_counts_services(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL count of every column of the raw services extract, in one row."""
     return profile.null_counts(read_table(spark, tables_dir, SERVICES_TABLE))
 
 
 def null_counts_enrollment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL count of every column of the raw enrollment extract, in one row."""
     return profile.null_counts(read_table(spark, tables_dir, ENROLLMENT_TABLE))
 
 
@@ -149,12 +153,15 @@ def state_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_services_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean services (master columns 1-15) of the extract in ``tables_dir``."""
     return clean_services(services_extract(read_table(spark, tables_dir, SERVICES_TABLE)))
 
 
 def clean_enrollment_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean enrollment rows of the extract in ``tables_dir``."""
     return clean_enrollment(enrollment_extract(read_table(spark, tables_dir, ENROLLMENT_TABLE)))
 
 
 def enrollment_dimension_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One enrollment row per NPI for the extract in ``tables_dir``."""
     return enrollment_dimension(clean_enrollment_from_tables(spark, tables_dir))

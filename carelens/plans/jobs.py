@@ -300,10 +300,12 @@ def _raw(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def profile_raw_extracts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile both raw extracts of ``tables_dir``."""
     return profile_raw_extracts(*_raw(spark, tables_dir))
 
 
 def clean_extracts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows kept and dropped by cleaning, for the extracts of ``tables_dir``."""
     return clean_extracts(*_raw(spark, tables_dir))
 
 
@@ -355,6 +357,7 @@ def publish_summaries_from_tables(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def refresh_all_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole refresh for the extracts of ``tables_dir``, into its job folder."""
     return refresh_all(spark, *_raw(spark, tables_dir), output_dir(spark, "refresh_all", tables_dir))
 
 

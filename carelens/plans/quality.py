@@ -162,6 +162,7 @@ def services_quarantine_from_tables(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def invalid_state_values_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`invalid_state_values` over the extracts stored in ``tables_dir``."""
     return invalid_state_values(
         read_table(spark, tables_dir, SERVICES_TABLE),
         read_table(spark, tables_dir, ENROLLMENT_TABLE),
@@ -170,29 +171,35 @@ def invalid_state_values_from_tables(spark: SparkSession, tables_dir: str) -> Da
 
 
 def duplicate_service_rows_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`duplicate_service_rows` over the extracts stored in ``tables_dir``."""
     return duplicate_service_rows(read_table(spark, tables_dir, SERVICES_TABLE))
 
 
 def unmatched_service_providers_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`unmatched_service_providers` over the extracts stored in ``tables_dir``."""
     return unmatched_service_providers(
         clean_services_from_tables(spark, tables_dir), clean_enrollment_from_tables(spark, tables_dir)
     )
 
 
 def enrolled_without_services_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`enrolled_without_services` over the extracts stored in ``tables_dir``."""
     return enrolled_without_services(
         clean_services_from_tables(spark, tables_dir), clean_enrollment_from_tables(spark, tables_dir)
     )
 
 
 def multi_state_providers_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`multi_state_providers` over the extracts stored in ``tables_dir``."""
     return multi_state_providers(master_from_tables(spark, tables_dir))
 
 
 def enrollment_conflicts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`enrollment_conflicts` over the extracts stored in ``tables_dir``."""
     return enrollment_conflicts(clean_enrollment_from_tables(spark, tables_dir))
 
 
 def code_description_variants_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`code_description_variants` over the extracts stored in ``tables_dir``."""
     return code_description_variants(clean_services_from_tables(spark, tables_dir))
 

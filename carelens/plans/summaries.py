@@ -264,32 +264,40 @@ def _master(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def specialty_payments_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`specialty_payments` over the extracts stored in ``tables_dir``."""
     return specialty_payments(_master(spark, tables_dir))
 
 
 def procedure_payments_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`procedure_payments` over the extracts stored in ``tables_dir``."""
     return procedure_payments(_master(spark, tables_dir))
 
 
 def state_utilization_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`state_utilization` over the extracts stored in ``tables_dir``."""
     return state_utilization(_master(spark, tables_dir))
 
 
 def provider_type_volume_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`provider_type_volume` over the extracts stored in ``tables_dir``."""
     return provider_type_volume(_master(spark, tables_dir))
 
 
 def specialty_weighted_payment_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`specialty_weighted_payment` over the extracts stored in ``tables_dir``."""
     return specialty_weighted_payment(_master(spark, tables_dir))
 
 
 def provider_payments_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`provider_payments` over the extracts stored in ``tables_dir``."""
     return provider_payments(_master(spark, tables_dir))
 
 
 def place_of_service_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`place_of_service` over the extracts stored in ``tables_dir``."""
     return place_of_service(_master(spark, tables_dir))
 
 
 def chart_series_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`chart_series` over the extracts stored in ``tables_dir``."""
     return chart_series(_master(spark, tables_dir))

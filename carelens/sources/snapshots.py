@@ -41,10 +41,12 @@ def committed_versions(spark: SparkSession, path: str) -> list[int]:
 
 
 def version_path(path: str, version: int) -> str:
+    """The folder of version ``version`` of the table at ``path``."""
     return f"{path.rstrip('/')}/{_PREFIX}{version:09d}"
 
 
 def latest_version(spark: SparkSession, path: str) -> int | None:
+    """The newest committed version number, or None for an empty table."""
     versions = committed_versions(spark, path)
     return versions[-1] if versions else None
 

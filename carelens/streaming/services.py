@@ -163,11 +163,13 @@ def _run_aggregate(spark: SparkSession, tables_dir: str, job: str, agg: DataFram
 
 
 def stream_specialty_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the services table through running per-specialty totals; return them."""
     lines = table_stream(spark, tables_dir, SERVICES_TABLE)
     return _run_aggregate(spark, tables_dir, "stream_specialty_totals", specialty_totals(lines))
 
 
 def stream_monthly_load_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the services table through per-month load volumes; return them."""
     lines = table_stream(spark, tables_dir, SERVICES_TABLE)
     tz = spark.conf.get("spark.sql.session.timeZone")
     agg = monthly_load_volume(lines, tz)
@@ -175,6 +177,7 @@ def stream_monthly_load_volume(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def stream_late_lines_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the services table through per-year late-line counts; return them."""
     lines = table_stream(spark, tables_dir, SERVICES_TABLE)
     agg = late_lines_by_year(lines)
     return _run_aggregate(spark, tables_dir, "stream_late_lines_by_year", agg)
