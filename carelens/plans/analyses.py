@@ -194,6 +194,47 @@ def provider_percentile_rank(master: DataFrame) -> DataFrame:
     return percentile_rank(per_npi, ["PROVIDER_SPECIALTY"], "payment")
 
 
+def provider_percentile_rank_by_state(master: DataFrame) -> DataFrame:
+    """Each provider's percentile rank by payment within its billing state.
+
+    Like :func:`provider_percentile_rank`, with local peers (the state)
+    instead of the specialty; rows without a billing state are left out.
+    """
+    per_npi = (
+        master.where(F.col("PROVIDER_STATE").isNotNull())
+        .groupBy("PROVIDER_STATE", "NPI")
+        .agg(total(PAYMENT).alias("payment"))
+    )
+    return percentile_rank(per_npi, ["PROVIDER_STATE"], "payment")
+
+
+def specialty_state_payment_matrix(master: DataFrame) -> DataFrame:
+    """Payment, services and providers per specialty and billing state, with the
+    state's share of the specialty's national payment.
+
+    The national totals are summed from the per-state rows (at most one per
+    state and specialty), not from the lines.
+    """
+    cells = (
+        master.where(F.col("PROVIDER_SPECIALTY").isNotNull() & F.col("PROVIDER_STATE").isNotNull())
+        .groupBy("PROVIDER_SPECIALTY", "PROVIDER_STATE")
+        .agg(
+            total(PAYMENT).alias("payment"),
+            total(SERVICES).alias("services"),
+            distinct_count("NPI").alias("providers"),
+        )
+    )
+    national = cells.groupBy("PROVIDER_SPECIALTY").agg(F.sum("payment").alias("_national"))
+    return cells.join(national, "PROVIDER_SPECIALTY").select(
+        "PROVIDER_SPECIALTY",
+        "PROVIDER_STATE",
+        "payment",
+        "services",
+        "providers",
+        ratio(F.col("payment"), F.col("_national")).alias("share_of_specialty_payment"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Mix and crosswalks
 
@@ -443,3 +484,13 @@ def provider_peer_outliers_from_tables(spark: SparkSession, tables_dir: str) ->
 def billing_anomaly_scores_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`billing_anomaly_scores` over the extracts stored in ``tables_dir``."""
     return billing_anomaly_scores(master_from_tables(spark, tables_dir))
+
+
+def provider_percentile_rank_by_state_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`provider_percentile_rank_by_state` over the extracts stored in ``tables_dir``."""
+    return provider_percentile_rank_by_state(master_from_tables(spark, tables_dir))
+
+
+def specialty_state_payment_matrix_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`specialty_state_payment_matrix` over the extracts stored in ``tables_dir``."""
+    return specialty_state_payment_matrix(master_from_tables(spark, tables_dir))

@@ -665,3 +665,25 @@ SELECT HCPCS_CODE, count(*) / (SELECT count(*) FROM master) AS est_share
 FROM master WHERE HCPCS_CODE IS NOT NULL GROUP BY HCPCS_CODE
 HAVING count(*) / (SELECT count(*) FROM master) >= 0.01
 """
+
+PROVIDER_PERCENTILE_RANK_BY_STATE_SQL = MASTER_CTES + """
+SELECT PROVIDER_STATE, NPI, payment,
+  percent_rank() OVER (PARTITION BY PROVIDER_STATE ORDER BY payment ASC NULLS FIRST) AS pct_rank
+FROM (
+  SELECT PROVIDER_STATE, NPI, sum(ESTIMATED_TOTAL_MEDICARE_PAYMENT) AS payment
+  FROM master WHERE PROVIDER_STATE IS NOT NULL GROUP BY PROVIDER_STATE, NPI
+)
+"""
+
+SPECIALTY_STATE_PAYMENT_MATRIX_SQL = MASTER_CTES + """
+, cells AS (
+  SELECT PROVIDER_SPECIALTY, PROVIDER_STATE, sum(ESTIMATED_TOTAL_MEDICARE_PAYMENT) AS payment,
+    sum(TOTAL_SERVICES) AS services, count(DISTINCT NPI) AS providers
+  FROM master WHERE PROVIDER_SPECIALTY IS NOT NULL AND PROVIDER_STATE IS NOT NULL
+  GROUP BY PROVIDER_SPECIALTY, PROVIDER_STATE
+)
+SELECT c.PROVIDER_SPECIALTY, c.PROVIDER_STATE, c.payment, c.services, c.providers,
+  c.payment / nullif(n.national, 0) AS share_of_specialty_payment
+FROM cells c JOIN (SELECT PROVIDER_SPECIALTY, sum(payment) AS national FROM cells
+                   GROUP BY PROVIDER_SPECIALTY) n ON c.PROVIDER_SPECIALTY = n.PROVIDER_SPECIALTY
+"""
