@@ -1,0 +1,54 @@
+"""The number and text rules agree with a plain statement of them on generated text."""
+
+from __future__ import annotations
+
+import re
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from carelens.functions.numbers import parse_double, parse_long
+from carelens.functions.text import clean_code, trim_spaces
+
+DECIMAL = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
+INTEGER = re.compile(r"[+-]?[0-9]+")
+
+pieces = st.sampled_from(
+    ["1", "0", "42", "007", ".", "-", "+", "e", "E", "5", " ", "\t", ",", "$", "NA", "x", " ", "9" * 20]
+)
+texts = st.one_of(st.none(), st.lists(pieces, max_size=6).map("".join))
+
+
+def expected_double(text):
+    if text is None:
+        return None
+    t = text.strip(" ")
+    if not DECIMAL.fullmatch(t):
+        return None
+    value = float(t)
+    return value
+
+
+def expected_long(text):
+    if text is None:
+        return None
+    t = text.strip(" ")
+    if not INTEGER.fullmatch(t):
+        return None
+    value = int(t)
+    return value if -(2**63) <= value < 2**63 else None
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(texts, min_size=1, max_size=30))
+def test_rules_match_plain_statement(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "x string")
+    got = df.select(
+        parse_double("x").alias("d"), parse_long("x").alias("l"),
+        trim_spaces("x").alias("t"), clean_code("x").alias("c"),
+    ).collect()
+    for v, row in zip(values, got):
+        assert row["d"] == expected_double(v)
+        assert row["l"] == expected_long(v)
+        assert row["t"] == (None if v is None else v.strip(" "))
+        assert row["c"] == (None if v is None else v.strip(" ").upper())
