@@ -21,6 +21,7 @@ its lineage and lets its key audit read a small stored table.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -53,6 +54,8 @@ from carelens.sources.extracts import (
 from carelens.sources.master_store import MASTER_SCHEMA, read_master, write_master
 from carelens.workspace import committed, output_dir
 
+log = logging.getLogger(__name__)
+
 
 # ---------------------------------------------------------------------------
 # 1. Profiling
@@ -74,13 +77,16 @@ def clean_extracts(services_raw: DataFrame, enrollment_raw: DataFrame) -> DataFr
 
     One aggregate per extract: the clean row count is the number of rows whose
     parsed NPI (and, for services, code) is present, exactly the rows
-    ``clean_services`` and ``clean_enrollment`` keep.
+    ``clean_services`` and ``clean_enrollment`` keep. The clean schemas are
+    logged.
     """
     services = conformed_services(services_extract(services_raw)).agg(
         F.count(F.lit(1)).alias("raw_rows"),
         F.count_if(F.col("NPI").isNotNull() & F.col("HCPCS_CODE").isNotNull()).alias("clean_rows"),
     ).select(F.lit(SERVICES_TABLE).alias("table_name"), "raw_rows", "clean_rows")
     enrollment = clean_enrollment_counts(enrollment_raw)
+    log.info("clean services schema: %s", clean_services(services_extract(services_raw)).schema.simpleString())
+    log.info("clean enrollment schema: %s", clean_enrollment(enrollment_extract(enrollment_raw)).schema.simpleString())
     return services.unionByName(enrollment).withColumn(
         "dropped_rows", F.col("raw_rows") - F.col("clean_rows")
     )
@@ -221,6 +227,9 @@ SUMMARY_TABLES = (
     ("provider_types", S.provider_type_volume),
 )
 
+# Rows of each unwritten summary computed for display.
+SHOWN_ROWS = 20
+
 # Decimals printed in the CSV exports.
 SPECIALTY_CSV_SCALES = {S.PAYMENT: 2, S.SERVICES: 0, S.MEAN_PAYMENT: 2}
 STATE_CSV_SCALES = {S.SERVICES: 0, S.BENEFICIARIES: 0, S.PAYMENT: 2}
@@ -228,10 +237,12 @@ STATE_CSV_SCALES = {S.SERVICES: 0, S.BENEFICIARIES: 0, S.PAYMENT: 2}
 
 @dataclass
 class PublishResult:
-    """Rows written per output, and the three summaries that are not written."""
+    """Rows written per output; the three summaries that are not written, and
+    their first rows in rank order (computed, as they are shown to people)."""
 
     outputs: DataFrame
     unwritten: dict[str, DataFrame]
+    shown: dict[str, list] = field(default_factory=dict)
 
 
 def _write_counted(df: DataFrame, write) -> int:
@@ -264,7 +275,11 @@ def publish_summaries(spark: SparkSession, master_path: str, out_dir: str) -> Pu
         "provider_payments": S.provider_payments(master),
         "place_of_service": S.place_of_service(master),
     }
-    return PublishResult(outputs=outputs, unwritten=unwritten)
+    # Top-k of each: one aggregate and a bounded take, never the whole result.
+    shown = {name: df.limit(SHOWN_ROWS).collect() for name, df in unwritten.items()}
+    for name, rows in shown.items():
+        log.info("%s: %d rows shown", name, len(rows))
+    return PublishResult(outputs=outputs, unwritten=unwritten, shown=shown)
 
 
 def read_export(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
