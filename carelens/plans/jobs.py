@@ -39,6 +39,8 @@ from carelens.plans.master import (
     NO_ENROLLMENT_MATCH,
     enrollment_dimension,
     master_from_clean,
+    audited_master_path,
+    build_dir,
     master_from_tables,
     stored_master_path,
 )
@@ -52,7 +54,7 @@ from carelens.sources.extracts import (
     services_extract,
 )
 from carelens.sources.master_store import MASTER_SCHEMA, read_master, write_master
-from carelens.workspace import committed, output_dir
+from carelens.workspace import commit_time, output_dir
 
 log = logging.getLogger(__name__)
 
@@ -118,6 +120,7 @@ class BuildReport:
     matched_rows: int
     key_matched_rows: int
     state_match: dict[str, int] = field(default_factory=dict)
+    master_committed_at: int | None = None
 
     @property
     def match_rate_pct(self) -> float | None:
@@ -143,12 +146,14 @@ class BuildReport:
             self.match_rate_pct,
             self.key_matched_rows,
             *[self.state_match.get(k, 0) for k in (MATCH, DIFFERENT, NO_ENROLLMENT_MATCH)],
+            self.master_committed_at,
         )
         schema = (
             "rows_before bigint, rows_written bigint, rows_read_back bigint, columns int, "
             "dimension_rows bigint, dimension_keys bigint, matched_rows bigint, "
             "unmatched_rows bigint, match_rate_pct double, key_matched_rows bigint, "
-            "match bigint, different bigint, no_enrollment_match bigint"
+            "match bigint, different bigint, no_enrollment_match bigint, "
+            "master_committed_at bigint"
         )
         return spark.createDataFrame([row], schema)
 
@@ -211,7 +216,9 @@ def build_master_job(
         matched_rows=written["type_matched"],
         key_matched_rows=written["key_matched"],
         state_match={k: written[k] for k in (MATCH, DIFFERENT, NO_ENROLLMENT_MATCH) if written[k]},
+        master_committed_at=commit_time(spark, master_path),
     )
+    # Written only when every audit passed; it names the master it checked.
     write_table(report.as_frame(spark), f"{work_dir}/audit")
     return report
 
@@ -330,11 +337,17 @@ def build_master_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     Reports over the same extracts then read this stored master
     (see ``master_from_tables``).
     """
-    work = output_dir(spark, "build_master", tables_dir)
-    report = build_master_job(spark, *_raw(spark, tables_dir), work)
+    report = build_master_job(spark, *_raw(spark, tables_dir), build_dir(spark, tables_dir))
     return read_master(spark, report.master_path)
 
 
+def _audited_master(spark: SparkSession, tables_dir: str) -> str:
+    """The build job's master of ``tables_dir``, building it when none has passed its audits."""
+    if audited_master_path(spark, tables_dir) is None:
+        build_master_job(spark, *_raw(spark, tables_dir), build_dir(spark, tables_dir))
+    return stored_master_path(spark, tables_dir)
+
+
 def master_readback_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read the written master back with its declared schema and compare counts.
 
@@ -342,11 +355,8 @@ def master_readback_from_tables(spark: SparkSession, tables_dir: str) -> DataFra
     build job committed for these extracts, running the build job first when
     there is none.
     """
-    work = output_dir(spark, "build_master", tables_dir)
-    master_path = stored_master_path(spark, tables_dir)
-    if not (committed(spark, master_path) and committed(spark, f"{work}/audit")):
-        build_master_job(spark, *_raw(spark, tables_dir), work)
-    rows_written = spark.read.parquet(f"{work}/audit").select("rows_written")
+    master_path = _audited_master(spark, tables_dir)
+    rows_written = spark.read.parquet(f"{build_dir(spark, tables_dir)}/audit").select("rows_written")
     stored = read_master(spark, master_path)
     same_schema = stored.schema == MASTER_SCHEMA
     counted = stored.agg(F.count(F.lit(1)).alias("row_count"))
@@ -361,13 +371,11 @@ def master_readback_from_tables(spark: SparkSession, tables_dir: str) -> DataFra
 def publish_summaries_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the summaries of the master of ``tables_dir``; one row per written output.
 
-    Starts from the master the build job committed for these extracts, and
-    runs the build job first when there is none.
+    Starts from the master the build job committed (and audited) for these
+    extracts, and runs the build job first when there is none.
     """
+    master_path = _audited_master(spark, tables_dir)
     work = output_dir(spark, "publish_summaries", tables_dir)
-    master_path = stored_master_path(spark, tables_dir)
-    if not committed(spark, master_path):
-        build_master_job(spark, *_raw(spark, tables_dir), output_dir(spark, "build_master", tables_dir))
     return publish_summaries(spark, master_path, f"{work}/summaries").outputs
 
 

@@ -17,7 +17,7 @@ from carelens.plans.cleaning import clean_enrollment, clean_services
 from carelens.schema import DIMENSION_COLUMNS, ENROLLMENT_COLUMNS, SERVICE_COLUMNS
 from carelens.sources.extracts import read_enrollment_extract, read_services_extract
 from carelens.sources.master_store import read_master
-from carelens.workspace import committed, output_dir
+from carelens.workspace import commit_time, output_dir
 
 # State-agreement labels.
 MATCH = "MATCH"
@@ -87,22 +87,43 @@ def build_master(
     return master_from_clean(services, dimension, broadcast=broadcast)
 
 
+def build_dir(spark: SparkSession, tables_dir: str) -> str:
+    """The master build job's folder for the extracts in ``tables_dir``."""
+    return output_dir(spark, "build_master", tables_dir)
+
+
 def stored_master_path(spark: SparkSession, tables_dir: str) -> str:
     """Where the master build job keeps the master of ``tables_dir``."""
-    return output_dir(spark, "build_master", tables_dir, "master")
+    return f"{build_dir(spark, tables_dir)}/master"
+
+
+def audited_master_path(spark: SparkSession, tables_dir: str) -> str | None:
+    """The stored master of ``tables_dir`` if it passed the build job's audits.
+
+    The build job writes its audit table only after every audit passed, with
+    the commit time of the master it checked; a master rewritten since (for
+    example by a run whose audits failed) does not count.
+    """
+    master = stored_master_path(spark, tables_dir)
+    audit = f"{build_dir(spark, tables_dir)}/audit"
+    written = commit_time(spark, master)
+    if written is None or commit_time(spark, audit) is None:
+        return None
+    checked = spark.read.parquet(audit).select("master_committed_at").first()
+    return master if checked is not None and checked[0] == written else None
 
 
 def master_from_tables(spark: SparkSession, tables_dir: str, reuse: bool = True) -> DataFrame:
     """The master of the extracts stored in ``tables_dir``.
 
-    When the master build job has already written and committed the master
-    of these very extracts (same files, same library version), that stored
-    master is read: reports then scan only the Parquet columns they use,
-    instead of parsing and joining the raw extracts again. Otherwise the
+    When the master build job has already written, committed and audited the
+    master of these very extracts (same files, same library version), that
+    stored master is read: reports then scan only the Parquet columns they
+    use, instead of parsing and joining the raw extracts again. Otherwise the
     master is built lazily from the extracts; both give the same rows.
     """
-    stored = stored_master_path(spark, tables_dir)
-    if reuse and committed(spark, stored):
+    stored = audited_master_path(spark, tables_dir) if reuse else None
+    if stored is not None:
         return read_master(spark, stored)
     return build_master(
         read_services_extract(spark, tables_dir),

@@ -91,3 +91,13 @@ def committed(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
     return bool(marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker))
+
+
+def commit_time(spark: SparkSession, path: str) -> int | None:
+    """Modification time (ms) of the ``_SUCCESS`` marker of ``path``, or None."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(marker):
+        return None
+    return int(fs.getFileStatus(marker).getModificationTime())

@@ -71,3 +71,27 @@ def test_audit_table_is_stored(spark, data_root, scratch):
     assert audit["matched_rows"] + audit["unmatched_rows"] == audit["rows_written"]
     assert audit["match"] + audit["different"] + audit["no_enrollment_match"] == audit["rows_written"]
     assert audit["match_rate_pct"] == report.match_rate_pct
+
+
+def test_master_failing_audit_is_not_reused(spark, data_root, monkeypatch):
+    from carelens.plans import master as master_module
+
+    tables = f"{data_root}/sf0.001"
+    jobs.build_master_from_tables(spark, tables)
+    assert master_module.audited_master_path(spark, tables) is not None
+    # Rewrite the master through a run whose join multiplies rows.
+    real = jobs.enrollment_dimension
+    monkeypatch.setattr(jobs, "enrollment_dimension", lambda clean: real(clean).unionByName(real(clean)))
+    monkeypatch.setattr(jobs, "check_unique", lambda df, key: df.sparkSession.createDataFrame(
+        [(1, 1, True)], "row_count bigint, distinct_keys bigint, is_unique boolean"))
+    with pytest.raises(AuditError):
+        jobs.build_master_job(
+            spark,
+            read_table(spark, tables, "provider_services"),
+            read_table(spark, tables, "provider_enrollment"),
+            master_module.build_dir(spark, tables),
+        )
+    assert master_module.audited_master_path(spark, tables) is None
+    monkeypatch.undo()
+    lazy = master_module.master_from_tables(spark, tables)
+    assert lazy.count() == master_module.master_from_tables(spark, tables, reuse=False).count()
