@@ -3,8 +3,9 @@
 Each summary is one aggregate over the master followed by a sort of the (small)
 grouped result: a filter on the group key, a hash aggregate with map-side
 partial aggregation, and a range-partitioned sort of one row per group. Values
-are unrounded; ``display_*`` functions round for people, on exact decimal
-sums, so that a total ending in a half cent rounds the same way everywhere.
+are unrounded; the ``*_display`` functions and the chart series round for
+people, on exact decimal sums, so that a total ending in a half cent rounds
+the same way everywhere.
 """
 
 from __future__ import annotations
@@ -215,6 +216,7 @@ def _series(best: DataFrame, name: str, label: str, value_col: str, scale: int)
 
 
 def _ranked_top(grouped: DataFrame, measure: str, ties: list[str], k: int) -> DataFrame:
+    """The ``k`` best groups numbered by rank (the window spans those k rows only)."""
     w = Window.orderBy(F.col(measure).desc_nulls_last(), *[F.col(t).asc_nulls_last() for t in ties])
     return top_k(grouped, measure, k, ties).withColumn("_rank", F.row_number().over(w))
 
@@ -256,7 +258,7 @@ def chart_series(master: DataFrame, k: int = 10) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Runs over a folder of stored extracts (the master is built lazily).
+# Runs over a folder of stored extracts (see ``master_from_tables``).
 
 
 def _master(spark: SparkSession, tables_dir: str) -> DataFrame:
