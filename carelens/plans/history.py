@@ -34,6 +34,8 @@ LATEST_SERVICES_SCHEMA = (
     "ESTIMATED_TOTAL_MEDICARE_PAYMENT double"
 )
 
+DELIVERY_LOG_SCHEMA = "source_file string"
+
 CURRENT_RECORD_SCHEMA = (
     "ENRLMT_ID string, NPI bigint, ENROLLMENT_PROVIDER_TYPE string, "
     "ENROLLMENT_STATE string, first_extract date, last_extract date"
@@ -45,10 +47,11 @@ CURRENT_RECORD_SCHEMA = (
 
 
 def service_deliveries(services_raw: DataFrame) -> DataFrame:
-    """Clean service lines with the data year and load time of their raw row."""
-    fields = select_fields(services_raw, SERVICES_FIELDS, ("data_year", "loaded_at"))
-    return clean_services(fields, keep=("data_year", "loaded_at")).select(
-        *SERVICE_KEY, "loaded_at", *SERVICE_VALUES
+    """Clean service lines with the data year, load time and delivery file of their raw row."""
+    keep = ("data_year", "loaded_at", "source_file")
+    fields = select_fields(services_raw, SERVICES_FIELDS, keep)
+    return clean_services(fields, keep=keep).select(
+        *SERVICE_KEY, "loaded_at", *SERVICE_VALUES, "source_file"
     )
 
 
@@ -56,8 +59,9 @@ def latest_by_key(rows: DataFrame) -> DataFrame:
     """One row per service key: the one loaded last (ties: largest values).
 
     Grouping on the key keeps NULL places equal to each other; the winner is
-    the maximum of a struct led by the load time, a plain aggregate that
-    Spark combines map-side, so a heavily restated key stays cheap.
+    the maximum of a struct led by the load time. Spark combines it map-side
+    (sort-based, as the winner is a whole row), so a heavily restated key
+    ships one row per task.
     """
     best = F.max(F.struct("loaded_at", *SERVICE_VALUES)).alias("_best")
     return rows.groupBy(*SERVICE_KEY).agg(best).select(
@@ -68,18 +72,34 @@ def latest_by_key(rows: DataFrame) -> DataFrame:
 def upsert_latest_services(
     spark: SparkSession, target: str, deliveries: DataFrame, version: int | None = None
 ) -> DataFrame:
-    """Merge ``deliveries`` into the keyed table at ``target``; return the new table.
-
-    ``version`` numbers the merge (a stream passes its batch number, so a
-    replayed batch rewrites the same version); by default the next one.
+    """Merge ``deliveries`` into the keyed table at ``target``; return the table.
+
+    When the lines carry ``source_file``, the names of merged delivery files
+    are kept in a small log beside the table, and only files not merged yet
+    are merged: a rerun over the same deliveries leaves the table as it is,
+    without rewriting it. ``version`` numbers the merge (a stream passes its
+    batch number, so a replayed batch is skipped); by default the next one.
+    The table version is committed before the log, so a stop between the two
+    only makes the next run merge those files again, which changes nothing.
     """
+    log_path = f"{target.rstrip('/')}/deliveries"
     current_version = snapshots.latest_version(spark, target)
-    if version is not None and current_version is not None and version <= current_version:
-        return snapshots.read_current(spark, target, LATEST_SERVICES_SCHEMA)
     current = snapshots.read_current(spark, target, LATEST_SERVICES_SCHEMA)
+    if version is not None and current_version is not None and version <= current_version:
+        return current
+    merged_files = snapshots.read_current(spark, log_path, DELIVERY_LOG_SCHEMA)
+    if "source_file" in deliveries.columns:
+        deliveries = deliveries.join(merged_files, "source_file", "left_anti")
+        new_files = deliveries.select("source_file").distinct()
+        if new_files.limit(1).count() == 0:
+            return current
+    else:
+        new_files = None
     merged = latest_by_key(current.unionByName(deliveries.select(*current.columns)))
     nxt = version if version is not None else (current_version or 0) + 1
     snapshots.commit_version(merged, target, nxt)
+    if new_files is not None:
+        snapshots.commit_version(merged_files.unionByName(new_files).distinct(), log_path, nxt)
     return snapshots.read_current(spark, target, LATEST_SERVICES_SCHEMA)
 
 
@@ -159,9 +179,10 @@ def record_history(records: DataFrame) -> DataFrame:
 
 
 def latest_service_rows_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the services table, as one batch of deliveries, into its target.
+    """Merge the delivery files of the services table into its keyed target.
 
-    A rerun merges the same deliveries again, which leaves the table as it was.
+    Files merged by an earlier run are skipped, so a rerun leaves the table
+    as it was; files added to the table since are merged.
     """
     target = output_dir(spark, "latest_service_rows", tables_dir, "target")
     deliveries = service_deliveries(read_table(spark, tables_dir, SERVICES_TABLE))
