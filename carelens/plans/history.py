@@ -35,6 +35,7 @@ LATEST_SERVICES_SCHEMA = (
 )
 
 DELIVERY_LOG_SCHEMA = "source_file string"
+EXTRACT_LOG_SCHEMA = "extract_date date"
 
 CURRENT_RECORD_SCHEMA = (
     "ENRLMT_ID string, NPI bigint, ENROLLMENT_PROVIDER_TYPE string, "
@@ -151,14 +152,31 @@ def upsert_current_records(
 
     An older extract arriving after a newer one cannot overwrite newer values:
     the winner per record is decided by extract date, not arrival.
+
+    A batch merge (no ``version``) takes whole extracts: the dates of merged
+    extracts are kept in a small log beside the table, so an extract is
+    merged once and a rerun leaves the table as it is. A stream passes its
+    batch number as ``version`` instead; a replayed batch is skipped, and an
+    extract split over several batches is merged batch by batch.
     """
+    log_path = f"{target.rstrip('/')}/extracts"
     current_version = snapshots.latest_version(spark, target)
-    if version is not None and current_version is not None and version <= current_version:
-        return snapshots.read_current(spark, target, CURRENT_RECORD_SCHEMA)
     current = snapshots.read_current(spark, target, CURRENT_RECORD_SCHEMA)
+    if version is not None:
+        if current_version is not None and version <= current_version:
+            return current
+        merged = current_records(current.unionByName(current_records(records)))
+        snapshots.commit_version(merged, target, version)
+        return snapshots.read_current(spark, target, CURRENT_RECORD_SCHEMA)
+    merged_dates = snapshots.read_current(spark, log_path, EXTRACT_LOG_SCHEMA)
+    records = records.join(merged_dates, "extract_date", "left_anti")
+    new_dates = records.select("extract_date").distinct()
+    if new_dates.limit(1).count() == 0:
+        return current
     merged = current_records(current.unionByName(current_records(records)))
-    nxt = version if version is not None else (current_version or 0) + 1
+    nxt = (current_version or 0) + 1
     snapshots.commit_version(merged, target, nxt)
+    snapshots.commit_version(merged_dates.unionByName(new_dates).distinct(), log_path, nxt)
     return snapshots.read_current(spark, target, CURRENT_RECORD_SCHEMA)
 
 

@@ -144,3 +144,17 @@ def test_load_months_are_utc_whatever_the_session_zone(spark, data_root, scratch
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert sorted(got) == sorted(expected)
+
+
+def test_stream_merges_an_extract_split_over_batches(spark, data_root, scratch):
+    raw = read_table(spark, f"{data_root}/sf0.001", "provider_enrollment")
+    # One extract delivered as two files, in two batches.
+    raw.where(F.col("ENRLMT_ID") < "I2").coalesce(1).write.parquet(f"{scratch}/landing/a")
+    stream = services_stream.landing_stream(spark, f"{scratch}/landing/*", raw.schema, 1)
+    apply_extracts(spark, stream, f"{scratch}/target", f"{scratch}/chk")
+    raw.where(~(F.col("ENRLMT_ID") < "I2")).coalesce(1).write.parquet(f"{scratch}/landing/b")
+    stream = services_stream.landing_stream(spark, f"{scratch}/landing/*", raw.schema, 1)
+    apply_extracts(spark, stream, f"{scratch}/target", f"{scratch}/chk")
+    got = rows(snapshots.read_current(spark, f"{scratch}/target", history.CURRENT_RECORD_SCHEMA))
+    expected = rows(history.current_records(history.enrollment_records(raw)))
+    assert diff(got, expected) is None
