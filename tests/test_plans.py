@@ -46,3 +46,17 @@ def test_no_python_evaluation(spark, data_root):
     for report in (S.specialty_payments, S.procedure_payments, S.chart_series, S.top_states_display):
         text = plan(report(master))
         assert "EvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_per_group_top_k_limits_before_the_shuffle(spark, data_root):
+    from carelens.plans.analyses import top_providers_per_state
+
+    master = master_from_tables(spark, f"{data_root}/sf0.001", reuse=False)
+    text = plan(top_providers_per_state(master))
+    assert "WindowGroupLimit" in text
+
+
+def test_master_join_not_forced_to_broadcast(spark, data_root):
+    master = master_from_tables(spark, f"{data_root}/sf0.001", reuse=False)
+    logical = master._jdf.queryExecution().analyzed().toString()
+    assert "broadcast" not in logical.lower()
