@@ -235,6 +235,25 @@ def specialty_state_payment_matrix(master: DataFrame) -> DataFrame:
     )
 
 
+def drug_payment_share(services_with_drug_flag: DataFrame) -> DataFrame:
+    """Per specialty: estimated payment for drug codes, for all codes, and the drug share.
+
+    ``services_with_drug_flag`` is clean services carrying the extract's
+    ``HCPCS_Drug_Ind`` ('Y' for a drug code). Sums skip NULL payments; the
+    share is NULL when the total is NULL or 0.
+    """
+    drug = F.col("HCPCS_Drug_Ind") == "Y"
+    sums = (
+        services_with_drug_flag.where(F.col("PROVIDER_SPECIALTY").isNotNull())
+        .groupBy("PROVIDER_SPECIALTY")
+        .agg(
+            F.coalesce(F.sum(F.when(drug, F.col(PAYMENT))), F.lit(0.0)).alias("drug_payment"),
+            total(PAYMENT).alias("payment"),
+        )
+    )
+    return sums.withColumn("drug_share", ratio(F.col("drug_payment"), F.col("payment")))
+
+
 # ---------------------------------------------------------------------------
 # Mix and crosswalks
 
@@ -494,3 +513,10 @@ def provider_percentile_rank_by_state_from_tables(spark: SparkSession, tables_di
 def specialty_state_payment_matrix_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`specialty_state_payment_matrix` over the extracts stored in ``tables_dir``."""
     return specialty_state_payment_matrix(master_from_tables(spark, tables_dir))
+
+
+def drug_payment_share_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`drug_payment_share` over the extracts stored in ``tables_dir``."""
+    raw = read_table(spark, tables_dir, SERVICES_TABLE)
+    keep = ("HCPCS_Drug_Ind",)
+    return drug_payment_share(clean_services(select_fields(raw, SERVICES_FIELDS, keep), keep=keep))

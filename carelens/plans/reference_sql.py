@@ -687,3 +687,17 @@ SELECT c.PROVIDER_SPECIALTY, c.PROVIDER_STATE, c.payment, c.services, c.provider
 FROM cells c JOIN (SELECT PROVIDER_SPECIALTY, sum(payment) AS national FROM cells
                    GROUP BY PROVIDER_SPECIALTY) n ON c.PROVIDER_SPECIALTY = n.PROVIDER_SPECIALTY
 """
+
+DRUG_PAYMENT_SHARE_SQL = f"""
+WITH s AS (
+  SELECT trim(Rndrng_Prvdr_Type, ' ') AS PROVIDER_SPECIALTY, HCPCS_Drug_Ind,
+    {_double('Tot_Srvcs')} * {_double('Avg_Mdcr_Pymt_Amt')} AS pay
+  FROM provider_services
+  WHERE {_long('Rndrng_NPI')} IS NOT NULL AND HCPCS_Cd IS NOT NULL
+)
+SELECT PROVIDER_SPECIALTY,
+  coalesce(sum(CASE WHEN HCPCS_Drug_Ind = 'Y' THEN pay END), 0.0) AS drug_payment,
+  sum(pay) AS payment,
+  coalesce(sum(CASE WHEN HCPCS_Drug_Ind = 'Y' THEN pay END), 0.0) / nullif(sum(pay), 0) AS drug_share
+FROM s WHERE PROVIDER_SPECIALTY IS NOT NULL GROUP BY PROVIDER_SPECIALTY
+"""
