@@ -208,12 +208,16 @@ def latest_service_rows_from_tables(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def enrollment_current_records_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run :func:`enrollment_current_records` over the extracts stored in ``tables_dir``."""
+    """Merge the enrollment extracts of ``tables_dir`` into their current-records table.
+
+    One current row per enrollment record (see :func:`upsert_current_records`);
+    extracts merged by an earlier run are skipped.
+    """
     target = output_dir(spark, "enrollment_current_records", tables_dir, "target")
     records = enrollment_records(read_table(spark, tables_dir, ENROLLMENT_TABLE))
     return upsert_current_records(spark, target, records)
 
 
 def enrollment_record_history_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run :func:`enrollment_record_history` over the extracts stored in ``tables_dir``."""
+    """Run :func:`record_history` over the enrollment extract stored in ``tables_dir``."""
     return record_history(enrollment_records(read_table(spark, tables_dir, ENROLLMENT_TABLE)))
