@@ -12,7 +12,7 @@ that know the dimension is small; ``False`` asks for a merge join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -33,3 +33,35 @@ def enrich(
     elif broadcast is False:
         dim = dim.hint("merge")
     return fact.join(dim, on=key, how="left")
+
+
+# Parquet is compressed and columnar; rows in memory take several times their
+# stored size. Sizes are scaled by this factor before comparing with the
+# broadcast threshold.
+IN_MEMORY_EXPANSION = 4
+
+
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The session's broadcast limit in bytes (the larger of the planner's and
+    AQE's thresholds); -1 when broadcasting is switched off."""
+
+    def as_bytes(value: str | None) -> int:
+        if value is None or value.strip() == "":
+            return -1
+        text = value.strip().lower()
+        units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
+                 "g": 1 << 30, "gb": 1 << 30, "t": 1 << 40, "tb": 1 << 40}
+        for suffix in sorted(units, key=len, reverse=True):
+            if text.endswith(suffix):
+                return int(float(text[: -len(suffix)]) * units[suffix])
+        return int(text)
+
+    static = as_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10m"))
+    adaptive = as_bytes(spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None))
+    return max(static, adaptive)
+
+
+def fits_broadcast(spark: SparkSession, stored_bytes: int) -> bool:
+    """Whether a table of ``stored_bytes`` on disk may be broadcast in this session."""
+    limit = broadcast_threshold(spark)
+    return limit >= 0 and stored_bytes * IN_MEMORY_EXPANSION <= limit

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from carelens.functions.numbers import parse_long
 from carelens.operators.audits import AuditError, check_unique
+from carelens.operators.joins import fits_broadcast
 from carelens.operators.profile import attach_row, column_profile
 from carelens.plans import summaries as S
 from carelens.plans.cleaning import clean_enrollment, clean_services, conformed_services
@@ -54,7 +55,7 @@ from carelens.sources.extracts import (
     services_extract,
 )
 from carelens.sources.master_store import MASTER_SCHEMA, read_master, write_master
-from carelens.workspace import commit_time, output_dir
+from carelens.workspace import commit_time, output_dir, stored_bytes
 
 log = logging.getLogger(__name__)
 
@@ -167,6 +168,8 @@ def build_master_job(
 ) -> BuildReport:
     """Build, audit, write and read back the master under ``work_dir``.
 
+    ``broadcast`` None decides from the dimension's stored size and the
+    session's broadcast threshold (see ``operators.joins.fits_broadcast``).
     Raises :class:`AuditError` if the dimension repeats an NPI, if the join
     changes the number of service rows, or if the stored master differs from
     what was written. The audit results (row counts, match rate, state
@@ -178,6 +181,11 @@ def build_master_job(
     dimension = enrollment_dimension(clean_enrollment(enrollment_extract(enrollment_raw)))
     write_table(dimension, dim_path)
     stored_dim = spark.read.parquet(dim_path)
+    if broadcast is None:
+        # The stored size of the dimension is known exactly: broadcast it only
+        # when it fits the session's limit, otherwise merge-join with AQE
+        # splitting the partitions of heavily billing providers.
+        broadcast = fits_broadcast(spark, stored_bytes(spark, dim_path))
     uniq = check_unique(stored_dim, "NPI").first()
     if not uniq["is_unique"]:
         raise AuditError(

@@ -101,3 +101,11 @@ def commit_time(spark: SparkSession, path: str) -> int | None:
     if not fs.exists(marker):
         return None
     return int(fs.getFileStatus(marker).getModificationTime())
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Total size in bytes of the files under ``path`` (from the file system)."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(jpath).getLength())
