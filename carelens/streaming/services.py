@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelens.functions.aggregates import total
+from carelens.operators.joins import fits_broadcast
 from carelens.plans.cleaning import clean_enrollment, conformed_services, with_estimated_totals
 from carelens.plans.master import enrollment_dimension, master_from_clean
 from carelens.sources.exports import write_table
@@ -34,7 +35,7 @@ from carelens.sources.extracts import (
     select_fields,
 )
 from carelens.sources.master_store import MASTER_COLUMNS, PARTITION_COLUMN, read_master
-from carelens.workspace import output_dir
+from carelens.workspace import output_dir, stored_bytes
 
 
 def landing_stream(
@@ -128,7 +129,11 @@ def late_lines_by_year(lines: DataFrame) -> DataFrame:
 
 
 def append_to_master(
-    lines: DataFrame, dimension: DataFrame, master_path: str, checkpoint: str
+    lines: DataFrame,
+    dimension: DataFrame,
+    master_path: str,
+    checkpoint: str,
+    broadcast: bool | None = None,
 ) -> None:
     """Clean arriving lines, attach enrollment and append them to the master.
 
@@ -139,7 +144,7 @@ def append_to_master(
     services = with_estimated_totals(
         conformed_services(select_fields(lines, SERVICES_FIELDS))
     ).where(F.col("NPI").isNotNull() & F.col("HCPCS_CODE").isNotNull())
-    master = master_from_clean(services, dimension).select(*MASTER_COLUMNS)
+    master = master_from_clean(services, dimension, broadcast=broadcast).select(*MASTER_COLUMNS)
     query = (
         master.writeStream.format("parquet")
         .outputMode("append")
@@ -187,14 +192,17 @@ def stream_master_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the services through cleaning and the join into a master; return it.
 
     The enrollment dimension is written once to the job folder before the
-    stream starts, so each micro-batch joins a small stored table instead of
-    recomputing the enrollment aggregate.
+    stream starts, so each micro-batch joins a stored table instead of
+    recomputing the enrollment aggregate; it is broadcast to the batches when
+    its stored size fits the session's broadcast threshold.
     """
     enrollment = enrollment_extract(read_table(spark, tables_dir, ENROLLMENT_TABLE))
     dim_path = output_dir(spark, "stream_master_append", tables_dir, "enrollment_dimension")
     write_table(enrollment_dimension(clean_enrollment(enrollment)), dim_path)
     dimension = spark.read.parquet(dim_path)
+    broadcast = fits_broadcast(spark, stored_bytes(spark, dim_path))
     master_path = output_dir(spark, "stream_master_append", tables_dir, "master")
     checkpoint = output_dir(spark, "stream_master_append", tables_dir, "checkpoint")
-    append_to_master(table_stream(spark, tables_dir, SERVICES_TABLE), dimension, master_path, checkpoint)
+    lines = table_stream(spark, tables_dir, SERVICES_TABLE)
+    append_to_master(lines, dimension, master_path, checkpoint, broadcast=broadcast)
     return read_master(spark, master_path)
