@@ -38,10 +38,10 @@ from carelens.plans.master import (
     DIFFERENT,
     MATCH,
     NO_ENROLLMENT_MATCH,
-    enrollment_dimension,
-    master_from_clean,
     audited_master_path,
     build_dir,
+    enrollment_dimension,
+    master_from_clean,
     master_from_tables,
     stored_master_path,
 )
