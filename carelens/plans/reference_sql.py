@@ -701,3 +701,38 @@ SELECT PROVIDER_SPECIALTY,
   coalesce(sum(CASE WHEN HCPCS_Drug_Ind = 'Y' THEN pay END), 0.0) / nullif(sum(pay), 0) AS drug_share
 FROM s WHERE PROVIDER_SPECIALTY IS NOT NULL GROUP BY PROVIDER_SPECIALTY
 """
+
+# DuckDB type names of the stored extracts, as Spark names them.
+_SPARK_TYPE = """CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
+  WHEN 'BIGINT' THEN 'bigint' WHEN 'DATE' THEN 'date' WHEN 'DOUBLE' THEN 'double'
+  WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' ELSE lower(data_type) END"""
+
+SCHEMA_REPORT_SQL = f"""
+SELECT table_name, CAST(ordinal_position AS INTEGER) AS position, column_name,
+  {_SPARK_TYPE} AS data_type, true AS nullable
+FROM information_schema.columns
+WHERE table_name IN ('provider_services', 'provider_enrollment')
+"""
+
+
+def _profile(table: str, key: str, columns: tuple[str, ...]) -> str:
+    nulls = ", ".join(f"count(*) - count({c}) AS {c}" for c in columns)
+    return f"""
+SELECT '{table}' AS table_name, c.column_name, CAST(c.ordinal_position AS INTEGER) AS position,
+  {_SPARK_TYPE.replace('data_type', 'c.data_type')} AS data_type, n.null_count,
+  (SELECT count(*) FROM {table}) AS row_count, CAST({len(columns)} AS INTEGER) AS column_count,
+  k.distinct_npi, k.duplicated_npi
+FROM information_schema.columns c
+JOIN (UNPIVOT (SELECT {nulls} FROM {table}) ON COLUMNS(*) INTO NAME column_name VALUE null_count) n
+  ON n.column_name = c.column_name
+CROSS JOIN (SELECT count(*) AS distinct_npi, count(*) FILTER (WHERE n > 1) AS duplicated_npi
+            FROM (SELECT {key}, count(*) AS n FROM {table} GROUP BY {key})) k
+WHERE c.table_name = '{table}'
+"""
+
+
+PROFILE_RAW_EXTRACTS_SQL = (
+    _profile("provider_services", "Rndrng_NPI", SERVICES_RAW_COLUMNS)
+    + " UNION ALL "
+    + _profile("provider_enrollment", "NPI", ENROLLMENT_RAW_COLUMNS)
+)

@@ -61,6 +61,8 @@ CASES = [
     (analyses.provider_percentile_rank_by_state_from_tables, sql.PROVIDER_PERCENTILE_RANK_BY_STATE_SQL),
     (analyses.specialty_state_payment_matrix_from_tables, sql.SPECIALTY_STATE_PAYMENT_MATRIX_SQL),
     (analyses.drug_payment_share_from_tables, sql.DRUG_PAYMENT_SHARE_SQL),
+    (inspection.schema_report, sql.SCHEMA_REPORT_SQL),
+    (jobs.profile_raw_extracts_from_tables, sql.PROFILE_RAW_EXTRACTS_SQL),
     (quality.services_quarantine_from_tables, sql.SERVICES_QUARANTINE_SQL),
     (quality.invalid_state_values_from_tables, sql.INVALID_STATE_VALUES_SQL),
     (quality.duplicate_service_rows_from_tables, sql.DUPLICATE_SERVICE_ROWS_SQL),
