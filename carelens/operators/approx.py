@@ -38,17 +38,31 @@ def approx_distinct(
     """
     group = list(group)
     est = df.groupBy(*group).agg(F.approx_count_distinct(col, rsd).alias("_est"))
-    small = est.where(F.col("_est") <= 2 * exact_up_to).select(*group)
+    small = est.where(F.col("_est") <= 2 * exact_up_to).select(
+        *[F.col(g).alias(f"_s{i}") for i, g in enumerate(group)]
+    )
+    in_small = _same_keys(group, [f"_s{i}" for i in range(len(group))])
     exact = (
-        df.join(small, group, "left_semi")
+        df.join(small, in_small, "left_semi")
         .groupBy(*group)
         .agg(F.count_distinct(col).alias("_exact"))
+        .select(*[F.col(g).alias(f"_x{i}") for i, g in enumerate(group)], "_exact")
     )
-    return est.join(exact, group, "left").select(
+    matched = est.join(exact, _same_keys(group, [f"_x{i}" for i in range(len(group))]), "left")
+    return matched.select(
         *group, F.coalesce(F.col("_exact"), F.col("_est")).cast("bigint").alias(name)
     )
 
 
+def _same_keys(left: Sequence[str], right: Sequence[str]):
+    """Join condition equating key columns, NULL equal to NULL."""
+    cond = None
+    for a, b in zip(left, right):
+        term = F.col(a).eqNullSafe(F.col(b))
+        cond = term if cond is None else cond & term
+    return cond
+
+
 def quantiles(
     df: DataFrame,
     group: Sequence[str],

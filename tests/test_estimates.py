@@ -7,6 +7,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from carelens.operators.approx import approx_distinct
 from carelens.plans import estimates
 from carelens.plans.master import clean_enrollment_from_tables, master_from_tables
 
@@ -115,3 +116,11 @@ def test_groups_follow_chains(spark):
     df = spark.createDataFrame(rows, "NPI bigint, ORGANIZATION_NAME string")
     got = sorted(tuple(r) for r in estimates.shared_organization_groups(df).collect())
     assert got == [(1, 1, 3), (2, 1, 3), (3, 1, 3), (5, 5, 2), (6, 5, 2)]
+
+
+def test_approx_distinct_small_groups_exact_with_null_key(spark):
+    rows = [(None, i % 7) for i in range(50)] + [("a", i) for i in range(3000)] + [("b", 1), ("b", 1)]
+    df = spark.createDataFrame(rows, "g string, v long")
+    got = dict(approx_distinct(df, ["g"], "v", 0.01, 100, "n").collect())
+    assert got[None] == 7 and got["b"] == 1
+    assert abs(got["a"] - 3000) <= 150
