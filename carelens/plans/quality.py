@@ -99,13 +99,15 @@ def unmatched_service_providers(services: DataFrame, enrollment: DataFrame) -> D
         F.count(F.lit(1)).alias("service_rows"),
         total("ESTIMATED_TOTAL_MEDICARE_PAYMENT").alias("payment"),
     )
-    return per_npi.join(enrollment.select("NPI"), "NPI", "left_anti")
+    # Distinct keys first: map-side aggregation shrinks the side being shuffled.
+    return per_npi.join(enrollment.select("NPI").distinct(), "NPI", "left_anti")
 
 
 def enrolled_without_services(services: DataFrame, enrollment: DataFrame) -> DataFrame:
     """Enrolled NPIs with no clean service line, with their enrollment rows."""
     per_npi = enrollment.groupBy("NPI").agg(F.count(F.lit(1)).alias("enrollment_rows"))
-    return per_npi.join(services.select("NPI"), "NPI", "left_anti")
+    # Distinct keys first: one row per provider and task is shuffled, not every line.
+    return per_npi.join(services.select("NPI").distinct(), "NPI", "left_anti")
 
 
 def multi_state_providers(master: DataFrame) -> DataFrame:
