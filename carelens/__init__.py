@@ -6,4 +6,4 @@ or multiplied rows, and rank spending and volume by specialty, procedure,
 state, provider type, provider and place of service.
 """
 
-__version__ = "0.1.4"
+__version__ = "0.1.5"
