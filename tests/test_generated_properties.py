@@ -1,4 +1,5 @@
-"""The number and text rules agree with a plain statement of them on generated text."""
+"""Generated inputs: the number and text rules agree with a plain statement of
+them, and the distributed percentile rank agrees with a brute force."""
 
 from __future__ import annotations
 
@@ -9,6 +10,7 @@ from hypothesis import strategies as st
 
 from carelens.functions.numbers import parse_double, parse_long
 from carelens.functions.text import clean_code, trim_spaces
+from carelens.operators.ranking import percentile_rank
 
 DECIMAL = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 INTEGER = re.compile(r"[+-]?[0-9]+")
@@ -52,3 +54,31 @@ def test_rules_match_plain_statement(spark, values):
         assert row["l"] == expected_long(v)
         assert row["t"] == (None if v is None else v.strip(" "))
         assert row["c"] == (None if v is None else v.strip(" ").upper())
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["a", "b", "c"]), st.one_of(st.none(), st.integers(0, 6))),
+        min_size=1,
+        max_size=60,
+    ),
+    st.integers(1, 9),
+)
+def test_percentile_rank_matches_brute_force(spark, rows, parts):
+    df = spark.createDataFrame([(g, None if v is None else float(v)) for g, v in rows], "g string, v double")
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        got = sorted((r["g"], r["v"] is None, r["v"] or 0.0, r["pct_rank"]) for r in percentile_rank(df, ["g"], "v").collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    expected = []
+    for g, v in rows:
+        peers = [w for h, w in rows if h == g]
+        n = len(peers)
+        before = sum(1 for w in peers if (w is None and v is not None) or (w is not None and v is not None and w < v))
+        expected.append((g, v is None, float(v or 0), 0.0 if n == 1 else before / (n - 1)))
+    assert len(got) == len(expected)
+    for a, b in zip(got, sorted(expected)):
+        assert a[:3] == b[:3] and abs(a[3] - b[3]) < 1e-12
