@@ -1,5 +1,6 @@
 """Generated inputs: the number and text rules agree with a plain statement of
-them, and the distributed percentile rank agrees with a brute force."""
+them, and the distributed percentile rank and provider groups agree with
+brute-force computations."""
 
 from __future__ import annotations
 
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from carelens.functions.numbers import parse_double, parse_long
 from carelens.functions.text import clean_code, trim_spaces
 from carelens.operators.ranking import percentile_rank
+from carelens.plans.estimates import shared_organization_groups
 
 DECIMAL = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 INTEGER = re.compile(r"[+-]?[0-9]+")
@@ -82,3 +84,34 @@ def test_percentile_rank_matches_brute_force(spark, rows, parts):
     assert len(got) == len(expected)
     for a, b in zip(got, sorted(expected)):
         assert a[:3] == b[:3] and abs(a[3] - b[3]) < 1e-12
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 25), st.sampled_from(["a", "B", "b", "c", "d", "e", "E", None, ""])),
+                min_size=1, max_size=40))
+def test_organization_groups_match_union_find(spark, links):
+    df = spark.createDataFrame(list(links), "NPI bigint, ORGANIZATION_NAME string")
+    got = {r[0]: (r[1], r[2]) for r in shared_organization_groups(df).collect()}
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    first_of = {}
+    for npi, org in links:
+        if org:
+            find(npi)
+            key = org.lower()
+            if key in first_of:
+                a, b = find(first_of[key]), find(npi)
+                if a != b:
+                    parent[max(a, b)] = min(a, b)
+            else:
+                first_of[key] = npi
+    groups = {}
+    for npi in parent:
+        groups.setdefault(find(npi), set()).add(npi)
+    expected = {n: (min(m), len(m)) for m in groups.values() if len(m) > 1 for n in m}
+    assert got == expected
