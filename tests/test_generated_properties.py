@@ -4,7 +4,9 @@ brute-force computations."""
 
 from __future__ import annotations
 
+import datetime as dt
 import re
+from collections import Counter
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,6 +15,7 @@ from carelens.functions.numbers import parse_double, parse_long
 from carelens.functions.text import clean_code, trim_spaces
 from carelens.operators.ranking import percentile_rank
 from carelens.plans.estimates import shared_organization_groups
+from carelens.plans.quality import duplicate_service_rows
 
 DECIMAL = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 INTEGER = re.compile(r"[+-]?[0-9]+")
@@ -115,3 +118,29 @@ def test_organization_groups_match_union_find(spark, links):
         groups.setdefault(find(npi), set()).add(npi)
     expected = {n: (min(m), len(m)) for m in groups.values() if len(m) > 1 for n in m}
     assert got == expected
+
+
+_RAW_COLUMNS = (
+    "Rndrng_NPI string, HCPCS_Cd string, Place_Of_Srvc string, data_year int, "
+    "source_file string, loaded_at timestamp, Tot_Srvcs string"
+)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["1", "2", None]), st.sampled_from(["A", None]),
+                          st.sampled_from(["F", "O", None]), st.sampled_from(["5", "6", None])),
+                min_size=1, max_size=40))
+def test_duplicate_rows_match_plain_count(spark, values):
+    when = dt.datetime(2024, 1, 1)
+    rows = [(npi, code, place, 2023, "f.csv", when, srv) for npi, code, place, srv in values]
+    df = spark.createDataFrame(rows, _RAW_COLUMNS)
+    got = sorted(
+        (
+            (tuple(x.replace(tzinfo=None) if isinstance(x, dt.datetime) else x for x in r[:6]), r[6])
+            for r in duplicate_service_rows(df).collect()
+        ),
+        key=repr,
+    )
+    counts = Counter(rows)
+    expected = sorted(((r[:6], n) for r, n in counts.items() if n > 1), key=repr)
+    assert got == expected
