@@ -1,11 +1,13 @@
 """Generated inputs: the number and text rules agree with a plain statement of
-them, and the distributed percentile rank and provider groups agree with
-brute-force computations."""
+them; the distributed percentile rank, provider groups and duplicate
+detection agree with brute-force computations; batch-by-batch merges equal
+one merge of everything."""
 
 from __future__ import annotations
 
 import datetime as dt
 import re
+import tempfile
 from collections import Counter
 
 from hypothesis import given, settings
@@ -15,6 +17,7 @@ from carelens.functions.numbers import parse_double, parse_long
 from carelens.functions.text import clean_code, trim_spaces
 from carelens.operators.ranking import percentile_rank
 from carelens.plans.estimates import shared_organization_groups
+from carelens.plans.history import latest_by_key, upsert_latest_services
 from carelens.plans.quality import duplicate_service_rows
 
 DECIMAL = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
@@ -144,3 +147,33 @@ def test_duplicate_rows_match_plain_count(spark, values):
     counts = Counter(rows)
     expected = sorted(((r[:6], n) for r, n in counts.items() if n > 1), key=repr)
     assert got == expected
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    st.lists(
+        st.tuples(st.integers(1, 3), st.sampled_from(["A", "B"]), st.sampled_from(["F", None]),
+                  st.integers(0, 4), st.integers(1, 5), st.integers(0, 2)),
+        min_size=1, max_size=25,
+    ),
+    st.randoms(use_true_random=False),
+)
+def test_latest_rows_do_not_depend_on_batches(spark, lines, rnd):
+    base = dt.datetime(2024, 1, 1)
+    rows = [
+        (npi, code, place, 2023, base + dt.timedelta(days=day), float(srv), 1.5, float(srv) * 1.5, f"d{batch}")
+        for npi, code, place, day, srv, batch in lines
+    ]
+    schema = (
+        "NPI bigint, HCPCS_CODE string, PLACE_OF_SERVICE string, data_year int, loaded_at timestamp, "
+        "TOTAL_SERVICES double, AVG_MEDICARE_PAYMENT double, ESTIMATED_TOTAL_MEDICARE_PAYMENT double, "
+        "source_file string"
+    )
+    whole = sorted(map(tuple, latest_by_key(spark.createDataFrame(rows, schema)).collect()), key=repr)
+    target = tempfile.mkdtemp(prefix="run-")
+    batches = sorted({r[-1] for r in rows})
+    rnd.shuffle(batches)
+    for b in batches:
+        upsert_latest_services(spark, target, spark.createDataFrame([r for r in rows if r[-1] == b], schema))
+    merged = upsert_latest_services(spark, target, spark.createDataFrame([], schema))
+    assert sorted(map(tuple, merged.collect()), key=repr) == whole
