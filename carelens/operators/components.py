@@ -1,16 +1,14 @@
-"""Connected components of a bipartite membership graph.
-
-Members (providers) are linked through shared groups (organisation names);
-the components are the sets of members connected through chains of groups.
-Labels propagate in rounds: each group takes the smallest label of its
-members, each member the smallest label of its groups. Every round is two
-joins and two grouped minimums, never a pairing of members within a group,
-so a group holding a third of all members costs one partial aggregate, not
-a quadratic blow-up; AQE splits that group's edges in the join. Labels are
-checkpointed to the shared checkpoint folder each round, which keeps the
-plan short and lets a lost executor's work be recomputed from the last
-round. Rounds stop when no label changes; their number grows with the
-longest chain, not with the data size.
+"""Connected components by alternating star contractions.
+
+Each round re-hangs links in two steps: every node's larger neighbours move to
+its smallest neighbour, then every node's smaller neighbours do. Components
+end as stars around their smallest node. The number of rounds grows with the
+logarithm of the longest chain, not with the chain itself. A round is two
+grouped minimums and two joins and never pairs the neighbours of a node, so a
+hub with a third of all links costs partial aggregates and a join that AQE can
+split. Links are checkpointed to the shared checkpoint folder each round,
+which keeps the plan short and lets a lost executor's work be recomputed from
+the last round.
 """
 
 from __future__ import annotations
@@ -21,26 +19,67 @@ from pyspark.sql import functions as F
 from carelens.workspace import shared_root
 
 
-def bipartite_components(edges: DataFrame, member: str, group: str) -> DataFrame:
-    """(member, component) where component is the smallest member connected to it.
+def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
+    """(node, component): the smallest node reachable from each linked node.
 
-    ``edges`` has one row per (member, group) link; members must be orderable.
+    ``edges`` has one row per undirected link; both columns share one orderable
+    type. Loops and links with a NULL end are ignored. Only nodes other than
+    their component's smallest are returned; a node that is absent is its own
+    component.
     """
     shared_root(edges.sparkSession)
-    links = edges.select(F.col(member).alias("m"), F.col(group).alias("g")).distinct()
-    links = links.checkpoint()
-    labels = links.select("m").distinct().select("m", F.col("m").alias("label"))
+    links = (
+        edges.where(F.col(one) != F.col(other))
+        .select(F.greatest(one, other).alias("hi"), F.least(one, other).alias("lo"))
+        .distinct()
+        .checkpoint()
+    )
+    state = _state(links)
     while True:
-        group_label = links.join(labels, "m").groupBy("g").agg(F.min("label").alias("label"))
-        member_label = links.join(group_label, "g").groupBy("m").agg(
-            F.min("label").alias("label")
+        both = links.union(links.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
+        nearest = both.groupBy("hi").agg(F.min("lo").alias("low"))
+        large = (
+            both.join(nearest, "hi")
+            .where(F.col("lo") > F.col("hi"))
+            .select(F.col("lo").alias("node"), F.least("hi", "low").alias("near"))
+            .distinct()
         )
-        updated = member_label.join(labels.withColumnRenamed("label", "_old"), "m").select(
-            "m", F.least(F.col("label"), F.col("_old")).alias("label"), "_old"
+        lowest = large.groupBy("node").agg(F.min("near").alias("low"))
+        small = (
+            large.join(lowest, "node")
+            .where(F.col("near") > F.col("low"))
+            .select(F.col("near").alias("hi"), F.col("low").alias("lo"))
+            .union(lowest.select(F.col("node").alias("hi"), F.col("low").alias("lo")))
+            .distinct()
+        )
+        links = small.checkpoint()
+        before, state = state, _state(links)
+        if state == before:
+            return links.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
+
+
+def _state(links: DataFrame) -> tuple:
+    """Number of links and an order-independent digest of them."""
+    digest = F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))
+    return tuple(links.agg(F.count("*"), digest).first())
+
+
+def bipartite_components(edges: DataFrame, member: str, group: str) -> DataFrame:
+    """(member, component) where component is the smallest member connected to it.
+
+    ``edges`` has one row per (member, group) link, both of text. Members are
+    marked to sort before groups, so a component's smallest node is a member.
+    """
+    links = edges.select(
+        F.concat(F.lit("0"), F.col(member)).alias("m"), F.concat(F.lit("1"), F.col(group)).alias("g")
+    ).where(F.col("m").isNotNull() & F.col("g").isNotNull())
+    found = connected_components(links, "m", "g")
+    return (
+        links.select("m")
+        .distinct()
+        .join(found, F.col("m") == F.col("node"), "left")
+        .select(
+            F.substring("m", 2, 2**31 - 1).alias(member),
+            F.substring(F.coalesce("component", "m"), 2, 2**31 - 1).alias("component"),
         )
-        updated = updated.checkpoint()
-        changed = updated.where(F.col("label") < F.col("_old")).limit(1).count()
-        labels = updated.select("m", "label")
-        if changed == 0:
-            break
-    return labels.select(F.col("m").alias(member), F.col("label").alias("component"))
+    )
