@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.llm import decontamination, sharding, simhash
+from carelens.llm import decontamination, language_id, main_text, packing, repeated_passages, sharding, simhash
 from carelens.llm.tables import read_table
 
 SHARDS = 24
@@ -44,3 +47,36 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"),
         "near_item_ids",
     )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language by its text, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = language_id.train(docs.where(~held_out))
+    found = docs.select(
+        "doc_id", held_out.alias("held_out"), language_id.language(spark, model, F.col("text")).alias("found")
+    )
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def _tokenizer(name: str) -> str:
+    """A tokenizer's definition from the folder that TOKENIZER_DIR names."""
+    return (Path(os.environ["TOKENIZER_DIR"]) / name).read_text(encoding="utf-8")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as tokens in sequences of 4096."""
+    return packing.pack_documents(read_table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, tables_dir, "pages")
+    texts = pages.select("page_id", "url", main_text.main_text(F.col("html")).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document has, too."""
+    return repeated_passages.repeated_passages(read_table(spark, tables_dir, "documents"))
