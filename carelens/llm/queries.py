@@ -8,7 +8,17 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.llm import decontamination, language_id, main_text, packing, repeated_passages, sharding, simhash
+from carelens.llm import (
+    decontamination,
+    language_id,
+    main_text,
+    packing,
+    repeated_passages,
+    sharding,
+    simhash,
+    token_counts,
+    weighted_fingerprints,
+)
 from carelens.llm.tables import read_table
 
 SHARDS = 24
@@ -80,3 +90,17 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that an earlier document has, too."""
     return repeated_passages.repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of tokens under a vocabulary of 32,000 pieces."""
+    model = (Path(os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model").read_bytes()
+    vocabulary = token_counts.Vocabulary.from_sentencepiece(model)
+    return read_table(spark, tables_dir, "documents").select(
+        "doc_id", token_counts.token_count(spark, vocabulary, F.col("text")).alias("n_tokens")
+    )
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint, compared with that of an edited text and of the next document."""
+    return weighted_fingerprints.edited_fingerprints(read_table(spark, tables_dir, "documents"))
