@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from carelens.llm import (
     decontamination,
     language_id,
+    language_model,
     main_text,
     packing,
     repeated_passages,
@@ -104,3 +105,9 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint, compared with that of an edited text and of the next document."""
     return weighted_fingerprints.edited_fingerprints(read_table(spark, tables_dir, "documents"))
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability under a language model of four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return language_model.score_texts(read_table(spark, tables_dir, "documents"), held_out)
