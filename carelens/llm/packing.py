@@ -13,10 +13,12 @@ patterns in that order.
 from __future__ import annotations
 
 import array
+import itertools
 import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 from carelens.llm.tables import numbered
 
 CLASSES = 256
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 1_000_000
 # White space to Python, but not to the tokenizer.
 _CONTROL = re.compile("[\x1c-\x1f]")
 
@@ -48,13 +50,20 @@ class WordTokenizer:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         split = [[t] if _CONTROL.search(t) else t.split() for t in texts]
         if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
+            # Frequent words were met first.
+            self._known = dict(itertools.islice(self._known.items(), _CACHED_WORDS // 2))
         new = list(set().union(*split).difference(self._known))
         for word, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self._known[word] = array.array("I", found.ids).tobytes()
         return [b"".join(map(self._known.__getitem__, words)) for words in split]
 
 
+@lru_cache(maxsize=1)
+def _word_tokenizer(definition: str) -> WordTokenizer:
+    """One for all tasks of a worker process, with the words they have met."""
+    return WordTokenizer(definition)
+
+
 def token_pieces(
     docs: DataFrame, tokenizer: str, end_id: int, length: int, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -67,7 +76,7 @@ def token_pieces(
     end = array.array("I", [end_id]).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(shared.value)
+        encoder = _word_tokenizer(shared.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
