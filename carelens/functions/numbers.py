@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from carelens.functions.text import trim_spaces
 
+# The patterns end in \z, as $ would also match before a final line break.
 # An optionally signed run of digits: the only accepted form of an identifier.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A decimal number with an optional exponent: '12', '-3.', '.5', '1.2000E+01'.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Decimal types used when sums must be exact (display rounding of money).
 # Service counts carry at most a few decimals and averages at most about ten;

@@ -370,15 +370,15 @@ def provider_peer_outliers(master: DataFrame, threshold: float = 3.0) -> DataFra
     )
 
 
-def billing_anomaly_scores(master: DataFrame, min_peers: int = 5) -> DataFrame:
+def billing_anomaly_scores(master: DataFrame) -> DataFrame:
     """Score providers for unusual billing against peers of the same specialty and state.
 
     Per provider, specialty and billing state: total payment, services and
     payment per service. Against the peer group (same specialty and state),
     each provider gets z-scores of log payment per service and log services,
     and ``anomaly_score`` is the larger of the two positive deviations. Groups
-    with fewer than ``min_peers`` providers, or no spread, get NULL scores
-    (the providers are still listed). Rows come sorted by score, highest
+    without spread get NULL scores (the providers are still listed); ``peers``
+    tells how much a score rests on. Rows come sorted by score, highest
     first, through a range-partitioned sort. Peer statistics are one
     aggregate per group joined back on the group keys; no provider is
     compared pairwise. The per-provider rows feed both the statistics and
@@ -408,11 +408,8 @@ def billing_anomaly_scores(master: DataFrame, min_peers: int = 5) -> DataFrame:
         F.avg("_volume").alias("_volume_mean"),
         F.stddev_pop("_volume").alias("_volume_sd"),
     )
-    enough = F.col("peers") >= min_peers
-    z_rate = F.when(enough, ratio(F.col("_rate") - F.col("_rate_mean"), F.col("_rate_sd")))
-    z_volume = F.when(
-        enough, ratio(F.col("_volume") - F.col("_volume_mean"), F.col("_volume_sd"))
-    )
+    z_rate = ratio(F.col("_rate") - F.col("_rate_mean"), F.col("_rate_sd"))
+    z_volume = ratio(F.col("_volume") - F.col("_volume_mean"), F.col("_volume_sd"))
     scored = per_npi.join(stats, peer).select(
         "NPI", *peer, "peers", "payment", "services", "payment_per_service",
         z_rate.alias("z_payment_per_service"), z_volume.alias("z_services"),

@@ -24,7 +24,7 @@ from carelens.sources.extracts import (
     read_table,
     select_fields,
 )
-from carelens.workspace import output_dir
+from carelens.workspace import state_dir
 
 SERVICE_KEY = ("NPI", "HCPCS_CODE", "PLACE_OF_SERVICE", "data_year")
 SERVICE_VALUES = ("TOTAL_SERVICES", "AVG_MEDICARE_PAYMENT", "ESTIMATED_TOTAL_MEDICARE_PAYMENT")
@@ -34,9 +34,6 @@ LATEST_SERVICES_SCHEMA = (
     "ESTIMATED_TOTAL_MEDICARE_PAYMENT double"
 )
 
-DELIVERY_LOG_SCHEMA = "source_file string"
-EXTRACT_LOG_SCHEMA = "extract_date date"
-
 CURRENT_RECORD_SCHEMA = (
     "ENRLMT_ID string, NPI bigint, ENROLLMENT_PROVIDER_TYPE string, "
     "ENROLLMENT_STATE string, first_extract date, last_extract date"
@@ -75,32 +72,19 @@ def upsert_latest_services(
 ) -> DataFrame:
     """Merge ``deliveries`` into the keyed table at ``target``; return the table.
 
-    When the lines carry ``source_file``, the names of merged delivery files
-    are kept in a small log beside the table, and only files not merged yet
-    are merged: a rerun over the same deliveries leaves the table as it is,
-    without rewriting it. ``version`` numbers the merge (a stream passes its
-    batch number, so a replayed batch is skipped); by default the next one.
-    The table version is committed before the log, so a stop between the two
-    only makes the next run merge those files again, which changes nothing.
+    All lines given are merged, whatever was merged before: the last loaded
+    version of a key wins, so merging a line again changes nothing and a
+    delivery may arrive in parts. ``version`` numbers the merge (a stream
+    passes its batch number, so a replayed batch is skipped); by default the
+    next one.
     """
-    log_path = f"{target.rstrip('/')}/deliveries"
     current_version = snapshots.latest_version(spark, target)
     current = snapshots.read_current(spark, target, LATEST_SERVICES_SCHEMA)
     if version is not None and current_version is not None and version <= current_version:
         return current
-    merged_files = snapshots.read_current(spark, log_path, DELIVERY_LOG_SCHEMA)
-    if "source_file" in deliveries.columns:
-        deliveries = deliveries.join(merged_files, "source_file", "left_anti")
-        new_files = deliveries.select("source_file").distinct()
-        if new_files.limit(1).count() == 0:
-            return current
-    else:
-        new_files = None
     merged = latest_by_key(current.unionByName(deliveries.select(*current.columns)))
     nxt = version if version is not None else (current_version or 0) + 1
     snapshots.commit_version(merged, target, nxt)
-    if new_files is not None:
-        snapshots.commit_version(merged_files.unionByName(new_files).distinct(), log_path, nxt)
     return snapshots.read_current(spark, target, LATEST_SERVICES_SCHEMA)
 
 
@@ -153,30 +137,16 @@ def upsert_current_records(
     An older extract arriving after a newer one cannot overwrite newer values:
     the winner per record is decided by extract date, not arrival.
 
-    A batch merge (no ``version``) takes whole extracts: the dates of merged
-    extracts are kept in a small log beside the table, so an extract is
-    merged once and a rerun leaves the table as it is. A stream passes its
-    batch number as ``version`` instead; a replayed batch is skipped, and an
-    extract split over several batches is merged batch by batch.
+    All rows given are merged, so an extract may arrive in parts, and merging
+    it again changes nothing. ``version`` numbers the merge (a stream passes
+    its batch number, so a replayed batch is skipped); by default the next one.
     """
-    log_path = f"{target.rstrip('/')}/extracts"
     current_version = snapshots.latest_version(spark, target)
     current = snapshots.read_current(spark, target, CURRENT_RECORD_SCHEMA)
-    if version is not None:
-        if current_version is not None and version <= current_version:
-            return current
-        merged = current_records(current.unionByName(current_records(records)))
-        snapshots.commit_version(merged, target, version)
-        return snapshots.read_current(spark, target, CURRENT_RECORD_SCHEMA)
-    merged_dates = snapshots.read_current(spark, log_path, EXTRACT_LOG_SCHEMA)
-    records = records.join(merged_dates, "extract_date", "left_anti")
-    new_dates = records.select("extract_date").distinct()
-    if new_dates.limit(1).count() == 0:
+    if version is not None and current_version is not None and version <= current_version:
         return current
     merged = current_records(current.unionByName(current_records(records)))
-    nxt = (current_version or 0) + 1
-    snapshots.commit_version(merged, target, nxt)
-    snapshots.commit_version(merged_dates.unionByName(new_dates).distinct(), log_path, nxt)
+    snapshots.commit_version(merged, target, version if version is not None else (current_version or 0) + 1)
     return snapshots.read_current(spark, target, CURRENT_RECORD_SCHEMA)
 
 
@@ -199,10 +169,10 @@ def record_history(records: DataFrame) -> DataFrame:
 def latest_service_rows_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the delivery files of the services table into its keyed target.
 
-    Files merged by an earlier run are skipped, so a rerun leaves the table
-    as it was; files added to the table since are merged.
+    The target belongs to the table's location, so lines added to the table
+    since an earlier run join what that run merged.
     """
-    target = output_dir(spark, "latest_service_rows", tables_dir, "target")
+    target = state_dir(spark, "latest_service_rows", tables_dir, "target")
     deliveries = service_deliveries(read_table(spark, tables_dir, SERVICES_TABLE))
     return upsert_latest_services(spark, target, deliveries)
 
@@ -210,10 +180,9 @@ def latest_service_rows_from_tables(spark: SparkSession, tables_dir: str) -> Dat
 def enrollment_current_records_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the enrollment extracts of ``tables_dir`` into their current-records table.
 
-    One current row per enrollment record (see :func:`upsert_current_records`);
-    extracts merged by an earlier run are skipped.
+    One current row per enrollment record (see :func:`upsert_current_records`).
     """
-    target = output_dir(spark, "enrollment_current_records", tables_dir, "target")
+    target = state_dir(spark, "enrollment_current_records", tables_dir, "target")
     records = enrollment_records(read_table(spark, tables_dir, ENROLLMENT_TABLE))
     return upsert_current_records(spark, target, records)
 

@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 
 from carelens.functions.numbers import parse_long
 from carelens.operators.audits import AuditError, check_unique
-from carelens.operators.joins import fits_broadcast
 from carelens.operators.profile import attach_row, column_profile
 from carelens.plans import summaries as S
 from carelens.plans.cleaning import clean_enrollment, clean_services, conformed_services
@@ -54,8 +53,8 @@ from carelens.sources.extracts import (
     read_table,
     services_extract,
 )
-from carelens.sources.master_store import MASTER_SCHEMA, read_master, write_master
-from carelens.workspace import commit_time, output_dir, stored_bytes
+from carelens.sources.master_store import read_master, stored_as_declared, write_master
+from carelens.workspace import commit_time, output_dir
 
 log = logging.getLogger(__name__)
 
@@ -168,8 +167,8 @@ def build_master_job(
 ) -> BuildReport:
     """Build, audit, write and read back the master under ``work_dir``.
 
-    ``broadcast`` None decides from the dimension's stored size and the
-    session's broadcast threshold (see ``operators.joins.fits_broadcast``).
+    ``broadcast`` None leaves it to Spark, which knows the dimension's stored
+    size, how to join it.
     Raises :class:`AuditError` if the dimension repeats an NPI, if the join
     changes the number of service rows, or if the stored master differs from
     what was written. The audit results (row counts, match rate, state
@@ -181,11 +180,6 @@ def build_master_job(
     dimension = enrollment_dimension(clean_enrollment(enrollment_extract(enrollment_raw)))
     write_table(dimension, dim_path)
     stored_dim = spark.read.parquet(dim_path)
-    if broadcast is None:
-        # The stored size of the dimension is known exactly: broadcast it only
-        # when it fits the session's limit, otherwise merge-join with AQE
-        # splitting the partitions of heavily billing providers.
-        broadcast = fits_broadcast(spark, stored_bytes(spark, dim_path))
     uniq = check_unique(stored_dim, "NPI").first()
     if not uniq["is_unique"]:
         raise AuditError(
@@ -209,7 +203,7 @@ def build_master_job(
 
     stored = read_master(spark, master_path)
     rows_back = stored.count()
-    if rows_back != written["rows"] or stored.schema != MASTER_SCHEMA:
+    if rows_back != written["rows"] or not stored_as_declared(spark, master_path):
         raise AuditError(
             f"stored master differs: {rows_back} rows read, {written['rows']} written"
         )
@@ -242,9 +236,6 @@ SUMMARY_TABLES = (
     ("provider_types", S.provider_type_volume),
 )
 
-# Rows of each unwritten summary computed for display.
-SHOWN_ROWS = 20
-
 # Decimals printed in the CSV exports.
 SPECIALTY_CSV_SCALES = {S.PAYMENT: 2, S.SERVICES: 0, S.MEAN_PAYMENT: 2}
 STATE_CSV_SCALES = {S.SERVICES: 0, S.BENEFICIARIES: 0, S.PAYMENT: 2}
@@ -253,11 +244,11 @@ STATE_CSV_SCALES = {S.SERVICES: 0, S.BENEFICIARIES: 0, S.PAYMENT: 2}
 @dataclass
 class PublishResult:
     """Rows written per output; the three summaries that are not written, and
-    their first rows in rank order (computed, as they are shown to people)."""
+    how many groups each has."""
 
     outputs: DataFrame
     unwritten: dict[str, DataFrame]
-    shown: dict[str, list] = field(default_factory=dict)
+    groups: dict[str, int] = field(default_factory=dict)
 
 
 def _write_counted(df: DataFrame, write) -> int:
@@ -290,11 +281,10 @@ def publish_summaries(spark: SparkSession, master_path: str, out_dir: str) -> Pu
         "provider_payments": S.provider_payments(master),
         "place_of_service": S.place_of_service(master),
     }
-    # Top-k of each: one aggregate and a bounded take, never the whole result.
-    shown = {name: df.limit(SHOWN_ROWS).collect() for name, df in unwritten.items()}
-    for name, rows in shown.items():
-        log.info("%s: %d rows shown", name, len(rows))
-    return PublishResult(outputs=outputs, unwritten=unwritten, shown=shown)
+    groups = {name: df.count() for name, df in unwritten.items()}
+    for name, n in groups.items():
+        log.info("%s: %d groups", name, n)
+    return PublishResult(outputs=outputs, unwritten=unwritten, groups=groups)
 
 
 def read_export(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
@@ -366,7 +356,7 @@ def master_readback_from_tables(spark: SparkSession, tables_dir: str) -> DataFra
     master_path = _audited_master(spark, tables_dir)
     rows_written = spark.read.parquet(f"{build_dir(spark, tables_dir)}/audit").select("rows_written")
     stored = read_master(spark, master_path)
-    same_schema = stored.schema == MASTER_SCHEMA
+    same_schema = stored_as_declared(spark, master_path)
     counted = stored.agg(F.count(F.lit(1)).alias("row_count"))
     return attach_row(counted, rows_written).select(
         "row_count",

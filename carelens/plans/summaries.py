@@ -99,8 +99,10 @@ def specialty_weighted_payment(
         .agg(
             total("TOTAL_SERVICES").alias(SERVICES),
             total("ESTIMATED_TOTAL_MEDICARE_PAYMENT").alias("_payment"),
+            # A sum of doubles may drift just below the bound; that of decimals is exact.
+            F.sum(F.col("TOTAL_SERVICES").cast("decimal(28,10)")).alias("_exact_services"),
         )
-        .where(F.col(SERVICES) >= F.lit(min_services))
+        .where(F.col("_exact_services") >= F.lit(min_services))
         .select(
             "PROVIDER_SPECIALTY",
             SERVICES,

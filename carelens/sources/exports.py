@@ -22,7 +22,10 @@ def write_table(df: DataFrame, path: str) -> None:
 def _plain(field: T.StructField, scales: dict[str, int]):
     if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
         scale = scales.get(field.name, 10)
-        return F.col(field.name).try_cast(f"decimal(38,{scale})").alias(field.name)
+        value = F.col(field.name)
+        plain = value.try_cast(f"decimal(38,{scale})")
+        too_large = F.raise_error(F.concat(F.lit(f"{field.name} does not fit the export: "), value.cast("string")))
+        return F.when(value.isNotNull() & plain.isNull(), too_large).otherwise(plain).alias(field.name)
     return F.col(field.name)
 
 
@@ -38,6 +41,8 @@ def write_csv_export(df: DataFrame, path: str, scales: dict[str, int] | None = N
         .write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -47,6 +52,9 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return (
         spark.read.option("header", True)
         .option("escape", '"')
+        .option("multiLine", True)
+        # Quoted empty text is text; only an empty field without quotes is NULL.
+        .option("nullValue", "\0")
         .schema(schema)
         .csv(path)
     )

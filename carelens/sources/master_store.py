@@ -53,12 +53,13 @@ def write_master(master: DataFrame, path: str, observation: Observation | None =
     Pass an :class:`Observation` built with :func:`observe_master` arguments
     to collect row counts from this same write, without a second pass.
     """
-    df = master.select(*MASTER_COLUMNS)
+    df = master.select(*MASTER_COLUMNS).hint("rebalance", PARTITION_COLUMN)
     if observation is not None:
+        # Counted above the shuffle, in the stage that writes: a task below it
+        # that is run again for a lost executor would count its rows twice.
         df = df.observe(observation, *master_metrics())
     (
-        df.hint("rebalance", PARTITION_COLUMN)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .partitionBy(PARTITION_COLUMN)
         .parquet(path)
     )
@@ -77,6 +78,17 @@ def master_metrics():
     ]
 
 
+def stored_as_declared(spark: SparkSession, path: str) -> bool:
+    """Whether the stored files have the master's columns with the declared types."""
+    if read_master(spark, path).isEmpty():
+        return True
+    found = spark.read.option("mergeSchema", True).parquet(path).schema
+    # Types of partition columns are guessed from folder names, not stored.
+    types = {f.name: f.dataType for f in found if f.name != PARTITION_COLUMN}
+    declared = {f.name: f.dataType for f in MASTER_SCHEMA if f.name != PARTITION_COLUMN}
+    return types == declared and PARTITION_COLUMN in found.names
+
+
 def read_master(spark: SparkSession, path: str) -> DataFrame:
     """The stored master with its declared schema, columns in master order."""
     return spark.read.schema(STORED_SCHEMA).parquet(path).select(*MASTER_COLUMNS)

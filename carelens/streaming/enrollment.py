@@ -15,7 +15,7 @@ from carelens.plans.history import CURRENT_RECORD_SCHEMA, enrollment_records, up
 from carelens.sources import snapshots
 from carelens.sources.extracts import ENROLLMENT_TABLE
 from carelens.streaming.services import table_stream
-from carelens.workspace import output_dir
+from carelens.workspace import state_dir
 
 
 def apply_extracts(spark: SparkSession, extracts: DataFrame, target: str, checkpoint: str) -> None:
@@ -35,7 +35,7 @@ def apply_extracts(spark: SparkSession, extracts: DataFrame, target: str, checkp
 
 def stream_enrollment_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the enrollment table into its current-records table; return it."""
-    target = output_dir(spark, "stream_enrollment_current", tables_dir, "target")
-    checkpoint = output_dir(spark, "stream_enrollment_current", tables_dir, "checkpoint")
+    target = state_dir(spark, "stream_enrollment_current", tables_dir, "target")
+    checkpoint = state_dir(spark, "stream_enrollment_current", tables_dir, "checkpoint")
     apply_extracts(spark, table_stream(spark, tables_dir, ENROLLMENT_TABLE), target, checkpoint)
     return snapshots.read_current(spark, target, CURRENT_RECORD_SCHEMA)

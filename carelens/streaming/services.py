@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelens.functions.aggregates import total
-from carelens.operators.joins import fits_broadcast
 from carelens.plans.cleaning import clean_enrollment, conformed_services, with_estimated_totals
 from carelens.plans.master import enrollment_dimension, master_from_clean
 from carelens.sources.exports import write_table
@@ -35,7 +34,7 @@ from carelens.sources.extracts import (
     select_fields,
 )
 from carelens.sources.master_store import MASTER_COLUMNS, PARTITION_COLUMN, read_master
-from carelens.workspace import output_dir, stored_bytes
+from carelens.workspace import is_folder, state_dir
 
 
 def landing_stream(
@@ -51,11 +50,13 @@ def landing_stream(
 def table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A stored table ``<tables_dir>/<name>.parquet`` read as a stream.
 
-    The file source watches folders or globs, so the single file is named
+    A table that is a folder is watched as it is, with its partition columns.
+    The file source watches folders or globs only, so a single file is named
     through a one-character class that matches only itself.
     """
     schema = read_table(spark, tables_dir, name).schema
-    return landing_stream(spark, f"{tables_dir.rstrip('/')}/{name}.parque[t]", schema)
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    return landing_stream(spark, path if is_folder(spark, path) else f"{path[:-1]}[t]", schema)
 
 
 def _clean_flag(conformed: DataFrame) -> DataFrame:
@@ -162,8 +163,8 @@ def append_to_master(
 
 
 def _run_aggregate(spark: SparkSession, tables_dir: str, job: str, agg: DataFrame) -> DataFrame:
-    target = output_dir(spark, job, tables_dir, "result")
-    run_to_table(agg, target, output_dir(spark, job, tables_dir, "checkpoint"))
+    target = state_dir(spark, job, tables_dir, "result")
+    run_to_table(agg, target, state_dir(spark, job, tables_dir, "checkpoint"))
     return spark.read.parquet(target)
 
 
@@ -193,16 +194,15 @@ def stream_master_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The enrollment dimension is written once to the job folder before the
     stream starts, so each micro-batch joins a stored table instead of
-    recomputing the enrollment aggregate; it is broadcast to the batches when
-    its stored size fits the session's broadcast threshold.
+    recomputing the enrollment aggregate, and Spark broadcasts it if its stored
+    size allows.
     """
     enrollment = enrollment_extract(read_table(spark, tables_dir, ENROLLMENT_TABLE))
-    dim_path = output_dir(spark, "stream_master_append", tables_dir, "enrollment_dimension")
+    dim_path = state_dir(spark, "stream_master_append", tables_dir, "enrollment_dimension")
     write_table(enrollment_dimension(clean_enrollment(enrollment)), dim_path)
     dimension = spark.read.parquet(dim_path)
-    broadcast = fits_broadcast(spark, stored_bytes(spark, dim_path))
-    master_path = output_dir(spark, "stream_master_append", tables_dir, "master")
-    checkpoint = output_dir(spark, "stream_master_append", tables_dir, "checkpoint")
+    master_path = state_dir(spark, "stream_master_append", tables_dir, "master")
+    checkpoint = state_dir(spark, "stream_master_append", tables_dir, "checkpoint")
     lines = table_stream(spark, tables_dir, SERVICES_TABLE)
-    append_to_master(lines, dimension, master_path, checkpoint, broadcast=broadcast)
+    append_to_master(lines, dimension, master_path, checkpoint)
     return read_master(spark, master_path)

@@ -43,36 +43,61 @@ def shared_root(spark: SparkSession) -> str:
     return _LOCAL_ROOTS[key]
 
 
+# Tables whose files decide whether stored results of a tables folder still hold.
+INPUT_TABLES = ("provider_services", "provider_enrollment", "state_codes")
+
+
 def source_fingerprint(spark: SparkSession, source: str) -> str:
-    """Location, names, sizes and modification times of the files under ``source``.
+    """Location, paths, sizes and modification times of the input tables' files.
 
-    Read from the file system's listing (no data is read), so a changed or
-    replaced input gives a different fingerprint.
+    Read from the file system's listing (no data is read) at every depth, so a
+    file that is added to, replaced in or removed from any folder of a table
+    gives a different fingerprint.
     """
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(source)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
     entries = [source]
-    if fs.exists(path):
-        for status in fs.listStatus(path):
-            entries.append(
-                f"{status.getPath().getName()}:{status.getLen()}:{status.getModificationTime()}"
-            )
+    for table in INPUT_TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(f"{source.rstrip('/')}/{table}.parquet")
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            files = fs.listFiles(path, True)
+            while files.hasNext():
+                status = files.next()
+                entries.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
     return "|".join(sorted(entries))
 
 
+def _job_dir(spark: SparkSession, job: str, key: str, parts: tuple[str, ...]) -> str:
+    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:16]
+    return "/".join([shared_root(spark), "carelens", job, digest, *parts])
+
+
 def output_dir(spark: SparkSession, job: str, source: str, *parts: str) -> str:
     """A stable folder for one job's outputs from one input ``source``.
 
     The folder name is derived from the library version, the job and the
     input's fingerprint, so runs over different (or changed) inputs never
-    share outputs, while a rerun over the same input finds, and replaces or
-    merges into, what the previous run left; a stream resumes from its
-    checkpoint there.
+    share outputs, while a rerun over the same input finds and replaces what
+    the previous run left.
     """
-    key = f"{__version__}|{job}|{source_fingerprint(spark, source)}"
-    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:16]
-    return "/".join([shared_root(spark), "carelens", job, digest, *parts])
+    return _job_dir(spark, job, f"{__version__}|{job}|{source_fingerprint(spark, source)}", parts)
+
+
+def state_dir(spark: SparkSession, job: str, source: str, *parts: str) -> str:
+    """A folder for what a job carries from run to run: stream progress and merged tables.
+
+    It depends on the job and the input's location alone, so a run goes on
+    where the last one stopped when files have been added since.
+    """
+    return _job_dir(spark, job, f"state|{job}|{source.rstrip('/')}", parts)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in any file system that Spark reads."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.getFileStatus(jpath).isDirectory())
 
 
 def materialize(df: DataFrame) -> DataFrame:

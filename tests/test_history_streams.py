@@ -14,6 +14,7 @@ from carelens.sources.extracts import enrollment_extract, read_table, services_e
 from carelens.sources.master_store import read_master
 from carelens.streaming import services as services_stream
 from carelens.streaming.enrollment import apply_extracts
+from carelens.workspace import state_dir
 from tests.rowdiff import diff
 
 
@@ -35,6 +36,34 @@ def test_latest_rows_independent_of_delivery_order(spark, data_root, scratch):
     assert diff(again, all_at_once) is None
 
 
+def test_deliveries_and_extracts_may_arrive_in_parts(spark, data_root, scratch):
+    tables = f"{data_root}/sf0.001"
+    lines = history.service_deliveries(read_table(spark, tables, "provider_services"))
+    records = history.enrollment_records(read_table(spark, tables, "provider_enrollment"))
+    even = F.col("NPI") % 2 == 0
+    for merge, whole, given in (
+        (history.upsert_latest_services, history.latest_by_key(lines), lines),
+        (history.upsert_current_records, history.current_records(records), records),
+    ):
+        for versions in ((None, None), (1, 2)):
+            target = f"{scratch}/{merge.__name__}{versions[0]}"
+            merge(spark, target, given.where(even), version=versions[0])
+            got = merge(spark, target, given.where(~even), version=versions[1])
+            assert diff(rows(got), rows(whole.select(*got.columns))) is None
+
+
+def test_registered_stream_goes_on_with_a_partitioned_table(spark, data_root, scratch):
+    raw = read_table(spark, f"{data_root}/sf0.001", "provider_services")
+    table = f"{scratch}/tables/provider_services.parquet"
+    raw.where("data_year <= 2021").write.partitionBy("data_year").parquet(table)
+    services_stream.stream_specialty_totals(spark, f"{scratch}/tables").collect()
+    raw.where("data_year > 2021").write.mode("append").partitionBy("data_year").parquet(table)
+    got = rows(services_stream.stream_specialty_totals(spark, f"{scratch}/tables"))
+    assert diff(got, rows(services_stream.stream_specialty_totals(spark, f"{data_root}/sf0.001"))) is None
+    offsets = os.listdir(state_dir(spark, "stream_specialty_totals", f"{scratch}/tables", "checkpoint", "offsets"))
+    assert len([name for name in offsets if name.isdigit()]) == 2
+
+
 def test_replayed_batch_is_not_applied_twice(spark, data_root, scratch):
     raw = read_table(spark, f"{data_root}/sf0.001", "provider_services")
     deliveries = history.service_deliveries(raw)

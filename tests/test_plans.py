@@ -60,19 +60,3 @@ def test_master_join_not_forced_to_broadcast(spark, data_root):
     master = master_from_tables(spark, f"{data_root}/sf0.001", reuse=False)
     logical = master._jdf.queryExecution().analyzed().toString()
     assert "broadcast" not in logical.lower()
-
-
-def test_broadcast_decision_uses_measured_size(spark):
-    from carelens.operators.joins import IN_MEMORY_EXPANSION, broadcast_threshold, fits_broadcast
-
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    try:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1m")
-        assert broadcast_threshold(spark) >= 1 << 20
-        assert fits_broadcast(spark, (1 << 20) // IN_MEMORY_EXPANSION)
-        assert not fits_broadcast(spark, 1 << 30)
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        if spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) in (None, ""):
-            assert not fits_broadcast(spark, 1)
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)

@@ -15,7 +15,7 @@ from carelens.sources.extracts import read_table
 
 def test_anomaly_scores_match_brute_force(spark, data_root):
     master = master_from_tables(spark, f"{data_root}/sf0.01")
-    got = analyses.billing_anomaly_scores(master, min_peers=5).toPandas()
+    got = analyses.billing_anomaly_scores(master).toPandas()
     lines = (
         master.where(F.col("PROVIDER_SPECIALTY").isNotNull() & F.col("PROVIDER_STATE").isNotNull())
         .select("NPI", "PROVIDER_SPECIALTY", "PROVIDER_STATE", "TOTAL_SERVICES",
@@ -40,9 +40,7 @@ def test_anomaly_scores_match_brute_force(spark, data_root):
     merged = got.merge(per, on=key, how="outer", indicator=True)
     assert (merged["_merge"] == "both").all()
     assert (merged["peers_x"] == merged["peers_y"]).all()
-    small = merged["peers_x"] < 5
-    assert merged.loc[small, "anomaly_score"].isna().all()
-    big = merged[~small & merged["zr"].notna() & merged["zv"].notna()
+    big = merged[merged["zr"].notna() & merged["zv"].notna()
                  & merged["zr"].abs().lt(1e300) & merged["zv"].abs().lt(1e300)]
     expected = big[["zr", "zv"]].clip(lower=0).max(axis=1)
     assert ((big["anomaly_score"] - expected).abs() < 1e-6).all()

@@ -4,21 +4,24 @@ from __future__ import annotations
 
 import os
 
-from carelens.workspace import commit_time, committed, output_dir, shared_root, stored_bytes
+from carelens.workspace import commit_time, committed, output_dir, shared_root, state_dir, stored_bytes
 
 
 def test_folders_follow_input_files(spark, scratch):
     tables = os.path.join(scratch, "tables")
-    os.makedirs(tables)
-    with open(os.path.join(tables, "a.parquet"), "w") as fh:
+    folder = os.path.join(tables, "provider_services.parquet", "data_year=2020")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.parquet"), "w") as fh:
         fh.write("x")
     first = output_dir(spark, "job", tables, "out")
     assert first.startswith(shared_root(spark))
     assert output_dir(spark, "job", tables, "out") == first
     assert output_dir(spark, "other", tables, "out") != first
-    with open(os.path.join(tables, "b.parquet"), "w") as fh:
+    state = state_dir(spark, "job", tables)
+    with open(os.path.join(folder, "b.parquet"), "w") as fh:
         fh.write("yy")
     assert output_dir(spark, "job", tables, "out") != first
+    assert state_dir(spark, "job", tables) == state
 
 
 def test_commit_markers(spark, scratch):
