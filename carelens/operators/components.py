@@ -67,19 +67,21 @@ def _state(links: DataFrame) -> tuple:
 def bipartite_components(edges: DataFrame, member: str, group: str) -> DataFrame:
     """(member, component) where component is the smallest member connected to it.
 
-    ``edges`` has one row per (member, group) link, both of text. Members are
-    marked to sort before groups, so a component's smallest node is a member.
+    ``edges`` has one row per (member, group) link. As nodes, members sort
+    before groups, so a component's smallest node is a member. Links with a NULL
+    end are ignored.
     """
-    links = edges.select(
-        F.concat(F.lit("0"), F.col(member)).alias("m"), F.concat(F.lit("1"), F.col(group)).alias("g")
-    ).where(F.col("m").isNotNull() & F.col("g").isNotNull())
-    found = connected_components(links, "m", "g")
+    known = edges.where(F.col(member).isNotNull() & F.col(group).isNotNull())
+    none = {c: F.lit(None).cast(edges.schema[c].dataType) for c in (member, group)}
+    links = known.select(
+        F.struct(F.lit(0).alias("kind"), F.col(member).alias("m"), none[group].alias("g")).alias("one"),
+        F.struct(F.lit(1).alias("kind"), none[member].alias("m"), F.col(group).alias("g")).alias("other"),
+    )
+    found = connected_components(links, "one", "other").where("node.kind = 0")
+    found = found.select(F.col("node.m").alias("_member"), F.col("component.m").alias("_component"))
     return (
-        links.select("m")
+        known.select(F.col(member).alias("_m"))
         .distinct()
-        .join(found, F.col("m") == F.col("node"), "left")
-        .select(
-            F.substring("m", 2, 2**31 - 1).alias(member),
-            F.substring(F.coalesce("component", "m"), 2, 2**31 - 1).alias("component"),
-        )
+        .join(found, F.col("_m") == F.col("_member"), "left")
+        .select(F.col("_m").alias(member), F.coalesce("_component", "_m").alias("component"))
     )
