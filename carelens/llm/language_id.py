@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,11 +57,11 @@ def train(labelled: DataFrame, text: str = "text", label: str = "lang") -> Langu
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
         for batch in batches:
-            for body, name in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for value, name in zip(batch.column(0), batch.column(1).to_pylist()):
                 if name not in counts:
                     counts[name] = np.zeros(BUCKETS + 1, np.int64)
                 counts[name][BUCKETS] += 1
-                for found in _buckets(body):
+                for found in _buckets(value.as_py()):
                     counts[name][:BUCKETS] += np.bincount(found, minlength=BUCKETS)
         for name, n in counts.items():
             at = np.flatnonzero(n)
@@ -86,11 +85,12 @@ def language(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
     """
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double")
-    def guess(texts: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("lang string, score double")
+    def guess(texts: pa.Array) -> pa.Array:
         m = shared.value
         langs, scores = [], []
-        for body in texts:
+        for value in texts:
+            body = value.as_py()
             if body is None or not m.languages or not _LETTER.search(body):
                 langs.append(UNDETERMINED)
                 scores.append(0.0)
@@ -101,6 +101,6 @@ def language(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
             best = int(total.argmax())
             langs.append(m.languages[best])
             scores.append(float(1.0 / np.exp(total - total[best]).sum()))
-        return pd.DataFrame({"lang": langs, "score": scores})
+        return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
     return guess(text)

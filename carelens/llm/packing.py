@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from carelens.llm.tables import numbered
 
 CLASSES = 256
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 200_000
 # White space to Python, but not to the tokenizer.
 _CONTROL = re.compile("[\x1c-\x1f]")
 
