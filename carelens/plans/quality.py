@@ -133,7 +133,8 @@ def enrollment_conflicts(enrollment: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("record_count"),
         set_size("ENROLLMENT_PROVIDER_TYPE").alias("type_count"),
         set_size("ENROLLMENT_STATE").alias("state_count"),
-        set_size("LAST_NAME").alias("last_name_count"),
+        # Not a set: a placeholder NPI can carry any number of names.
+        distinct_count("LAST_NAME").alias("last_name_count"),
     )
     return per_npi.where((F.col("type_count") > 1) | (F.col("state_count") > 1))
 
