@@ -20,7 +20,7 @@ UNDETERMINED = "und"
 BUCKETS = 1 << 16
 SIZES = (1, 2, 3)
 _LETTER = re.compile(r"[^\W\d_]")
-_PART = 1 << 19
+_PART = 1 << 16
 
 
 @dataclass(frozen=True)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import array
 import itertools
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -30,6 +31,7 @@ from carelens.llm.tables import numbered
 
 CLASSES = 256
 _CACHED_WORDS = 200_000
+_TEXTS_AT_ONCE = 100
 # White space to Python, but not to the tokenizer.
 _CONTROL = re.compile("[\x1c-\x1f]")
 
@@ -60,7 +62,11 @@ class WordTokenizer:
 
 @lru_cache(maxsize=1)
 def _word_tokenizer(definition: str) -> WordTokenizer:
-    """One for all tasks of a worker process, with the words they have met."""
+    """One for all tasks of a worker process, with the words they have met.
+
+    Spark keeps every core busy, so threads of the tokenizer's own would only take memory.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordTokenizer(definition)
 
 
@@ -78,8 +84,8 @@ def token_pieces(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _word_tokenizer(shared.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+                part = batch.slice(at, _TEXTS_AT_ONCE)
                 rows, starts, sizes, digests, totals = [], [], [], [], []
                 for row, ids in enumerate(encoder.encode([t or "" for t in part.column(1).to_pylist()])):
                     ids += end
