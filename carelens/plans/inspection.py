@@ -8,6 +8,8 @@ the enrollment match rate and the state-agreement split.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,9 +68,15 @@ def schema_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def preview_rows(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    """Any ``n`` master rows, all columns (the limit stops the scan early)."""
-    return _master(spark, tables_dir).limit(n)
+def preview_rows(
+    spark: SparkSession, tables_dir: str, n: int = 10, columns: Sequence[str] = ("*",), table: str | None = None
+) -> DataFrame:
+    """Any ``n`` rows of the master, or of the raw extract ``table``, with the chosen columns.
+
+    The limit stops the scan early.
+    """
+    rows = _master(spark, tables_dir) if table is None else read_table(spark, tables_dir, table)
+    return rows.select(*columns).limit(n)
 
 
 def null_counts_services(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -114,3 +114,9 @@ def test_refresh_twice_gives_same_outputs(spark, data_root):
     second = sorted(tuple(r) for r in jobs.refresh_all_from_tables(spark, tables).collect())
     assert first == second
     assert dict(first)["master"] == jobs.build_master_from_tables(spark, tables).count()
+
+
+def test_preview_of_chosen_columns_of_an_extract(spark, data_root):
+    columns = ["Rndrng_NPI", "HCPCS_Cd"]
+    found = inspection.preview_rows(spark, f"{data_root}/sf0.001", 3, columns, "provider_services")
+    assert found.columns == columns and found.count() == 3
