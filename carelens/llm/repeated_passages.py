@@ -6,16 +6,21 @@ the smallest hash among their neighbours. As the words alone decide, copies of
 a passage keep the same suffixes, and any passage of the wanted length keeps
 one at least that has enough words after it.
 
-The suffixes are sorted over the whole cluster, by the hash of their first
-words and then by the words that follow. Suffixes that begin alike thus become
-neighbours. Each is compared with neighbours from earlier in the corpus, and
-their common words are extended to the right and to the left. Beginnings that
-occur once are left out before any text is moved.
+The suffixes are sorted by the hash of their first words and then by the words
+that follow. Suffixes that begin alike thus become neighbours. Each is compared
+with all of them from earlier in the corpus, and their common words are extended
+to the right and to the left. Beginnings that occur once are left out before any
+text is moved.
+
+A beginning that very many suffixes share would need too many comparisons.
+Around those, every run of the wanted length is looked up by a 64-bit hash
+instead: all but its earliest occurrence repeat. Equal runs keep the same
+suffixes, so each run is found whole in one way or the other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import takewhile
 
 import numpy as np
@@ -31,8 +36,8 @@ _BYTE_BASE, _WORD_BASE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 1 << 64, 256, np.uint64, endpoint=False)
 _SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _BYTE_VALUES[_SPACES] = 0
-#: Suffixes with one beginning that are held at a time, and up to how many all pairs are compared.
-_BLOCK, _ALL_PAIRS = 4096, 16
+#: Up to how many suffixes with one beginning are compared in pairs.
+_ALL_PAIRS = 16
 
 
 def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -42,7 +47,10 @@ def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return turns[::2], turns[1::2]
 
 
-def _word_hashes(text: bytes, starts: np.ndarray) -> np.ndarray:
+def word_hashes(text: bytes, starts: np.ndarray) -> np.ndarray:
+    """A hash of each word of a text."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
     values = _BYTE_VALUES[np.frombuffer(text, np.uint8)[starts[0] :]]
     lengths = np.diff(np.r_[starts, len(text)])
     powers = np.cumprod(np.full(lengths.max(), _BYTE_BASE, np.uint64))
@@ -76,15 +84,15 @@ def _sliding(values: np.ndarray, length: int, extreme: np.ufunc) -> np.ndarray:
     return extreme(values[: len(values) - (length - size)], values[length - size :]) if size < length else values
 
 
-def minimisers(text: bytes, starts: np.ndarray, head: int, span: int) -> tuple[np.ndarray, np.ndarray]:
-    """(places, hashes) of the words that begin a kept suffix.
+def minimisers(words: np.ndarray, head: int, span: int) -> tuple[np.ndarray, np.ndarray]:
+    """(places, hashes) of the words that begin a kept suffix, from the hashes of all words.
 
     Of every ``span`` neighbouring places those are kept whose next ``head``
     words have the smallest hash.
     """
-    if len(starts) < head + span - 1:
+    if len(words) < head + span - 1:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    hashes = _window_hashes(_word_hashes(text, starts), head)
+    hashes = _window_hashes(words, head)
     lowest = np.pad(_sliding(hashes, span, np.minimum), span - 1)
     kept = np.flatnonzero(_sliding(lowest, span, np.maximum) == hashes)
     return kept, hashes[kept]
@@ -112,42 +120,36 @@ class _Suffix:
         return self.at[1] - left, left + head + _common(self.after, earlier.after)
 
 
-def _partners(block: list[_Suffix]) -> Iterator[tuple[_Suffix, list[_Suffix]]]:
-    """Each suffix of a block with those earlier in the corpus that it is compared with.
-
-    In a small block these are all. In a larger one they are the nearest on
-    either side by the words after the beginning and by those before it, which
-    have the longest common passages, and the block's earliest.
-    """
-    if len(block) <= _ALL_PAIRS:
-        yield from ((suffix, [p for p in block if p.at < suffix.at]) for suffix in block)
-        return
-    lowest = min(block, key=lambda suffix: suffix.at)
-    near: dict[int, list[_Suffix]] = {id(suffix): [lowest] for suffix in block}
-    for order in (block, sorted(block, key=lambda suffix: (suffix.before, suffix.at))):
-        for way in (order, order[::-1]):
-            stack: list[_Suffix] = []
-            for suffix in way:
-                while stack and stack[-1].at >= suffix.at:
-                    stack.pop()
-                near[id(suffix)].extend(stack[-1:])
-                stack.append(suffix)
-    yield from ((suffix, near[id(suffix)]) for suffix in block if suffix.at > lowest.at)
-
-
 def _shared(block: list[_Suffix], head: int, min_words: int, full: int) -> Iterator[tuple]:
-    """(document, first word, words, earlier document) of the passages around a block's suffixes."""
-    for suffix, partners in _partners(block):
-        start, end, earlier = suffix.at[1] + head, 0, []
-        for partner in partners:
+    """(document, first word, words, earlier document) of the passages around suffixes that begin alike."""
+    block = sorted(block, key=lambda suffix: suffix.at)
+    for i, suffix in enumerate(block):
+        start, end, earlier = suffix.at[1] + head, 0, None
+        for partner in block[:i]:
+            if partner.at == suffix.at:
+                break
             first, n = suffix.match(partner, head)
             if n >= min_words:
                 start, end = min(start, first), max(end, first + n)
-                earlier.append(partner.at[0])
+                earlier = partner.at[0] if earlier is None else earlier
             if n == full:
                 break
-        if earlier:
-            yield suffix.at[0], start, end - start, min(earlier)
+        if end:
+            yield suffix.at[0], start, end - start, earlier
+
+
+def _joined_runs(rows: Iterable[tuple]) -> Iterator[tuple]:
+    """Rows of document, first word, words and earlier document, with each that overlaps the one before joined to it."""
+    last: tuple | None = None
+    for doc, start, n, earlier in rows:
+        if last and doc == last[0] and last[1] <= start <= last[1] + last[2]:
+            last = (doc, last[1], max(last[2], start + n - last[1]), min(earlier, last[3]))
+            continue
+        if last:
+            yield last
+        last = (doc, start, n, earlier)
+    if last:
+        yield last
 
 
 def repeated_passages(
@@ -160,7 +162,7 @@ def repeated_passages(
     passage is not returned. Overlapping passages are returned as one.
 
     Columns: ``key``, ``first_word`` (from 0), ``n_words`` and ``earlier``, the
-    smallest key among the documents compared that share a part of it. Rows
+    smallest key among the documents that share ``min_words`` words of it. Rows
     with a NULL key or text are not searched; rows with equal keys count as one
     document. An empty table has no passages.
     """
@@ -176,7 +178,7 @@ def repeated_passages(
         for batch in batches:
             found, times, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for i, body in enumerate(batch.column(1).to_pylist()):
-                hashes, n = np.unique(minimisers(body, word_bounds(body)[0], head, span)[1], return_counts=True)
+                hashes, n = np.unique(minimisers(word_hashes(body, word_bounds(body)[0]), head, span)[1], return_counts=True)
                 found.append(hashes)
                 times.append(n)
                 owners.append(np.full(len(n), i))
@@ -185,88 +187,94 @@ def repeated_passages(
             yield pa.RecordBatch.from_arrays([docs_of, *map(pa.array, columns)], ["doc", "head", "n"])
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Suffixes to compare and, without words before and after, the runs around crowded beginnings."""
         for batch in batches:
-            for doc, body, wanted in zip(*(column.to_pylist() for column in batch.columns)):
+            kind_of = batch.schema.field("doc").type
+            for doc, body, few, many in zip(*(column.to_pylist() for column in batch.columns)):
                 starts, ends = word_bounds(body)
-                places, hashes = minimisers(body, starts, head, span)
-                kept = np.isin(hashes, np.array(wanted, np.int64).view(np.uint64))
+                hashed = word_hashes(body, starts)
+                places, hashes = minimisers(hashed, head, span)
+                kept = np.isin(hashes, np.array(few, np.int64).view(np.uint64))
                 words = [body[a:b] for a, b in zip(starts.tolist(), ends.tolist())] if kept.any() else []
-                places = places[kept]
+                crowded = places[np.isin(hashes, np.array(many, np.int64).view(np.uint64))]
+                places, hashes = places[kept], hashes[kept]
                 for at in range(0, len(places), 10_000):
                     part = places[at : at + 10_000].tolist()
                     columns = [
-                        pa.array(hashes[kept][at : at + 10_000].view(np.int64)),
-                        pa.array([doc] * len(part), batch.schema.field("doc").type),
+                        pa.array(hashes[at : at + 10_000].view(np.int64)),
+                        pa.array([doc] * len(part), kind_of),
                         pa.array(part, pa.int64()),
                         pa.array([b" ".join(words[max(0, p - context) : p]) for p in part], pa.binary()),
                         pa.array([b" ".join(words[p + head : p + head + context]) for p in part], pa.binary()),
                     ]
                     yield pa.RecordBatch.from_arrays(columns, suffix_columns)
+                if len(crowded):
+                    # A run holds a beginning whole if it starts at most ``context`` words before it.
+                    turns = np.zeros(len(starts) + 1, np.int64)
+                    np.add.at(turns, np.maximum(crowded - context, 0), 1)
+                    np.add.at(turns, crowded + 1, -1)
+                    runs = np.flatnonzero(np.cumsum(turns)[: len(starts) - min_words + 1])
+                    hashes = _window_hashes(hashed, min_words)[runs].view(np.int64)
+                    for at in range(0, len(runs), 100_000):
+                        part = runs[at : at + 100_000]
+                        nothing = pa.nulls(len(part), pa.binary())
+                        owner = pa.repeat(pa.scalar(doc, kind_of), len(part))
+                        columns = [pa.array(hashes[at : at + 100_000]), owner, pa.array(part), nothing, nothing]
+                        yield pa.RecordBatch.from_arrays(columns, suffix_columns)
+
+    def passages(found: Iterable[tuple], doc_type: pa.DataType) -> pa.RecordBatch:
+        columns = list(zip(*found)) or [[]] * 4
+        types = [doc_type, pa.int64(), pa.int64(), doc_type]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], found_columns)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Matches of sorted suffixes, and open suffixes: the earliest of the first and the last beginning.
-
-        Those beginnings may go on in another partition, where an open suffix
-        may have an earlier copy.
-        """
+        """Matches of sorted suffixes."""
         block: list[_Suffix] = []
-        lowest: _Suffix | None = None
-        first, out, doc_type = True, [], None
-
-        def close_block() -> None:
-            nonlocal lowest
-            if block:
-                ends = [min(block, key=lambda suffix: suffix.at), *([lowest] if lowest else [])]
-                for part in (block, ends):
-                    out.extend(
-                        (None, doc, start, None, None, n, earlier)
-                        for doc, start, n, earlier in _shared(part, head, min_words, head + 2 * context)
-                    )
-                lowest = min(ends, key=lambda suffix: suffix.at)
-                block.clear()
-
-        def rows_out() -> pa.RecordBatch:
-            types = [pa.int64(), doc_type, pa.int64(), pa.binary(), pa.binary(), pa.int64(), doc_type]
-            columns = zip(*out) if out else [[]] * 7
-            batch = pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types)], [*suffix_columns, "n_words", "earlier"]
-            )
-            out.clear()
-            return batch
-
+        doc_type = None
         for batch in batches:
-            doc_type = batch.schema.field("doc").type
+            doc_type, out = batch.schema.field("doc").type, []
             for row in zip(*(column.to_pylist() for column in batch.columns)):
-                if lowest is not None or block:
-                    current = (block[-1] if block else lowest).row[0]
-                    if row[0] != current:
-                        close_block()
-                        if first:
-                            out.append((*lowest.row, None, None))
-                        first, lowest = False, None
-                    elif len(block) >= _BLOCK:
-                        close_block()
+                if block and row[0] != block[0].row[0]:
+                    out.extend(_shared(block, head, min_words, head + 2 * context))
+                    block.clear()
                 block.append(_Suffix(row))
-            yield rows_out()
-        close_block()
-        if lowest is not None:
-            out.append((*lowest.row, None, None))
-            yield rows_out()
+            yield passages(out, doc_type)
+        if block:
+            yield passages(_shared(block, head, min_words, head + 2 * context), doc_type)
+
+    def join_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(*(column.to_pylist() for column in batch.columns))
+            yield passages(_joined_runs(rows), batch.schema.field("doc").type)
 
-    found_schema = f"{suffix_schema}, n_words long, earlier {kind}"
+    found_columns = ["doc", "first_word", "n_words", "earlier"]
+    found_schema = f"doc {kind}, first_word long, n_words long, earlier {kind}"
     listed = rows.mapInArrow(beginnings, f"doc {kind}, head long, n long")
-    repeated = listed.groupBy("head").agg(F.sum("n").alias("n")).where("n > 1").select("head")
-    wanted = listed.join(repeated, "head").groupBy("doc").agg(F.collect_list("head").alias("heads"))
-    array = rows.join(wanted, "doc").select("doc", "text", "heads").mapInArrow(suffixes, suffix_schema)
+    repeated = listed.groupBy("head").agg(F.sum("n").alias("n")).where("n > 1")
+    crowded = F.col("n") > _ALL_PAIRS
+    wanted = (
+        listed.select("doc", "head")
+        .join(repeated, "head")
+        .groupBy("doc")
+        .agg(
+            F.collect_list(F.when(~crowded, F.col("head"))).alias("few"),
+            F.collect_list(F.when(crowded, F.col("head"))).alias("many"),
+        )
+    )
+    array = stored(
+        rows.join(wanted, "doc").select("doc", "text", "few", "many").mapInArrow(suffixes, suffix_schema), "suffixes"
+    )
     order = ["head", "after", "doc", "place"]
-    found = stored(
-        array.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, found_schema),
-        "repeated-passages",
+    compared = (
+        array.where("after is not null").repartition("head").sortWithinPartitions(*order).mapInArrow(compare, found_schema)
     )
-    open_ends = found.where("n_words is null").select(*suffix_columns)
-    across = open_ends.repartition("head").sortWithinPartitions(*order).mapInArrow(compare, found_schema)
-    matches = found.union(across).where("n_words is not null")
-    return _merged(matches.select("doc", F.col("place").alias("first_word"), "n_words", "earlier"), key)
+    runs = array.where("after is null").select("head", "doc", "place")
+    at = F.struct("doc", "place")
+    first = runs.groupBy("head").agg(F.min(at).alias("first"), F.count("*").alias("n")).where("n > 1")
+    # Stored, so that a join with few of them moves no runs, and one with many can split frequent ones.
+    copies = runs.join(stored(first.select("head", "first"), "first-runs"), "head").where(at > F.col("first"))
+    copies = copies.select("doc", "place", F.lit(min_words).cast("long").alias("n_words"), "first.doc")
+    return _merged(compared.union(copies.toDF(*found_columns).mapInArrow(join_runs, found_schema)), key)
 
 
 def _merged(matches: DataFrame, key: str) -> DataFrame:

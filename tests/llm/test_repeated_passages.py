@@ -25,10 +25,18 @@ def plain(texts: dict, length: int) -> dict[int, set[int]]:
     return found
 
 
-@pytest.mark.parametrize("block", [4096, 3])
-def test_same_as_plain_search(spark, monkeypatch, block):
-    # Blocks of three divide the suffixes with one beginning, as very frequent passages do.
-    monkeypatch.setattr(module, "_BLOCK", block)
+def places(rows: list) -> dict[int, set[int]]:
+    """The places of each document's words that lie in a passage."""
+    found = {}
+    for r in rows:
+        found.setdefault(r.doc_id, set()).update(range(r.first_word, r.first_word + r.n_words))
+    return found
+
+
+@pytest.mark.parametrize("pairs", [16, 3, 1])
+def test_same_as_plain_search(spark, monkeypatch, pairs):
+    # Beginnings that more suffixes share are searched like those of very frequent passages.
+    monkeypatch.setattr(module, "_ALL_PAIRS", pairs)
     rng = random.Random(5)
 
     def fresh(n: int) -> list[str]:
@@ -44,16 +52,26 @@ def test_same_as_plain_search(spark, monkeypatch, block):
     texts |= {60: texts[3], 61: None, 62: "", 63: "same " * 20, 64: "a b c d e f g " * 6, 65: texts[4] + " end"}
     docs = spark.createDataFrame([(k, t, "x", 1) for k, t in texts.items()], SCHEMA).repartition(5)
     rows = repeated_passages(docs, min_words=12).collect()
-    found = {}
-    for r in rows:
-        assert r.n_words >= 12 and r.earlier <= r.doc_id
-        found.setdefault(r.doc_id, set()).update(range(r.first_word, r.first_word + r.n_words))
-    wanted = plain(texts, 12)
-    if block > 3:
-        assert found == wanted
-    assert found.keys() == wanted.keys()
-    assert all(found[k] <= wanted[k] for k in found)
-    assert sum(map(len, found.values())) > 0.97 * sum(map(len, wanted.values()))
+    assert all(r.n_words >= 12 and r.earlier <= r.doc_id for r in rows)
+    assert places(rows) == plain(texts, 12)
+
+
+def test_frequent_words_in_varying_surroundings(spark):
+    # 26 words are in all documents; what is before and after them varies, so
+    # that 50 words are only shared with a few documents out of very many.
+    rng = random.Random(8)
+    core = [f"c{i}" for i in range(26)]
+    before, after = ([[f"{side}{k}-{i}" for i in range(24)] for k in range(9)] for side in "ba")
+    texts = {}
+    for key in range(300):
+        left, right = rng.randrange(6, 25), rng.randrange(6, 25)
+        own = [[f"{side}{key}-{i}" for i in range(30)] for side in "xy"]
+        parts = [own[0], rng.choice(before)[-left:], core, rng.choice(after)[:right], own[1]]
+        texts[key] = " ".join(w for part in parts for w in part)
+    docs = spark.createDataFrame([(k, t, "x", 1) for k, t in texts.items()], SCHEMA).repartition(5)
+    wanted = plain(texts, 50)
+    assert len(wanted) > 50
+    assert places(repeated_passages(docs).collect()) == wanted
 
 
 def test_cutting_passages(spark):
