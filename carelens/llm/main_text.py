@@ -19,10 +19,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Elements whose content is no text of the page.
-_SILENT = "script|style|title|textarea|select|template|noscript|svg|iframe|object|button|option"
+_SILENT = "script|style|title|textarea|select|template|noscript|svg|iframe|object|button"
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)"
-    rf"|<({_SILENT})\b[^>]*(?:(?<=/)>|>.*?(?:</\1\s*>|\Z)|\Z)"
+    rf"|<({_SILENT})(?=[\s/>]|\Z)[^>]*(?:(?<=/)>|>.*?(?:</\1\s*>|\Z)|\Z)"
     r"|<([/!?]?)([a-z][a-z0-9:-]*|)((?>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|[^>]*(?:>|\Z))"
     r"|[^<]+",
     re.S | re.I,
@@ -33,11 +33,11 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _PARTS = frozenset(
-    "address article aside dialog div dl figure footer form header main menu nav ol section table ul head".split()
+    "address article aside datalist dialog div dl figure footer form header main menu nav ol option section table ul head".split()
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 # Elements and words in names that mark what surrounds an article.
-_FURNITURE_ELEMENTS = frozenset("head nav aside footer form dialog menu".split())
+_FURNITURE_ELEMENTS = frozenset("head nav aside footer form datalist dialog menu option".split())
 _FURNITURE_NAMES = frozenset(
     "ad ads adsense advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments"
     " commentlist consent cookie cookies disclaimer disqus footer gdpr login menu modal nav navbar navigation"
@@ -177,6 +177,10 @@ def text_blocks(page: str) -> list[Block]:
                 del open_parts[at:]
                 linked = False
         elif not token[4].endswith("/>"):
+            if element == "option" and open_parts and open_parts[-1][0] == element:
+                # It ends the option before it, which needs no end tag.
+                open_parts.pop()
+                _, article, furniture = open_parts[-1] if open_parts else ("", False, False)
             names = {n for found in _NAMES.findall(token[4]) for n in re.split(r"[^a-z]+", "".join(found).lower())}
             marked = element in ("article", "main") or bool(names & _ARTICLE_NAMES)
             surrounds = element in _FURNITURE_ELEMENTS or bool(names & _FURNITURE_NAMES)

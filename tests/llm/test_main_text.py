@@ -36,6 +36,13 @@ def test_odd_pages():
     assert isinstance(article_tree(), tuple)
 
 
+def test_text_after_options_and_custom_elements_stays():
+    options = "<datalist id=d><option value=a>Apple<option>Pear</datalist>"
+    for part in (options, "<svg-icon></svg-icon>", "<button-group><button>Go</button></button-group>"):
+        assert extract(f"<article><p>Before it.</p>{part}<p>After it.</p></article>") == "Before it. After it."
+    assert extract("<article><p>One.</p><svg><text>no</text></svg><script\n>no</script><p>Two.</p>") == "One. Two."
+
+
 def test_short_blocks_of_a_marked_article_stay():
     assert extract("<article>" + "<p>Well. No.</p><p>Yes.</p>" * 9 + "</article>") == " ".join(["Well. No. Yes."] * 9)
 
