@@ -3,9 +3,10 @@
 The index lists, for a word, the documents and positions where it occurs. Only
 lists that can decide something are stored: of each window of an item, those of
 its two rarest words in the corpus. Shifted by the words' places in the item,
-both lists must name the same alignment of document and item. Few alignments
-are left, and on those the words themselves are compared: a window matches
-exactly, or by proximity if all its words occur close to its place.
+both lists must name the same alignment of document and item for an exact match.
+For a match by proximity they must only name the same area of the document, as
+words may be added, left out or exchanged between them. Few alignments and areas
+are left, and on those the words themselves are compared.
 
 Everything is a column expression; a word's list is spread over documents and
 never gathered, and whether a side of a join is broadcast follows from the
@@ -48,9 +49,9 @@ def positions(docs: DataFrame, terms: DataFrame, key: str, text: str) -> DataFra
 
 
 def _rarest_terms(items: DataFrame, docs: DataFrame, window: int, key: str, text: str) -> DataFrame:
-    """(term, item, at, alone): the places whose lists decide on the items' windows.
+    """(term, item, at, alone, pairs): the places whose lists decide on the items' windows.
 
-    Windows with a word that no document has are left out.
+    ``pairs`` numbers the pairs of rarest words that a place belongs to. Windows with a word that no document has are left out.
     """
     words = items.select("item", F.posexplode("words").alias("at", "word")).withColumn("term", F.lower("word"))
     terms = stored(words.select("term").distinct(), "item-terms")
@@ -72,9 +73,12 @@ def _rarest_terms(items: DataFrame, docs: DataFrame, window: int, key: str, text
         )
 
     starts = F.sequence(F.lit(0), F.size("places") - F.col("length"))
-    chosen = F.explode(F.array_distinct(F.flatten(F.transform(starts, rarest))))
-    return ranked.select("item", (F.size("places") == 1).alias("alone"), chosen.alias("place")).select(
-        F.col("place.term").alias("term"), "item", F.col("place.at").alias("at"), "alone"
+    chosen = F.posexplode(F.array_distinct(F.transform(starts, rarest))).alias("pair", "rarest")
+    return (
+        ranked.select("item", (F.size("places") == 1).alias("alone"), chosen)
+        .select("item", "alone", "pair", F.explode("rarest").alias("place"))
+        .groupBy(F.col("place.term").alias("term"), "item", F.col("place.at").alias("at"), "alone")
+        .agg(F.collect_list("pair").alias("pairs"))
     )
 
 
@@ -96,8 +100,8 @@ def find_items(
     Returns one row per input row: ``record`` (the whole input row), ``n_words``,
     ``n_hit`` (words inside any occurrence of a window), ``item_ids`` (sorted
     texts of the ids of items with an occurring window) and ``near_item_ids``
-    (items with a window whose two rarest words are in place and whose others
-    lie within ``slop`` words of it, in any order). NULL texts have no words.
+    (items with a window whose words all occur, in any order, in a stretch of the
+    document that is ``slop`` words longer on either side than the window). NULL texts have no words.
     An item without an id is named by the empty string; items may repeat.
     """
     items = items.select(
@@ -107,14 +111,29 @@ def find_items(
     items = items.where(F.size("words") > 0).distinct()
     items = stored(items.withColumn("item", F.monotonically_increasing_id()), "items")
     index = stored(_rarest_terms(items, docs, window, key, text), "item-places")
+    # Two neighbouring areas together hold any stretch that begins in the first one.
+    reach = window + 2 * slop
+    area = F.floor(F.col("place") / reach).cast("int")
+
+    def group(pair: Column, at: Column) -> Column:
+        return F.struct(pair.cast("int").alias("pair"), at.cast("int").alias("at"))
+
+    groups = F.concat(
+        F.array(group(F.lit(None), F.col("place") - F.col("at"))),
+        F.transform("pairs", lambda pair: group(pair, area)),
+        F.transform(F.when(area > 0, F.col("pairs")).otherwise(F.array().cast("array<int>")), lambda pair: group(pair, area - 1)),
+    )
     aligned = (
         positions(docs, index, key, text)
-        .groupBy("doc", "item", (F.col("place") - F.col("at")).alias("shift"))
+        .select("doc", "item", "at", "alone", F.explode(groups).alias("group"))
+        .groupBy("doc", "item", F.col("group.pair").alias("pair"), F.col("group.at").alias("place"))
         .agg(F.min("at").alias("low"), F.max("at").alias("high"), F.first("alone").alias("alone"))
         .where(F.col("alone") | (F.col("low") < F.col("high")))
+        .select("doc", "item", F.col("pair").isNotNull().alias("by_area"), "place")
+        .distinct()
     )
     aligned = (
-        aligned.join(items, "item").groupBy("doc").agg(F.collect_list(F.struct("item_id", "words", "shift")).alias("c"))
+        aligned.join(items, "item").groupBy("doc").agg(F.collect_list(F.struct("item_id", "words", "by_area", "place")).alias("c"))
     )
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("record"))
     rows = rows.join(aligned, F.col("record")[key].eqNullSafe(F.col("doc")), "left")
@@ -129,21 +148,26 @@ def find_items(
     def compare(c: Column) -> Column:
         length = F.least(F.lit(window), F.size(c["words"]))
         starts = F.sequence(F.lit(0), F.size(c["words"]) - length)
-        starts = F.filter(starts, lambda s: s + c["shift"] >= 0)
 
         def exact(s: Column) -> Column:
-            return F.slice("words", s + c["shift"] + 1, length) == F.slice(c["words"], s + 1, length)
+            return (s + c["place"] >= 0) & (F.slice("words", s + c["place"] + 1, length) == F.slice(c["words"], s + 1, length))
 
         def close(s: Column) -> Column:
-            around = F.slice("words", F.greatest(s + c["shift"] - slop, F.lit(0)) + 1, length + 2 * slop)
-            return F.size(F.array_except(F.slice(c["words"], s + 1, length), around)) == 0
+            wanted = F.slice(c["words"], s + 1, length)
+
+            def within(first: Column, n: Column) -> Column:
+                return F.size(F.array_except(wanted, F.slice("words", first + 1, n))) == 0
+
+            first = c["place"] * reach
+            stretches = F.sequence(first, first + reach - 1)
+            return within(first, F.lit(2 * reach)) & F.exists(stretches, lambda at: within(at, length + 2 * slop))
 
         hits = F.transform(
-            F.filter(starts, exact), lambda s: F.sequence(s + c["shift"], s + c["shift"] + length - 1)
-        )
-        return F.struct(
-            c["item_id"].alias("item_id"), F.flatten(hits).alias("hits"), F.exists(starts, close).alias("near")
+            F.filter(starts, lambda s: ~c["by_area"] & exact(s)),
+            lambda s: F.sequence(s + c["place"], s + c["place"] + length - 1),
         )
+        near = c["by_area"] & F.exists(starts, close)
+        return F.struct(c["item_id"].alias("item_id"), F.flatten(hits).alias("hits"), near.alias("near"))
 
     rows = rows.select("record", "words", F.transform("c", compare).alias("found"))
     exact = F.filter("found", lambda f: F.size(f["hits"]) > 0)

@@ -50,6 +50,31 @@ def test_words_close_to_their_places(spark):
     assert {r.record.doc_id: (r.item_ids, r.near_item_ids) for r in found} == {1: ([], ["q"]), 2: ([], [])}
 
 
+def test_words_added_exchanged_and_left_out(spark):
+    rng = random.Random(6)
+    items = [(i, " ".join(f"w{rng.randrange(90)}" for _ in range(rng.randint(1, 14)))) for i in range(25)]
+    texts = []
+    for _, item in items * 4:
+        body = item.split()
+        for _ in range(rng.randrange(7)):
+            body.insert(rng.randrange(len(body) + 1), rng.choice(["new", "w1", "w2"]))
+        if len(body) > 3 and rng.random() < 0.5:
+            at = rng.randrange(len(body) - 2)
+            body[at], body[at + 2] = body[at + 2], body[at]
+        texts.append(" ".join(["x"] * rng.randrange(40) + body + ["y"] * rng.randrange(9)))
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOCS)
+    found = find_items(docs, spark.createDataFrame(items, "item_id long, text string"), window=6, slop=2).collect()
+
+    def near(text: str, item: str) -> bool:
+        here, w = text.split(), item.split()
+        n = min(6, len(w))
+        stretches = [set(here[at : at + n + 4]) for at in range(len(here))]
+        return any(set(w[s : s + n]) <= stretch for s in range(len(w) - n + 1) for stretch in stretches)
+
+    wanted = {i: sorted(str(k) for k, item in items if near(text, item)) for i, text in enumerate(texts)}
+    assert {r.record.doc_id: r.near_item_ids for r in found} == wanted
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "one two", "")], DOCS)
     items = spark.createDataFrame([("q", "one")], "item_id string, text string")
