@@ -78,6 +78,16 @@ def train(labelled: DataFrame, text: str = "text", label: str = "lang") -> Langu
     )
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter, without which its language is undetermined."""
+
+    @F.arrow_udf("boolean")
+    def run(texts: pa.Array) -> pa.Array:
+        return pa.array([bool(_LETTER.search(body.as_py() or "")) for body in texts], pa.bool_())
+
+    return run(text)
+
+
 def language(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
     """A struct of ``lang``, the likeliest language of ``text``, and ``score``, its probability.
 

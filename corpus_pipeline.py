@@ -18,8 +18,13 @@ from carelens.llm.tables import read_table, stored
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; texts without a letter go."""
+    """Documents in a language that the labelled ones teach; texts without a letter go.
+
+    If no document has a label, there is no language to tell, and all texts with a letter stay.
+    """
     model = language_id.train(docs)
+    if not model.languages:
+        return docs.where(language_id.has_letter(F.col("text")))
     found = language_id.language(spark, model, F.col("text"))
     return docs.where(found["lang"] != language_id.UNDETERMINED)
 

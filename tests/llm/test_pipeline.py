@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, run, with_known_language
 from carelens.llm.tables import read_table
 
 
@@ -35,3 +35,9 @@ def test_stages_keep_and_drop(spark, data_root):
 def test_whole_run(spark, data_root):
     rows = run(spark, f"{data_root}/sf0.001").collect()
     assert rows and max(r.offset + r.length for r in rows) <= 4096
+
+
+def test_texts_stay_if_no_language_is_labelled(spark):
+    rows = [(1, "some words", None), (2, "12 34", None), (3, None, None), (4, "слова", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in with_known_language(spark, docs, "").collect()} == {1, 4}
