@@ -30,10 +30,13 @@ def with_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document of the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
-    dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """The document of the smallest id of each group of near duplicates; one without an id only if none has one."""
+    # Ids may be missing or repeat, so rows are told apart by numbers of their own.
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash.near_duplicates(rows, shingle_words=4, max_bits=4, key="_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("first"))
+    return rows.join(kept.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from corpus_pipeline import STAGES, run, with_known_language
+from corpus_pipeline import STAGES, one_of_near_duplicates, run, with_known_language
 from carelens.llm.tables import read_table
 
 
@@ -41,3 +41,12 @@ def test_texts_stay_if_no_language_is_labelled(spark):
     rows = [(1, "some words", None), (2, "12 34", None), (3, None, None), (4, "слова", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert {r.doc_id for r in with_known_language(spark, docs, "").collect()} == {1, 4}
+
+
+def test_one_near_duplicate_stays_whatever_its_id(spark):
+    # Words made up for the test.
+    one, two, three = (" ".join(f"{w}{i}" for i in range(60)) for w in ("wort", "mot", "word"))
+    rows = [(None, one), (7, one), (5, one), (5, one), (None, two), (None, two), (9, three)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = one_of_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(5, one), (None, two), (9, three)], key=str)
