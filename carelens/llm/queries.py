@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
+import string
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.llm import (
@@ -13,7 +14,10 @@ from carelens.llm import (
     language_id,
     language_model,
     main_text,
+    merkle,
     packing,
+    personal_data,
+    phrases,
     repeated_passages,
     sharding,
     simhash,
@@ -111,3 +115,46 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's probability under a language model of four fifths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     return language_model.score_texts(read_table(spark, tables_dir, "documents"), held_out)
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's leaf in a hash tree over the table, its proof, and whether the text still agrees with the root.
+
+    A third of the documents is checked with a text in lower case, which their proofs must not accept.
+    """
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    row = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaves = read_table(spark, tables_dir, "documents").select(
+        "doc_id",
+        "lang",
+        merkle.leaf(*row, F.col("text")).alias("leaf"),
+        merkle.leaf(*row, F.when(tampered, lower).otherwise(F.col("text"))).alias("seen"),
+    )
+    proven = merkle.prove(leaves, "lang", ["doc_id"])
+    siblings = F.array_join(F.transform("proof", lambda step: step["siblings"]), "")
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), merkle.fold(F.col("seen"), F.col("proof")).alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document has e-mail addresses, card and phone numbers, addresses and accounts."""
+    found = read_table(spark, tables_dir, "documents").select("doc_id", personal_data.spans(F.col("text")).alias("spans"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    kinds = ("email", "ip", "card", "phone")
+    numbers = F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    return found.select(
+        "doc_id",
+        *map(count, kinds),
+        F.sha2(personal_data.listed(numbers), 256).alias("base_sha256"),
+        personal_data.listed(F.col("spans")).alias("spans"),
+    )
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2000 phrases whose words most belong together."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
