@@ -18,14 +18,14 @@ from __future__ import annotations
 import itertools
 from array import array
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelens.llm.tables import stored
+from carelens.llm.tables import numbered, stored
 
 UNDETERMINED = "und"
 LONGEST = 4
@@ -98,34 +98,43 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block.batch()
 
 
-def _joined(places: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Merge-join of a block with itself by adjacent positions.
+def _extend(total: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Merge-joins blocks with themselves by adjacent positions.
 
-    ``ids`` numbers the block's distinct phrases in the whole corpus. Returns the
-    new places and, for each distinct pair, the ids of both phrases and its count.
+    A block has ``places`` and, in ``kept``, which of its phrases are frequent, as
+    (number, id) with ids below ``total``. Two frequent phrases at adjacent positions
+    make one that is a word longer, called ``first id * total + second id``.
     """
-    left, right = places[:-1].astype(np.int64), places[1:].astype(np.int64)
-    at = np.flatnonzero((left >= 0) & (right >= 0))
-    pairs, numbers, counts = np.unique(left[at] * len(ids) + right[at], return_inverse=True, return_counts=True)
-    longer = np.full(len(places), -1, np.int32)
-    longer[at] = numbers
-    first, second = np.divmod(pairs, max(1, len(ids)))
-    return longer, ids[first], ids[second], counts
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, places, kept in zip(*batch.columns):
+                places = places.values.to_numpy()
+                number, ids = (kept.values.field(i).to_numpy() for i in (0, 1))
+                found = np.full(places.max(initial=0) + 2, -1, np.int64)
+                found[number] = ids
+                here = found[places]
+                at = np.flatnonzero((here[:-1] >= 0) & (here[1:] >= 0))
+                pairs, numbers, counts = np.unique(here[at] * total + here[at + 1], return_inverse=True, return_counts=True)
+                longer = np.full(len(places), -1, np.int32)
+                longer[at] = numbers
+                groups = pa.StructArray.from_arrays([pa.array(pairs), pa.array(counts, pa.int64())], ["pair", "n"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([block.as_py()]), *_row(longer, groups).columns], ["block", "places", "groups"]
+                )
 
-def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences one word longer, from ``places`` and the frequent groups among them as (number, id)."""
-    for batch in batches:
-        for block, places, kept in zip(batch.column(0), batch.column(1), batch.column(2)):
-            places = places.values.to_numpy()
-            number, ids = (kept.values.field(i).to_numpy() for i in (0, 1))
-            # The semi-join: other phrases leave their positions.
-            compact = np.full(places.max(initial=0) + 2, -1, np.int32)
-            compact[number] = np.arange(len(number))
-            longer, first, second, counts = _joined(compact[places], ids)
-            groups = pa.StructArray.from_arrays([pa.array(first), pa.array(second), pa.array(counts, pa.int64())], ["first", "second", "n"])
-            row = _row(longer, groups)
-            yield pa.RecordBatch.from_arrays([pa.array([block.as_py()]), *row.columns], ["block", "places", "groups"])
+    return run
+
+
+def _with_ids(phrases: DataFrame, name: str) -> DataFrame:
+    """Phrases with gapless ids, stored."""
+    found = numbered(phrases.withColumn("_all", F.lit(0)), ["_all"], "id")
+    return stored(found.drop("_all"), name)
+
+
+def _groups(blocks: DataFrame) -> DataFrame:
+    """The distinct phrases of each block with their numbers there."""
+    return blocks.select("block", F.posexplode("groups").alias("number", "group")).select("block", "number", "group.*")
 
 
 def frequent_phrases(
@@ -137,34 +146,35 @@ def frequent_phrases(
     """
     rows = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit(UNDETERMINED)), F.col(text))
     kinds = "places array<int>, groups array<struct<lang:string,phrase:string,n:long>>"
-    blocks = rows.mapInArrow(_read, kinds).withColumn("block", F.monotonically_increasing_id())
-    blocks = stored(blocks, "words")
-    words = blocks.select("block", F.posexplode("groups").alias("number", "group")).select("block", "number", "group.*")
+    blocks = stored(rows.mapInArrow(_read, kinds).withColumn("block", F.monotonically_increasing_id()), "words")
+    words = _groups(blocks)
     sizes = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    counted = words.groupBy("lang", "phrase").agg(F.sum("n").alias("a"))
-    keys, found = ["lang", "phrase"], []
-    for length in range(1, longest + 1):
-        frequent = counted.where(F.col("a") >= min_count)
-        if length > 1:
-            shorter = found[-1]
-            first = shorter.select(F.col("id").alias("first"), "lang", "phrase")
-            second = shorter.select(F.col("id").alias("second"), F.substring_index("phrase", " ", -1).alias("word"))
-            frequent = frequent.join(first, "first").join(second, "second")
-            frequent = frequent.withColumn("phrase", F.concat_ws(" ", "phrase", "word")).drop("word")
-        found.append(stored(frequent.withColumn("id", F.monotonically_increasing_id()), f"phrases-{length}"))
-        if length == longest:
-            break
-        kept = words.join(found[-1].select(*keys, "id"), keys).groupBy("block").agg(F.collect_list(F.struct("number", "id")).alias("kept"))
-        kinds = "block long, places array<int>, groups array<struct<first:long,second:long,n:long>>"
-        blocks = blocks.select("block", "places").join(kept, "block").select("block", "places", "kept").mapInArrow(_extend, kinds)
-        blocks = stored(blocks, f"occurrences-{length + 1}")
-        words = blocks.select("block", F.posexplode("groups").alias("number", "group")).select("block", "number", "group.*")
-        keys = ["first", "second"]
-        counted = words.groupBy(*keys).agg(F.sum("n").alias("a"))
-    phrases = [f.select("lang", "phrase", F.lit(k + 1).alias("words"), "a") for k, f in enumerate(found)]
-    together = phrases[0]
-    for more in phrases[1:]:
-        together = together.union(more)
+    frequent = words.groupBy("lang", "phrase").agg(F.sum("n").alias("a")).where(F.col("a") >= min_count)
+    found = _with_ids(frequent, "phrases-1")
+    members = words.select("block", "number", "lang", "phrase").join(found, ["lang", "phrase"])
+    together = found.select("lang", "phrase", F.lit(1).alias("words"), "a")
+    for length in range(2, longest + 1):
+        total = found.count()
+        if total**2 >= 1 << 63:
+            raise ValueError("too many frequent phrases to name pairs of them by 64 bits")
+        kept = members.groupBy("block").agg(F.collect_list(F.struct("number", "id")).alias("kept"))
+        kinds = "block long, places array<int>, groups array<struct<pair:long,n:long>>"
+        blocks = blocks.select("block", "places").join(kept, "block").select("block", "places", "kept").mapInArrow(_extend(total), kinds)
+        blocks = stored(blocks, f"occurrences-{length}")
+        # Each block has a phrase once at most, so counts and members can share one shuffle.
+        counted = _groups(blocks).withColumn("a", F.sum("n").over(Window.partitionBy("pair"))).where(F.col("a") >= min_count)
+        members = stored(counted.select("block", "number", "pair", "a"), f"members-{length}")
+        frequent = members.groupBy("pair").agg(F.max("a").alias("a"))
+        first = found.select(F.col("id").alias("first"), "lang", "phrase")
+        second = found.select(F.col("id").alias("second"), F.substring_index("phrase", " ", -1).alias("word"))
+        named = (
+            frequent.withColumns({"first": F.expr(f"pair DIV {max(1, total)}"), "second": F.col("pair") % max(1, total)})
+            .join(first, "first")
+            .join(second, "second")
+        )
+        found = _with_ids(named.select("lang", F.concat_ws(" ", "phrase", "word").alias("phrase"), "a", "pair"), f"phrases-{length}")
+        members = members.select("block", "number", "pair").join(found.select("pair", "id"), "pair")
+        together = together.union(found.select("lang", "phrase", F.lit(length).alias("words"), "a"))
     return together, sizes
 
 
