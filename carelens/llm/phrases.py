@@ -7,7 +7,7 @@ candidates one word longer. These are counted in groups, the frequent groups are
 kept, and a semi-join with them leaves the occurrences from which the next
 length is made.
 
-The relation is stored in blocks of about a million positions: a list of what
+The relation is stored in blocks of about two million positions: a list of what
 stands at each position, as numbers into a list of the block's own distinct
 phrases. So a merge-join is a comparison of neighbours, and counting and
 semi-join move each distinct phrase of a block once, however often it occurs.
@@ -22,14 +22,17 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelens.llm.tables import numbered, stored
+from carelens.llm.tables import discard, numbered, stored
 
 UNDETERMINED = "und"
 LONGEST = 4
-_BLOCK_POSITIONS = 1 << 20
+_BLOCK_POSITIONS = 1 << 21
+_PART_BYTES = 1 << 20
+_ROWS_AT_ONCE = 1 << 17
 # Whatever ends a piece becomes a full stop; A-Z become lower case.
 _ENDS = b".,;:!?\n\x0b\x0c\r"
 _READ = bytes.maketrans(
@@ -41,7 +44,7 @@ def _parts(text: bytes) -> Iterator[bytes]:
     """A text in parts of about a million bytes that end with a piece."""
     at = 0
     while at < len(text):
-        end = text.find(b".", at + _BLOCK_POSITIONS) + 1 or len(text)
+        end = text.find(b".", at + _PART_BYTES) + 1 or len(text)
         yield text[at:end]
         at = end
 
@@ -59,30 +62,27 @@ class _Block:
         self.places.append(-1)
 
     def batch(self) -> pa.RecordBatch:
-        """One row: ``places`` with -1 between pieces, and the distinct words with their counts."""
+        """One row: the places, with -1 between pieces, and the distinct words by number with their counts."""
         places = np.frombuffer(self.places, np.int32)
-        langs, words = [], []
-        for lang, known in self.words.items():
-            del known[b"."]
-            langs += [lang] * len(known)
-            words += known
-        order = np.argsort(np.fromiter(itertools.chain(*(k.values() for k in self.words.values())), np.int64, len(words)))
+        known = [(n, lang, word) for lang, words in self.words.items() for word, n in words.items() if n >= 0]
+        known.sort()
         groups = pa.StructArray.from_arrays(
             [
-                pa.array(langs, pa.string()).take(pa.array(order)),
-                pa.array(words, pa.binary()).cast(pa.string()).take(pa.array(order)),
-                pa.array(np.bincount(places[places >= 0], minlength=len(words)), pa.int64()),
+                pa.array([lang for _, lang, _ in known], pa.string()),
+                pa.array([word for _, _, word in known], pa.binary()).cast(pa.string()),
+                pa.array(np.bincount(places[places >= 0], minlength=len(known)), pa.int64()),
             ],
             ["lang", "phrase", "n"],
         )
-        return _row(places, groups)
+        return pa.RecordBatch.from_arrays([pa.array([_packed(places)]), pa.ListArray.from_arrays([0, len(groups)], groups)], ["places", "groups"])
 
 
-def _row(places: np.ndarray, groups: pa.Array) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.ListArray.from_arrays([0, len(places)], pa.array(places, pa.int32())), pa.ListArray.from_arrays([0, len(groups)], groups)],
-        ["places", "groups"],
-    )
+def _packed(places: np.ndarray) -> bytes:
+    return zstandard.ZstdCompressor(1).compress(places.tobytes())
+
+
+def _unpacked(places: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(places.as_buffer()), np.int32)
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,30 +98,53 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block.batch()
 
 
-def _extend(total: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Merge-joins blocks with themselves by adjacent positions.
+def _joined(places: np.ndarray, ids: np.ndarray, total: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Merge-join of a block with itself by adjacent positions.
 
-    A block has ``places`` and, in ``kept``, which of its phrases are frequent, as
-    (number, id) with ids below ``total``. Two frequent phrases at adjacent positions
-    make one that is a word longer, called ``first id * total + second id``.
+    ``ids``, below ``total``, are the phrases' ids in the whole corpus. Two phrases make
+    one that is a word longer, named by ``first id * total + second id``. Returns the
+    longer phrases' places, their names in order, and how often each occurs.
     """
+    at = np.flatnonzero((places[:-1] >= 0) & (places[1:] >= 0))
+    found = ids[places[at]] * total + ids[places[at + 1]]
+    pairs, numbers, counts = np.unique(found, return_inverse=True, return_counts=True)
+    longer = np.full(len(places), -1, np.int32)
+    longer[at] = numbers
+    return longer, pairs, counts
+
+
+def _pairs(total: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each block's phrases that are a word longer than those it has, with their counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, places, kept in zip(*batch.columns):
-                places = places.values.to_numpy()
-                number, ids = (kept.values.field(i).to_numpy() for i in (0, 1))
-                found = np.full(places.max(initial=0) + 2, -1, np.int64)
-                found[number] = ids
-                here = found[places]
-                at = np.flatnonzero((here[:-1] >= 0) & (here[1:] >= 0))
-                pairs, numbers, counts = np.unique(here[at] * total + here[at + 1], return_inverse=True, return_counts=True)
-                longer = np.full(len(places), -1, np.int32)
-                longer[at] = numbers
-                groups = pa.StructArray.from_arrays([pa.array(pairs), pa.array(counts, pa.int64())], ["pair", "n"])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([block.as_py()]), *_row(longer, groups).columns], ["block", "places", "groups"]
-                )
+            for block, places, ids in zip(*batch.columns):
+                _, pairs, counts = _joined(_unpacked(places), ids.values.to_numpy(), total)
+                columns = [pa.repeat(block, len(pairs)), pa.array(np.arange(len(pairs), dtype=np.int32)), pa.array(pairs), pa.array(counts, pa.int64())]
+                found = pa.RecordBatch.from_arrays(columns, ["block", "number", "pair", "n"])
+                for start in range(0, len(pairs), _ROWS_AT_ONCE):
+                    yield found.slice(start, _ROWS_AT_ONCE)
+
+    return run
+
+
+def _kept(total: int | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The semi-join: blocks in which only frequent phrases, given by number and id, keep their positions.
+
+    With ``total`` the numbers are those of the phrases that are a word longer.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, packed, ids, frequent in zip(*batch.columns):
+                places = _unpacked(packed)
+                if total is not None:
+                    places = _joined(places, ids.values.to_numpy(), total)[0]
+                number, ids = (frequent.values.field(i) for i in (0, 1))
+                renamed = np.full(places.max(initial=0) + 2, -1, np.int32)
+                renamed[number.to_numpy()] = np.arange(len(number))
+                columns = [pa.array([block.as_py()]), pa.array([_packed(renamed[places])]), pa.ListArray.from_arrays([0, len(ids)], ids)]
+                yield pa.RecordBatch.from_arrays(columns, ["block", "places", "ids"])
 
     return run
 
@@ -132,11 +155,6 @@ def _with_ids(phrases: DataFrame, name: str) -> DataFrame:
     return stored(found.drop("_all"), name)
 
 
-def _groups(blocks: DataFrame) -> DataFrame:
-    """The distinct phrases of each block with their numbers there."""
-    return blocks.select("block", F.posexplode("groups").alias("number", "group")).select("block", "number", "group.*")
-
-
 def frequent_phrases(
     docs: DataFrame, min_count: int, longest: int = LONGEST, text: str = "text", lang: str = "lang"
 ) -> tuple[DataFrame, DataFrame]:
@@ -145,36 +163,42 @@ def frequent_phrases(
     Returns (lang, phrase, words, a) and the words of each language, (lang, n).
     """
     rows = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit(UNDETERMINED)), F.col(text))
-    kinds = "places array<int>, groups array<struct<lang:string,phrase:string,n:long>>"
-    blocks = stored(rows.mapInArrow(_read, kinds).withColumn("block", F.monotonically_increasing_id()), "words")
-    words = _groups(blocks)
-    sizes = words.groupBy("lang").agg(F.sum("n").alias("n"))
+    kinds = "places binary, groups array<struct<lang:string,phrase:string,n:long>>"
+    texts = stored(rows.mapInArrow(_read, kinds).withColumn("block", F.monotonically_increasing_id()), "words")
+    words = texts.select("block", F.posexplode("groups").alias("number", "group")).select("block", "number", "group.*")
+    sizes = stored(words.groupBy("lang").agg(F.sum("n").alias("n")), "languages")
     frequent = words.groupBy("lang", "phrase").agg(F.sum("n").alias("a")).where(F.col("a") >= min_count)
     found = _with_ids(frequent, "phrases-1")
-    members = words.select("block", "number", "lang", "phrase").join(found, ["lang", "phrase"])
     together = found.select("lang", "phrase", F.lit(1).alias("words"), "a")
+
+    members = words.select("block", "number", "lang", "phrase").join(found.select("lang", "phrase", "id"), ["lang", "phrase"])
+    blocks, total, done = texts.select("block", "places", F.array().cast("array<long>").alias("ids")), None, [texts]
     for length in range(2, longest + 1):
-        total = found.count()
+        frequent = members.groupBy("block").agg(F.collect_list(F.struct("number", "id")).alias("frequent"))
+        kept = blocks.join(frequent, "block").select("block", "places", "ids", "frequent")
+        blocks = stored(kept.mapInArrow(_kept(total), "block long, places binary, ids array<long>"), f"occurrences-{length - 1}")
+        discard(*done)
+        total = max(1, found.count())
         if total**2 >= 1 << 63:
             raise ValueError("too many frequent phrases to name pairs of them by 64 bits")
-        kept = members.groupBy("block").agg(F.collect_list(F.struct("number", "id")).alias("kept"))
-        kinds = "block long, places array<int>, groups array<struct<pair:long,n:long>>"
-        blocks = blocks.select("block", "places").join(kept, "block").select("block", "places", "kept").mapInArrow(_extend(total), kinds)
-        blocks = stored(blocks, f"occurrences-{length}")
-        # Each block has a phrase once at most, so counts and members can share one shuffle.
-        counted = _groups(blocks).withColumn("a", F.sum("n").over(Window.partitionBy("pair"))).where(F.col("a") >= min_count)
-        members = stored(counted.select("block", "number", "pair", "a"), f"members-{length}")
-        frequent = members.groupBy("pair").agg(F.max("a").alias("a"))
+        # A block has a phrase once at most, so the groups can be counted and kept in one shuffle.
+        pairs = blocks.mapInArrow(_pairs(total), "block long, number int, pair long, n long")
+        counted = pairs.withColumn("a", F.sum("n").over(Window.partitionBy("pair"))).where(F.col("a") >= min_count)
+        counted = stored(counted.select("block", "number", "pair", "a"), f"members-{length}")
         first = found.select(F.col("id").alias("first"), "lang", "phrase")
         second = found.select(F.col("id").alias("second"), F.substring_index("phrase", " ", -1).alias("word"))
         named = (
-            frequent.withColumns({"first": F.expr(f"pair DIV {max(1, total)}"), "second": F.col("pair") % max(1, total)})
+            counted.groupBy("pair")
+            .agg(F.max("a").alias("a"))
+            .withColumns({"first": F.expr(f"pair DIV {total}"), "second": F.col("pair") % total})
             .join(first, "first")
             .join(second, "second")
         )
         found = _with_ids(named.select("lang", F.concat_ws(" ", "phrase", "word").alias("phrase"), "a", "pair"), f"phrases-{length}")
-        members = members.select("block", "number", "pair").join(found.select("pair", "id"), "pair")
         together = together.union(found.select("lang", "phrase", F.lit(length).alias("words"), "a"))
+        members = counted.select("block", "number", "pair").join(found.select("pair", "id"), "pair")
+        done = [blocks, counted]
+    discard(*done)
     return together, sizes
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,10 @@ from pyspark.sql import functions as F
 from carelens.workspace import shared_root
 
 
+# Folders that this process wrote, by the table that reads them.
+_COPIES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The Parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -25,7 +30,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{shared_root(spark)}/carelens/corpus/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _COPIES[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of tables that :func:`stored` returned, once nothing reads them any more."""
+    for table in tables:
+        path = _COPIES.pop(table, None)
+        if path is not None:
+            spark = table.sparkSession
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def numbered(df: DataFrame, groups: Sequence[str], name: str) -> DataFrame:
