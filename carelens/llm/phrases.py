@@ -7,7 +7,7 @@ candidates one word longer. These are counted in groups, the frequent groups are
 kept, and a semi-join with them leaves the occurrences from which the next
 length is made.
 
-The relation is stored in blocks of about two million positions: a list of what
+The relation is stored in blocks of about a million positions: a list of what
 stands at each position, as numbers into a list of the block's own distinct
 phrases. So a merge-join is a comparison of neighbours, and counting and
 semi-join move each distinct phrase of a block once, however often it occurs.
@@ -30,9 +30,9 @@ from carelens.llm.tables import discard, numbered, stored
 
 UNDETERMINED = "und"
 LONGEST = 4
-_BLOCK_POSITIONS = 1 << 21
+_BLOCK_POSITIONS = 1 << 20
 _PART_BYTES = 1 << 20
-_ROWS_AT_ONCE = 1 << 17
+_ROWS_AT_ONCE = 1 << 16
 # Whatever ends a piece becomes a full stop; A-Z become lower case.
 _ENDS = b".,;:!?\n\x0b\x0c\r"
 _READ = bytes.maketrans(
@@ -98,19 +98,15 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block.batch()
 
 
-def _joined(places: np.ndarray, ids: np.ndarray, total: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _joined(places: np.ndarray, ids: np.ndarray, total: int) -> tuple[np.ndarray, np.ndarray]:
     """Merge-join of a block with itself by adjacent positions.
 
     ``ids``, below ``total``, are the phrases' ids in the whole corpus. Two phrases make
-    one that is a word longer, named by ``first id * total + second id``. Returns the
-    longer phrases' places, their names in order, and how often each occurs.
+    one that is a word longer, named by ``first id * total + second id``. Returns where
+    these occur, and their names.
     """
     at = np.flatnonzero((places[:-1] >= 0) & (places[1:] >= 0))
-    found = ids[places[at]] * total + ids[places[at + 1]]
-    pairs, numbers, counts = np.unique(found, return_inverse=True, return_counts=True)
-    longer = np.full(len(places), -1, np.int32)
-    longer[at] = numbers
-    return longer, pairs, counts
+    return at, ids[places[at]] * total + ids[places[at + 1]]
 
 
 def _pairs(total: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -119,7 +115,7 @@ def _pairs(total: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, places, ids in zip(*batch.columns):
-                _, pairs, counts = _joined(_unpacked(places), ids.values.to_numpy(), total)
+                pairs, counts = np.unique(_joined(_unpacked(places), ids.values.to_numpy(), total)[1], return_counts=True)
                 columns = [pa.repeat(block, len(pairs)), pa.array(np.arange(len(pairs), dtype=np.int32)), pa.array(pairs), pa.array(counts, pa.int64())]
                 found = pa.RecordBatch.from_arrays(columns, ["block", "number", "pair", "n"])
                 for start in range(0, len(pairs), _ROWS_AT_ONCE):
@@ -139,7 +135,9 @@ def _kept(total: int | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
             for block, packed, ids, frequent in zip(*batch.columns):
                 places = _unpacked(packed)
                 if total is not None:
-                    places = _joined(places, ids.values.to_numpy(), total)[0]
+                    at, pairs = _joined(places, ids.values.to_numpy(), total)
+                    places = np.full(len(places), -1, np.int32)
+                    places[at] = np.unique(pairs, return_inverse=True)[1]
                 number, ids = (frequent.values.field(i) for i in (0, 1))
                 renamed = np.full(places.max(initial=0) + 2, -1, np.int32)
                 renamed[number.to_numpy()] = np.arange(len(number))
