@@ -7,10 +7,10 @@ candidates one word longer. These are counted in groups, the frequent groups are
 kept, and a semi-join with them leaves the occurrences from which the next
 length is made.
 
-The relation is stored in blocks of about a million positions: a list of what
-stands at each position, as numbers into a list of the block's own distinct
-phrases. So a merge-join is a comparison of neighbours, and counting and
-semi-join move each distinct phrase of a block once, however often it occurs.
+The relation is stored in blocks of about a million positions: which word stands
+at each position, and where a frequent phrase starts. So a merge-join is a
+comparison of neighbours, and counting and semi-join move each distinct phrase
+of a block once, however often it occurs.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import itertools
 from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,9 @@ LONGEST = 4
 _BLOCK_POSITIONS = 1 << 20
 _PART_BYTES = 1 << 20
 _ROWS_AT_ONCE = 1 << 16
+_BLOCK_COLUMNS = ["block", "places", "ids", "starts"]
+_BLOCK_KINDS = [pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary()]
+_BLOCK_SCHEMA = "block long, places binary, ids array<long>, starts binary"
 # Whatever ends a piece becomes a full stop; A-Z become lower case.
 _ENDS = b".,;:!?\n\x0b\x0c\r"
 _READ = bytes.maketrans(
@@ -77,12 +81,12 @@ class _Block:
         return pa.RecordBatch.from_arrays([pa.array([_packed(places)]), pa.ListArray.from_arrays([0, len(groups)], groups)], ["places", "groups"])
 
 
-def _packed(places: np.ndarray) -> bytes:
-    return zstandard.ZstdCompressor(1).compress(places.tobytes())
+def _packed(values: np.ndarray) -> bytes:
+    return zstandard.ZstdCompressor(1).compress(values.tobytes())
 
 
-def _unpacked(places: pa.Scalar) -> np.ndarray:
-    return np.frombuffer(zstandard.ZstdDecompressor().decompress(places.as_buffer()), np.int32)
+def _unpacked(values: pa.Scalar, kind: type) -> np.ndarray:
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(values.as_buffer()), kind)
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,65 +102,101 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block.batch()
 
 
-def _joined(places: np.ndarray, ids: np.ndarray, total: int) -> tuple[np.ndarray, np.ndarray]:
-    """Merge-join of a block with itself by adjacent positions.
-
-    ``ids``, below ``total``, are the phrases' ids in the whole corpus. Two phrases make
-    one that is a word longer, named by ``first id * total + second id``. Returns where
-    these occur, and their names.
-    """
-    at = np.flatnonzero((places[:-1] >= 0) & (places[1:] >= 0))
-    return at, ids[places[at]] * total + ids[places[at + 1]]
+def _block(block: pa.Scalar, places: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
+    """A row of the relation: what word, by its place in ``ids``, stands where, and where frequent phrases start."""
+    columns = [[block.as_py()], [_packed(places)], [ids], [_packed(starts)]]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, _BLOCK_KINDS)], _BLOCK_COLUMNS)
 
 
-def _pairs(total: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Each block's phrases that are a word longer than those it has, with their counts."""
+def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of frequent words, which come as (number in the block, id in the corpus)."""
+    for batch in batches:
+        for block, packed, frequent in zip(*batch.columns):
+            number, ids = (frequent.values.field(i).to_numpy() for i in (0, 1))
+            places = _unpacked(packed, np.int32)
+            renamed = np.full(places.max(initial=0) + 2, -1, np.int32)
+            renamed[number] = np.arange(len(number))
+            places = renamed[places]
+            yield _block(block, places, ids, places >= 0)
+
+
+def _joined(
+    places: np.ndarray, ids: np.ndarray, starts: np.ndarray, length: int, total: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Merge-join of frequent phrases at adjacent positions to phrases of ``length`` words.
+
+    Returns where these start, sorted by phrase, which of them begin a new phrase, and
+    their names: the ids of the first two words as one number, and those of the others.
+    """
+    at = np.flatnonzero(starts[:-1] & starts[1:])
+    word = [ids[places[at + i]] for i in range(length)]
+    head = word[0] * total + word[1]
+    tail = np.zeros_like(head)
+    for more in word[2:]:
+        tail = tail * total + more
+    order = np.lexsort((tail, head)) if length > 2 else np.argsort(head, kind="stable")
+    at, head, tail = at[order], head[order], tail[order]
+    new = np.ones(len(at), bool)
+    new[1:] = (head[1:] != head[:-1]) | (tail[1:] != tail[:-1])
+    return at, new, head, tail
+
+
+def _counted(length: int, total: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each block's distinct phrases of ``length`` words by number, with their counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, places, ids in zip(*batch.columns):
-                pairs, counts = np.unique(_joined(_unpacked(places), ids.values.to_numpy(), total)[1], return_counts=True)
-                columns = [pa.repeat(block, len(pairs)), pa.array(np.arange(len(pairs), dtype=np.int32)), pa.array(pairs), pa.array(counts, pa.int64())]
-                found = pa.RecordBatch.from_arrays(columns, ["block", "number", "pair", "n"])
-                for start in range(0, len(pairs), _ROWS_AT_ONCE):
+            for block, places, ids, starts in zip(*batch.columns):
+                at, new, head, tail = _joined(
+                    _unpacked(places, np.int32), ids.values.to_numpy(), _unpacked(starts, np.bool_), length, total
+                )
+                first = np.flatnonzero(new)
+                counts = np.diff(np.r_[first, len(at)])
+                columns = [np.arange(len(first), dtype=np.int32), head[first], tail[first], counts]
+                found = pa.RecordBatch.from_arrays(
+                    [pa.repeat(block, len(first)), *map(pa.array, columns)], ["block", "number", "head", "tail", "n"]
+                )
+                for start in range(0, len(first), _ROWS_AT_ONCE):
                     yield found.slice(start, _ROWS_AT_ONCE)
 
     return run
 
 
-def _kept(total: int | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The semi-join: blocks in which only frequent phrases, given by number and id, keep their positions.
-
-    With ``total`` the numbers are those of the phrases that are a word longer.
-    """
+def _kept(length: int, total: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Blocks in which the frequent phrases of ``length`` words, given by number, keep their positions."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, packed, ids, frequent in zip(*batch.columns):
-                places = _unpacked(packed)
-                if total is not None:
-                    at, pairs = _joined(places, ids.values.to_numpy(), total)
-                    places = np.full(len(places), -1, np.int32)
-                    places[at] = np.unique(pairs, return_inverse=True)[1]
-                number, ids = (frequent.values.field(i) for i in (0, 1))
-                renamed = np.full(places.max(initial=0) + 2, -1, np.int32)
-                renamed[number.to_numpy()] = np.arange(len(number))
-                columns = [pa.array([block.as_py()]), pa.array([_packed(renamed[places])]), pa.ListArray.from_arrays([0, len(ids)], ids)]
-                yield pa.RecordBatch.from_arrays(columns, ["block", "places", "ids"])
+            for block, packed, ids, starts, frequent in zip(*batch.columns):
+                places, ids = _unpacked(packed, np.int32), ids.values.to_numpy()
+                at, new, _, _ = _joined(places, ids, _unpacked(starts, np.bool_), length, total)
+                stays = np.zeros(len(at) + 1, bool)
+                stays[frequent.values.to_numpy()] = True
+                starts = np.zeros(len(places), bool)
+                starts[at[stays[np.cumsum(new) - 1]]] = True
+                # Words outside of all these phrases are not needed any more.
+                used = np.flatnonzero(np.convolve(starts, np.ones(length, np.int8))[: len(places)])
+                left, numbers = np.unique(places[used], return_inverse=True)
+                places = np.full(len(places), -1, np.int32)
+                places[used] = numbers
+                yield _block(block, places, ids[left], starts)
 
     return run
 
 
-def _with_ids(phrases: DataFrame, name: str) -> DataFrame:
-    """Phrases with gapless ids, stored."""
-    found = numbered(phrases.withColumn("_all", F.lit(0)), ["_all"], "id")
-    return stored(found.drop("_all"), name)
+def _phrase_texts(found: DataFrame, words: DataFrame, total: int) -> DataFrame:
+    """(lang, phrase, words, a) of phrases named by ``head`` and ``tail``."""
+    pairs = [F.expr(f"head DIV {total}"), F.expr(f"head % {total}"), F.expr(f"tail DIV {total}"), F.expr(f"tail % {total}")]
+    ids = F.when(F.col("words") == 3, F.array(*pairs[:2], F.col("tail"))).otherwise(F.slice(F.array(*pairs), 1, F.col("words")))
+    found = found.withColumn("ids", ids)
+    for i in range(LONGEST):
+        word = words.select(F.col("id").alias(f"id{i}"), F.col("phrase").alias(f"word{i}"), *(["lang"] if i == 0 else []))
+        found = found.withColumn(f"id{i}", F.get("ids", F.lit(i))).join(word, f"id{i}", "inner" if i == 0 else "left")
+    return found.select("lang", F.concat_ws(" ", *(f"word{i}" for i in range(LONGEST))).alias("phrase"), "words", "a")
 
 
-def frequent_phrases(
-    docs: DataFrame, min_count: int, longest: int = LONGEST, text: str = "text", lang: str = "lang"
-) -> tuple[DataFrame, DataFrame]:
-    """All phrases of up to ``longest`` words that occur ``min_count`` times or more in a language.
+def frequent_phrases(docs: DataFrame, min_count: int, text: str = "text", lang: str = "lang") -> tuple[DataFrame, DataFrame]:
+    """All phrases of up to four words that occur ``min_count`` times or more in a language.
 
     Returns (lang, phrase, words, a) and the words of each language, (lang, n).
     """
@@ -166,38 +206,32 @@ def frequent_phrases(
     words = texts.select("block", F.posexplode("groups").alias("number", "group")).select("block", "number", "group.*")
     sizes = stored(words.groupBy("lang").agg(F.sum("n").alias("n")), "languages")
     frequent = words.groupBy("lang", "phrase").agg(F.sum("n").alias("a")).where(F.col("a") >= min_count)
-    found = _with_ids(frequent, "phrases-1")
-    together = found.select("lang", "phrase", F.lit(1).alias("words"), "a")
-
-    members = words.select("block", "number", "lang", "phrase").join(found.select("lang", "phrase", "id"), ["lang", "phrase"])
-    blocks, total, done = texts.select("block", "places", F.array().cast("array<long>").alias("ids")), None, [texts]
-    for length in range(2, longest + 1):
-        frequent = members.groupBy("block").agg(F.collect_list(F.struct("number", "id")).alias("frequent"))
-        kept = blocks.join(frequent, "block").select("block", "places", "ids", "frequent")
-        blocks = stored(kept.mapInArrow(_kept(total), "block long, places binary, ids array<long>"), f"occurrences-{length - 1}")
-        discard(*done)
-        total = max(1, found.count())
-        if total**2 >= 1 << 63:
-            raise ValueError("too many frequent phrases to name pairs of them by 64 bits")
+    known = stored(numbered(frequent.withColumn("_all", F.lit(0)), ["_all"], "id").drop("_all"), "frequent-words")
+    total = known.count() + 1
+    if total**2 >= 1 << 63:
+        raise ValueError("too many frequent words to name pairs of them by 64 bits")
+
+    members = words.select("block", "number", "lang", "phrase").join(known.select("lang", "phrase", "id"), ["lang", "phrase"])
+    members = members.groupBy("block").agg(F.collect_list(F.struct("number", "id")).alias("frequent"))
+    named = texts.select("block", "places").join(members, "block").select("block", "places", "frequent")
+    blocks = stored(named.mapInArrow(_named, _BLOCK_SCHEMA), "occurrences")
+    discard(texts)
+    longer = []
+    for length in range(2, LONGEST + 1):
         # A block has a phrase once at most, so the groups can be counted and kept in one shuffle.
-        pairs = blocks.mapInArrow(_pairs(total), "block long, number int, pair long, n long")
-        counted = pairs.withColumn("a", F.sum("n").over(Window.partitionBy("pair"))).where(F.col("a") >= min_count)
-        counted = stored(counted.select("block", "number", "pair", "a"), f"members-{length}")
-        first = found.select(F.col("id").alias("first"), "lang", "phrase")
-        second = found.select(F.col("id").alias("second"), F.substring_index("phrase", " ", -1).alias("word"))
-        named = (
-            counted.groupBy("pair")
-            .agg(F.max("a").alias("a"))
-            .withColumns({"first": F.expr(f"pair DIV {total}"), "second": F.col("pair") % total})
-            .join(first, "first")
-            .join(second, "second")
-        )
-        found = _with_ids(named.select("lang", F.concat_ws(" ", "phrase", "word").alias("phrase"), "a", "pair"), f"phrases-{length}")
-        together = together.union(found.select("lang", "phrase", F.lit(length).alias("words"), "a"))
-        members = counted.select("block", "number", "pair").join(found.select("pair", "id"), "pair")
-        done = [blocks, counted]
-    discard(*done)
-    return together, sizes
+        groups = blocks.mapInArrow(_counted(length, total), "block long, number int, head long, tail long, n long")
+        count = F.sum("n").over(Window.partitionBy("head", "tail"))
+        groups = stored(groups.withColumn("a", count).where(F.col("a") >= min_count).drop("n"), "frequent-groups")
+        found = groups.groupBy("head", "tail").agg(F.max("a").alias("a")).withColumn("words", F.lit(length))
+        longer.append(stored(found, "frequent-phrases"))
+        done = [blocks, groups]
+        if length < LONGEST:
+            members = groups.groupBy("block").agg(F.collect_list("number").alias("frequent"))
+            kept = blocks.join(members, "block").select(*_BLOCK_COLUMNS, "frequent")
+            blocks = stored(kept.mapInArrow(_kept(length, total), _BLOCK_SCHEMA), "occurrences")
+        discard(*done)
+    phrases = _phrase_texts(reduce(DataFrame.union, longer), known, total)
+    return phrases.union(known.select("lang", "phrase", F.lit(1), "a")), sizes
 
 
 def collocations(
@@ -216,7 +250,8 @@ def collocations(
     NULL texts are empty; rows without a language count as ``und``; repeated rows
     count as often as they occur. An empty table gives no rows.
     """
-    found, sizes = frequent_phrases(docs, min_count, LONGEST, text, lang)
+    found, sizes = frequent_phrases(docs, min_count, text, lang)
+    found = stored(found, "phrases")
     phrases = found.where("words > 1").withColumn("parts", F.split("phrase", " ", -1))
 
     def part(start: int | Column, length: Column) -> Column:
