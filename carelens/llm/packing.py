@@ -14,12 +14,12 @@ from __future__ import annotations
 
 import array
 import itertools
+import json
 import os
-import re
+import string
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,16 +28,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.llm.tables import numbered
+from carelens.llm.workers import worker_value
 
 CLASSES = 256
-_CACHED_WORDS = 200_000
+_CACHED_WORDS = 1_000_000
+_WORDS_AT_ONCE = 1000
 _TEXTS_AT_ONCE = 100
-# White space to Python, but not to the tokenizer.
-_CONTROL = re.compile("[\x1c-\x1f]")
 
 
 class WordTokenizer:
-    """Ids of whole texts from a tokenizer that treats words between white space apart.
+    """Ids of whole texts from a tokenizer that drops white space and ignores the case of A-Z.
 
     Each word is encoded once and remembered, up to a bound.
     """
@@ -46,28 +46,64 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._known: dict[str, bytes] = {}
+        self._known: dict[bytes, bytes] = {}
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self._ends[[i for piece, i in vocabulary.items() if suffix and piece.endswith(suffix)]] = True
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [[t] if _CONTROL.search(t) else t.split() for t in texts]
+        # Special tokens begin with "<|" and are only recognised as they are written.
+        split = [(t if b"<|" in t else t.lower()).split() for t in texts]
         if len(self._known) > _CACHED_WORDS:
             # Frequent words were met first.
             self._known = dict(itertools.islice(self._known.items(), _CACHED_WORDS // 2))
-        new = list(set().union(*split).difference(self._known))
-        for word, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._known[word] = array.array("I", found.ids).tobytes()
+        self._learn(set().union(*split).difference(self._known))
         return [b"".join(map(self._known.__getitem__, words)) for words in split]
 
+    def _learn(self, words: set[bytes]) -> None:
+        letters, other, marked = set(), set(), []
+        for word in words:
+            text = word.decode("utf-8")
+            if text.isalpha():
+                letters.add(word)
+            elif text[-1] in string.punctuation and text[:-1].isalpha():
+                # A mark after letters is always a token of its own.
+                marked.append(word)
+                letters.add(word[:-1])
+                other.add(word[-1:])
+            else:
+                other.add(word)
+        plain = list(letters.difference(self._known))
+        for at in range(0, len(plain), _WORDS_AT_ONCE):
+            other |= self._learn_letters(plain[at : at + _WORDS_AT_ONCE])
+        rest = list(other.difference(self._known))
+        found = self._tokenizer.encode_batch_fast([w.decode("utf-8") for w in rest], add_special_tokens=False)
+        self._known.update((word, array.array("I", f.ids).tobytes()) for word, f in zip(rest, found))
+        for word in marked:
+            self._known[word] = self._known[word[:-1]] + self._known[word[-1:]]
+
+    def _learn_letters(self, words: list[bytes]) -> set[bytes]:
+        """Encode words of letters as one text, cut where a token ends a word; returns them if that is ambiguous."""
+        ids = np.array(self._tokenizer.encode(b" ".join(words).decode("utf-8"), add_special_tokens=False).ids, np.uint32)
+        ends = 4 * (np.flatnonzero(self._ends[ids]) + 1)
+        if len(ends) != len(words):
+            return set(words)
+        written, start = ids.tobytes(), 0
+        for word, end in zip(words, ends.tolist()):
+            self._known[word] = written[start:end]
+            start = end
+        return set()
+
 
-@lru_cache(maxsize=1)
 def _word_tokenizer(definition: str) -> WordTokenizer:
     """One for all tasks of a worker process, with the words they have met.
 
     Spark keeps every core busy, so threads of the tokenizer's own would only take memory.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return WordTokenizer(definition)
+    return worker_value(("tokenizer", definition), lambda: WordTokenizer(definition))
 
 
 def token_pieces(
@@ -87,7 +123,7 @@ def token_pieces(
             for at in range(0, batch.num_rows, _TEXTS_AT_ONCE):
                 part = batch.slice(at, _TEXTS_AT_ONCE)
                 rows, starts, sizes, digests, totals = [], [], [], [], []
-                for row, ids in enumerate(encoder.encode([t or "" for t in part.column(1).to_pylist()])):
+                for row, ids in enumerate(encoder.encode([t or b"" for t in part.column(1).cast(pa.binary()).to_pylist()])):
                     ids += end
                     for start in range(0, len(ids), 4 * length):
                         piece = ids[start : start + 4 * length]
