@@ -35,15 +35,12 @@ def _split(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), SEPARATORS)
 
 
-def _alike(text: Column) -> Column:
-    """Index terms: lower case in all scripts, so that equal words always share a term."""
-    return _split(F.lower(text))
-
-
 def positions(docs: DataFrame, terms: DataFrame, key: str, text: str) -> DataFrame:
     """The index's lists for ``terms`` (column ``term``): rows of document, place and the terms' columns."""
     return (
-        docs.select(F.col(key).alias("doc"), F.posexplode(_alike(F.col(text))).alias("place", "term"))
+        docs.select(F.col(key).alias("doc"), F.posexplode(_split(F.col(text))).alias("place", "word"))
+        # Lower case in all scripts, word by word as for the items, so that equal words share a term.
+        .select("doc", "place", F.lower("word").alias("term"))
         .join(terms, "term")
     )
 

@@ -23,8 +23,8 @@ _SILENT = "script|style|title|textarea|select|template|noscript|svg|iframe|objec
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)"
     rf"|<({_SILENT})(?=[\s/>]|\Z)[^>]*(?:(?<=/)>|>.*?(?:</\1\s*>|\Z)|\Z)"
-    r"|<([/!?]?)([a-z][a-z0-9:-]*|)((?>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|[^>]*(?:>|\Z))"
-    r"|[^<]+",
+    r"|<([/!?]?)(?:([a-z][a-z0-9:-]*)|(?<=[/!?]))((?>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|[^>]*(?:>|\Z))"
+    r"|(<?[^<]*)",  # a bracket that opens nothing is text
     re.S | re.I,
 )
 _INLINE = frozenset(
@@ -36,6 +36,7 @@ _PARTS = frozenset(
     "address article aside datalist dialog div dl figure footer form header main menu nav ol option section table ul head".split()
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NAME_WORDS = re.compile("[A-Z]?[a-z]{2,}|[A-Z]{2,}(?![a-z])")
 # Elements and words in names that mark what surrounds an article.
 _FURNITURE_ELEMENTS = frozenset("head nav aside footer form datalist dialog menu option".split())
 _FURNITURE_NAMES = frozenset(
@@ -44,6 +45,14 @@ _FURNITURE_NAMES = frozenset(
     " newsletter notice notification overlay pager pagination popup promo promotion recommended related replies"
     " reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Of those, what an article may be part of in form, but never holds the page's own.
+_FOREIGN_NAMES = frozenset("comment comments commentlist disqus recommended related replies reply respond".split())
+# What a name may end in after the word that says what it stands for, and how names begin that only mention it.
+_NAME_ENDS = frozenset(
+    "area articles bar block body bottom box button buttons container content form group inner item items left link links list"
+    " panel posts right row section slot stories text title top unit wrap wrapper".split()
+)
+_MENTIONS = frozenset("has hide is no not with without".split())
 _ARTICLE_NAMES = frozenset("article articlebody content entry main post story".split())
 
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "part")
@@ -70,10 +79,10 @@ LABELLED_BLOCKS = """
 6 0.4 50 0.0 45 0.0 1 1
 25 0.0 120 0.0 0 0.0 1 1
 4 0.0 0 0.0 0 0.0 1 1
-12 1.0 40 0.0 9 1.0 1 0
-3 1.0 4 1.0 5 1.0 1 0
-7 0.9 60 0.0 8 1.0 1 0
-30 0.9 25 1.0 28 0.9 1 0
+12 1.0 40 0.0 9 1.0 1 1
+3 1.0 4 1.0 5 1.0 1 1
+7 0.9 60 0.0 8 1.0 1 1
+30 0.9 25 1.0 28 0.9 1 1
 10 0.0 5 1.0 9 0.0 -1 0
 6 0.0 60 0.0 12 0.0 -1 0
 40 0.0 7 0.0 35 0.1 -1 0
@@ -122,6 +131,11 @@ LABELLED_BLOCKS = """
 3 0.0 5 0.0 14 0.0 0 0
 6 0.0 12 0.0 5 0.0 0 0
 9 0.0 8 0.0 18 0.0 0 0
+3 0.0 2 1.0 54 0.0 0 1
+6 0.0 3 1.0 80 0.0 0 1
+3 0.0 54 0.0 2 1.0 0 0
+4 0.0 60 0.0 3 1.0 0 0
+6 0.0 80 0.0 0 0.0 0 0
 """
 
 
@@ -136,20 +150,26 @@ class Block:
     linked: int = 0
 
 
+def _named_after(name: str) -> str:
+    """The word that says what a class or id stands for; empty if it only mentions something."""
+    words = [w.lower() for w in _NAME_WORDS.findall(name)]
+    while len(words) > 1 and words[-1] in _NAME_ENDS:
+        words.pop()
+    return words[-1] if words and words[0] not in _MENTIONS else ""
+
+
 def text_blocks(page: str) -> list[Block]:
     """The non-empty text blocks of a page in order."""
     blocks: list[Block] = []
-    open_parts: list[tuple[str, bool, bool]] = []  # element, in an article, in furniture
-    article = furniture = linked = False
-    fresh = True
+    # Element, in an article, and in furniture: 1 by a wrapper's name, 2 by an element or a name that can't be meant otherwise.
+    open_parts: list[tuple[str, bool, int]] = []
+    article = linked = seen = False
+    furniture, fresh = 0, True
     for token in _TOKEN.finditer(page):
-        element = token[3]
-        if element is None:
-            piece = token[0]
-            if piece[0] == "<":
-                continue
+        element, piece = token[3], token[5]
+        if piece:
             if fresh:
-                blocks.append(Block(article, furniture))
+                blocks.append(Block(article, furniture > 0))
                 fresh = False
             blocks[-1].pieces.append(piece)
             words = len(piece.split())
@@ -157,9 +177,6 @@ def text_blocks(page: str) -> list[Block]:
             blocks[-1].linked += words * linked
             continue
         if not element:
-            # A bracket that opens no element is text.
-            if not token[2] and not fresh:
-                blocks[-1].pieces.append(token[0])
             continue
         element = element.lower()
         if element == "a":
@@ -180,14 +197,21 @@ def text_blocks(page: str) -> list[Block]:
             if element == "option" and open_parts and open_parts[-1][0] == element:
                 # It ends the option before it, which needs no end tag.
                 open_parts.pop()
-                _, article, furniture = open_parts[-1] if open_parts else ("", False, False)
-            names = {n for found in _NAMES.findall(token[4]) for n in re.split(r"[^a-z]+", "".join(found).lower())}
-            marked = element in ("article", "main") or bool(names & _ARTICLE_NAMES)
-            surrounds = element in _FURNITURE_ELEMENTS or bool(names & _FURNITURE_NAMES)
+                _, article, furniture = open_parts[-1] if open_parts else ("", False, 0)
+            given = [name for found in _NAMES.findall(token[4]) for name in "".join(found).split()]
+            names = set(map(_named_after, given))
+            marked = element in ("article", "main") or any(w.lower() in _ARTICLE_NAMES for n in given for w in _NAME_WORDS.findall(n))
+            surrounds = int(bool(names & _FURNITURE_NAMES))
             # A heading part belongs to the article it stands in or is named after.
             surrounds |= (element == "header" or "header" in names) and not (article or marked)
-            open_parts.append((element, article or marked and not surrounds, furniture or surrounds))
-        _, article, furniture = open_parts[-1] if open_parts else ("", False, False)
+            if element in _FURNITURE_ELEMENTS or names & _FOREIGN_NAMES:
+                surrounds = 2
+            if element in ("article", "main") and not surrounds:
+                # The page's own article isn't furniture because of how a part around it is called.
+                furniture = 0 if furniture == 1 and not seen else furniture
+                seen |= not furniture
+            open_parts.append((element, article or marked and not surrounds, max(furniture, surrounds)))
+        _, article, furniture = open_parts[-1] if open_parts else ("", False, 0)
     return [b for b in blocks if b.words]
 
 
@@ -248,7 +272,8 @@ def extract(page: str | None) -> str:
     if not blocks:
         return ""
     chosen = classify(article_tree(), block_features(blocks))
-    return " ".join(" ".join(html.unescape("".join(b.pieces)).split()) for b, c in zip(blocks, chosen) if c).strip()
+    texts = (" ".join(html.unescape("".join(b.pieces)).split()) for b, c in zip(blocks, chosen) if c)
+    return " ".join(filter(None, texts))
 
 
 def main_text(page: Column) -> Column:

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.llm.tables import stored
+from carelens.llm.workers import release
 from carelens.operators.components import connected_components
 
 BITS = 64
@@ -60,6 +61,7 @@ def fingerprints(docs: DataFrame, shingle_words: int, key: str = "doc_id", text:
     """(key, bits): each row's fingerprint as a signed 64-bit integer."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for batch in batches:
             bits = np.array([fingerprint(t, shingle_words) for t in batch.column(1).to_pylist()], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits.view(np.int64))], [key, "bits"])

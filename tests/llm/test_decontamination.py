@@ -75,6 +75,12 @@ def test_words_added_exchanged_and_left_out(spark):
     assert {r.record.doc_id: r.near_item_ids for r in found} == wanted
 
 
+def test_letters_whose_lower_case_depends_on_what_follows(spark):
+    docs = spark.createDataFrame([(1, "ΟΔΟΣ'Α beta", ""), (2, "οδοσ Α BETA", "")], DOCS)
+    items = spark.createDataFrame([("q", "ΟΔΟΣ Α Beta")], "item_id string, text string")
+    assert {r.record.doc_id: r.n_hit for r in find_items(docs, items).collect()} == {1: 3, 2: 0}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "one two", "")], DOCS)
     items = spark.createDataFrame([("q", "one")], "item_id string, text string")

@@ -52,3 +52,22 @@ def test_all_pages(spark, data_root):
     assert len(rows) == len({r.page_id for r in rows}) > 0
     assert all(r.n_chars == len(r.text) and not re.search(r"</?p>|\s\s|^\s|\s$", r.text) for r in rows)
     assert sum(r.n_chars > 0 for r in rows) > 0.9 * len(rows)
+
+
+def test_wrappers_named_after_something_else():
+    article = f"<article><p>{LONG}</p></article>"
+    for name in ("content has-sidebar", "search-results", "no-comments post", "widget-page", "layout-sidebar", "with-nav"):
+        assert extract(f'<div class="{name}">{article}</div>') == LONG.strip(), name
+    for name in ("comment-list", "related-posts", "siteFooter", "ad-300x250", "cookie-notice", "post-comments", "share-buttons"):
+        assert extract(f'{article}<div class="{name}"><p>{LONG}</p></div>') == LONG.strip(), name
+        assert extract(f'<article><p>Own.</p><div id="{name}"><p>{LONG}</p></div></article>') == "Own.", name
+    assert extract(f'{article}<div class="sidebar"><article><p>{LONG}</p></article></div>') == LONG.strip()
+
+
+def test_linked_headings_and_empty_blocks():
+    page = '<article><h2><a href="#s">Section title</a></h2><p>&nbsp;</p><p>Text.</p><ul><li><a href=x>A source</a></li></ul></article>'
+    assert extract(page) == "Section title Text. A source"
+
+
+def test_brackets_that_open_nothing():
+    assert extract("<article><p>a < b holds.</p><p>< 5 items left</p><p>x <3 y <</p></article>") == "a < b holds. < 5 items left x <3 y <"
