@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.llm.tables import discard, numbered, stored
+from carelens.llm.workers import release
 
 UNDETERMINED = "und"
 LONGEST = 4
@@ -90,6 +91,7 @@ def _unpacked(values: pa.Scalar, kind: type) -> np.ndarray:
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    release()
     block = _Block()
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -109,15 +111,15 @@ def _block(block: pa.Scalar, places: np.ndarray, ids: np.ndarray, starts: np.nda
 
 
 def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of frequent words, which come as (number in the block, id in the corpus)."""
+    """Blocks of frequent words, which come by their numbers in the block and their ids in the corpus."""
+    release()
     for batch in batches:
-        for block, packed, frequent in zip(*batch.columns):
-            number, ids = (frequent.values.field(i).to_numpy() for i in (0, 1))
+        for block, packed, numbers, ids in zip(*batch.columns):
             places = _unpacked(packed, np.int32)
             renamed = np.full(places.max(initial=0) + 2, -1, np.int32)
-            renamed[number] = np.arange(len(number))
+            renamed[numbers.values.to_numpy()] = np.arange(len(numbers))
             places = renamed[places]
-            yield _block(block, places, ids, places >= 0)
+            yield _block(block, places, ids.values.to_numpy(), places >= 0)
 
 
 def _joined(
@@ -212,8 +214,8 @@ def frequent_phrases(docs: DataFrame, min_count: int, text: str = "text", lang:
         raise ValueError("too many frequent words to name pairs of them by 64 bits")
 
     members = words.select("block", "number", "lang", "phrase").join(known.select("lang", "phrase", "id"), ["lang", "phrase"])
-    members = members.groupBy("block").agg(F.collect_list(F.struct("number", "id")).alias("frequent"))
-    named = texts.select("block", "places").join(members, "block").select("block", "places", "frequent")
+    members = members.groupBy("block").agg(F.collect_list("number").alias("numbers"), F.collect_list("id").alias("ids"))
+    named = texts.select("block", "places").join(members, "block").select("block", "places", "numbers", "ids")
     blocks = stored(named.mapInArrow(_named, _BLOCK_SCHEMA), "occurrences")
     discard(texts)
     longer = []

@@ -179,7 +179,8 @@ def repeated_passages(
         release()
         for batch in batches:
             found, times, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for i, body in enumerate(batch.column(1).to_pylist()):
+            for i, value in enumerate(batch.column(1)):
+                body = value.as_py()
                 hashes, n = np.unique(minimisers(word_hashes(body, word_bounds(body)[0]), head, span)[1], return_counts=True)
                 found.append(hashes)
                 times.append(n)
@@ -192,7 +193,8 @@ def repeated_passages(
         """Suffixes to compare and, without words before and after, the runs around crowded beginnings."""
         for batch in batches:
             kind_of = batch.schema.field("doc").type
-            for doc, body, few, many in zip(*(column.to_pylist() for column in batch.columns)):
+            for values in zip(*batch.columns):
+                doc, body, few, many = (value.as_py() for value in values)
                 starts, ends = word_bounds(body)
                 hashed = word_hashes(body, starts)
                 places, hashes = minimisers(hashed, head, span)

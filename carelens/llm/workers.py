@@ -9,6 +9,8 @@ from __future__ import annotations
 from collections.abc import Callable, Hashable
 from typing import Any
 
+import pyarrow as pa
+
 _KEPT: dict[Hashable, Any] = {}
 
 
@@ -21,5 +23,6 @@ def worker_value(key: Hashable, make: Callable[[], Any]) -> Any:
 
 
 def release() -> None:
-    """Drop what earlier stages left in this process."""
+    """Give back the memory that earlier stages left in this process."""
     _KEPT.clear()
+    pa.default_memory_pool().release_unused()
