@@ -24,7 +24,7 @@ from carelens.schema import SERVICE_COLUMNS
 from carelens.sources.extracts import quoted
 
 # Raw measure field -> clean column.
-_SERVICE_MEASURES = (
+SERVICE_MEASURES = (
     ("Tot_Benes", "TOTAL_BENEFICIARIES"),
     ("Tot_Srvcs", "TOTAL_SERVICES"),
     ("Tot_Bene_Day_Srvcs", "TOTAL_BENEFICIARY_DAY_SERVICES"),
@@ -44,7 +44,7 @@ def conformed_services(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         trim_spaces(quoted("HCPCS_Cd")).alias("HCPCS_CODE"),
         trim_spaces(quoted("HCPCS_Desc")).alias("HCPCS_DESCRIPTION"),
         trim_spaces(quoted("Place_Of_Srvc")).alias("PLACE_OF_SERVICE"),
-        *[parse_double(quoted(src)).alias(dst) for src, dst in _SERVICE_MEASURES],
+        *[parse_double(quoted(src)).alias(dst) for src, dst in SERVICE_MEASURES],
         *[quoted(k).alias(k) for k in keep],
     )
 

@@ -71,14 +71,23 @@ def schema_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def preview_rows(
     spark: SparkSession, tables_dir: str, n: int = 10, columns: Sequence[str] = ("*",), table: str | None = None
 ) -> DataFrame:
-    """Any ``n`` rows of the master, or of the raw extract ``table``, with the chosen columns.
+    """Any ``n`` rows of the master or of ``table``, with the chosen columns.
 
-    The limit stops the scan early.
+    ``table`` is the name of a raw extract, or ``clean_services`` or
+    ``clean_enrollment`` for a cleaned one. Values are shown as they are. The
+    limit stops the scan early.
     """
-    rows = _master(spark, tables_dir) if table is None else read_table(spark, tables_dir, table)
+    derived = {None: _master, "clean_services": clean_services_from_tables, "clean_enrollment": clean_enrollment_from_tables}
+    rows = derived[table](spark, tables_dir) if table in derived else read_table(spark, tables_dir, table)
     return rows.select(*columns).limit(n)
 
 
+def preview_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten service lines as delivered: provider, procedure, services and payment."""
+    columns = ("Rndrng_NPI", "Rndrng_Prvdr_Type", "HCPCS_Cd", "HCPCS_Desc", "Tot_Srvcs", "Avg_Mdcr_Pymt_Amt")
+    return preview_rows(spark, tables_dir, columns=columns, table=SERVICES_TABLE)
+
+
 def null_counts_services(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULL count of every column of the raw services extract, in one row."""
     return profile.null_counts(read_table(spark, tables_dir, SERVICES_TABLE))

@@ -68,3 +68,9 @@ def read_current(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def commit_version(df: DataFrame, path: str, version: int) -> None:
     """Write ``df`` as version ``version`` (replacing an interrupted attempt)."""
     df.write.mode("overwrite").parquet(version_path(path, version))
+
+
+def commit(spark: SparkSession, path: str, version: int) -> None:
+    """Mark version ``version`` as complete, where several tables were written into its folder."""
+    fs, marker, _ = _fs(spark, f"{version_path(path, version)}/_SUCCESS")
+    fs.create(marker, True).close()

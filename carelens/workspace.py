@@ -47,16 +47,14 @@ def shared_root(spark: SparkSession) -> str:
 INPUT_TABLES = ("provider_services", "provider_enrollment", "state_codes")
 
 
-def source_fingerprint(spark: SparkSession, source: str) -> str:
-    """Location, paths, sizes and modification times of the input tables' files.
+def input_files(spark: SparkSession, source: str) -> set[str]:
+    """Path, size and modification time of every data file of the input tables.
 
-    Read from the file system's listing (no data is read) at every depth, so a
-    file that is added to, replaced in or removed from any folder of a table
-    gives a different fingerprint.
+    Read from the file system's listing (no data is read) at every depth.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    entries = [source]
+    entries = set()
     for table in INPUT_TABLES:
         path = jvm.org.apache.hadoop.fs.Path(f"{source.rstrip('/')}/{table}.parquet")
         fs = path.getFileSystem(conf)
@@ -64,8 +62,18 @@ def source_fingerprint(spark: SparkSession, source: str) -> str:
             files = fs.listFiles(path, True)
             while files.hasNext():
                 status = files.next()
-                entries.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
-    return "|".join(sorted(entries))
+                if not status.getPath().getName().startswith(("_", ".")):
+                    entries.add(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
+    return entries
+
+
+def source_fingerprint(spark: SparkSession, source: str) -> str:
+    """Location and data files of the input tables.
+
+    A file that is added to, replaced in or removed from any folder of a table
+    gives a different fingerprint.
+    """
+    return "|".join([source, *sorted(input_files(spark, source))])
 
 
 def _job_dir(spark: SparkSession, job: str, key: str, parts: tuple[str, ...]) -> str:
@@ -87,10 +95,53 @@ def output_dir(spark: SparkSession, job: str, source: str, *parts: str) -> str:
 def state_dir(spark: SparkSession, job: str, source: str, *parts: str) -> str:
     """A folder for what a job carries from run to run: stream progress and merged tables.
 
-    It depends on the job and the input's location alone, so a run goes on
-    where the last one stopped when files have been added since.
+    A run goes on where the last one stopped when files have been added since.
+    If a file that an earlier run may have read was replaced or removed, what was
+    carried no longer holds, and a new folder is begun. The files are listed in
+    ``inputs`` beside it.
     """
-    return _job_dir(spark, job, f"state|{job}|{source.rstrip('/')}", parts)
+    root = _job_dir(spark, job, f"state|{job}|{source.rstrip('/')}", ())
+    files = input_files(spark, source)
+    generation = 0
+    while (known := _listed_inputs(spark, f"{root}/{generation}")) is not None and not known <= files:
+        generation += 1
+    if known != files:
+        _write_lines(spark, f"{root}/{generation}/inputs", files)
+    return "/".join([root, str(generation), *parts])
+
+
+def _listed_inputs(spark: SparkSession, folder: str) -> set[str] | None:
+    """The input files of earlier runs; where a stop left only a new list, that one."""
+    known = _read_lines(spark, f"{folder}/inputs")
+    return _read_lines(spark, f"{folder}/inputs.new") if known is None else known
+
+
+def _read_lines(spark: SparkSession, path: str) -> set[str] | None:
+    """The lines of a text file; None if there is none."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return None
+    stream = fs.open(jpath)
+    try:
+        return set(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").split("\n")) - {""}
+    finally:
+        stream.close()
+
+
+def _write_lines(spark: SparkSession, path: str, lines: set[str]) -> None:
+    """Replace a text file; a stop midway leaves the old one or none."""
+    jvm = spark.sparkContext._jvm
+    jpath, new = (jvm.org.apache.hadoop.fs.Path(p) for p in (path, f"{path}.new"))
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.create(new, True)
+    try:
+        stream.write(bytearray("\n".join(sorted(lines)), "utf-8"))
+    finally:
+        stream.close()
+    fs.delete(jpath, False)
+    fs.rename(new, jpath)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from carelens.plans import analyses, estimates, history, inspection, jobs, quality, summaries
+from carelens.plans import analyses, deliveries, enrollment_links, estimates, history, inspection, jobs, quality, summaries
 from carelens.plans import reference_sql as sql
 from carelens.streaming import enrollment as enrollment_stream
 from carelens.streaming import services as services_stream
@@ -75,6 +75,10 @@ CASES = [
     (history.enrollment_current_records_from_tables, sql.ENROLLMENT_CURRENT_RECORDS_SQL),
     (history.enrollment_record_history_from_tables, sql.ENROLLMENT_RECORD_HISTORY_SQL),
     (estimates.approx_heavy_procedures_from_tables, sql.APPROX_HEAVY_PROCEDURES_SQL),
+    (enrollment_links.enrollment_in_force_from_tables, enrollment_links.ENROLLMENT_IN_FORCE_SQL),
+    (enrollment_links.suggested_matches_from_tables, enrollment_links.SUGGESTED_MATCHES_SQL),
+    (deliveries.audit_deliveries_from_tables, deliveries.AUDIT_DELIVERIES_SQL),
+    (deliveries.refresh_current_master_from_tables, deliveries.CURRENT_PAYMENT_SQL),
     (services_stream.stream_specialty_totals, sql.STREAM_SPECIALTY_TOTALS_SQL),
     (services_stream.stream_monthly_load_volume, sql.STREAM_MONTHLY_LOAD_VOLUME_SQL),
     (services_stream.stream_late_lines_by_year, sql.STREAM_LATE_LINES_BY_YEAR_SQL),
