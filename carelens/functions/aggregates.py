@@ -60,6 +60,49 @@ def ratio_of_totals(numerator: Column | str, denominator: Column | str) -> Colum
     return ratio(F.sum(_col(numerator)), F.sum(_col(denominator)))
 
 
+def exact_total(value: Column, exact: Column) -> Column:
+    """Sum of ``value`` as a struct (amount, exact), which also sorts by size.
+
+    ``exact`` is the same value as a decimal, NULL where it doesn't fit one. The
+    exact sum is NULL if a value or the sum doesn't fit; ``amount`` is then the
+    sum of doubles, so no figure is lost for its size. NULLs are skipped.
+    """
+    total = F.when(F.count_if(value.isNotNull() & exact.isNull()) == 0, F.try_sum(exact))
+    return F.struct(F.coalesce(total.cast("double"), F.sum(value)).alias("amount"), total.alias("exact"))
+
+
+def rounded(total: Column, scale: int) -> Column:
+    """An :func:`exact_total` rounded half up for display, as a double."""
+    amount = total["amount"]
+    return F.coalesce(F.round(total["exact"], scale).cast("double"), round_half_up(amount, scale), amount)
+
+
+def exact_ratio(numerator: Column, denominator: Column) -> Column:
+    """The quotient of two :func:`exact_total` as a struct (amount, exact) of the same kind."""
+    quotient = F.try_divide(numerator["exact"], denominator["exact"])
+    amount = ratio(numerator["amount"], denominator["amount"])
+    return F.struct(F.coalesce(quotient.cast("double"), amount).alias("amount"), quotient.alias("exact"))
+
+
+def rounded_ratio(numerator: Column, denominator: Column) -> Column:
+    """The quotient of two :func:`exact_total` rounded half up to cents.
+
+    Decimal division drops digits, so a quotient close to half a cent is decided
+    by multiplying back.
+    """
+    top, bottom = F.abs(numerator["exact"]), F.abs(denominator["exact"])
+    near = F.round(F.try_divide(top, bottom), 2).cast("decimal(24,2)")
+
+    def reaches(cents: Column) -> Column:
+        return top.cast("decimal(38,13)") >= (cents * bottom).try_cast("decimal(38,13)")
+
+    half, cent = F.lit("0.005").cast("decimal(4,3)"), F.lit("0.01").cast("decimal(3,2)")
+    size = F.when(reaches(near + half), near + cent).when(~reaches(near - half), near - cent).otherwise(near)
+    negative = (numerator["amount"] < 0) != (denominator["amount"] < 0)
+    amount = ratio(numerator["amount"], denominator["amount"])
+    return F.coalesce(F.when(negative, -size).otherwise(size).cast("double"), round_half_up(amount, 2), amount)
+
+
 def chosen_value(col: Column | str) -> Column:
     """One of the group's non-NULL values, NULL only if all are NULL.
 

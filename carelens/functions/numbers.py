@@ -50,3 +50,9 @@ def parse_decimal(col: Column | str, decimal_type: str) -> Column:
     """Like :func:`parse_double` but into an exact decimal type."""
     text = trim_spaces(_col(col))
     return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast(decimal_type))
+
+
+def as_decimal(value: Column | str, decimal_type: str) -> Column:
+    """A double as the decimal it was written as; NULL if the type can't hold all its digits."""
+    exact = _col(value).try_cast(decimal_type)
+    return F.when(exact.cast("double") == _col(value), exact)

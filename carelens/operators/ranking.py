@@ -96,3 +96,21 @@ def percentile_rank(
         (F.col("_offset") + F.col("_local") - 1) / (F.col("_total") - 1),
     ).otherwise(F.lit(0.0))
     return ranked.select(*df.columns, pct.alias(name))
+
+
+def positions(df: DataFrame, group: str, order: Sequence[Column], name: str = "position") -> DataFrame:
+    """Number the rows of each group from 1 in the given order, for groups of any size.
+
+    Rows are range-partitioned on the group and the order, so each partition holds
+    a slice of the result. It numbers its own rows, and a small table of counts
+    says how many rows of the group come before. The placed rows are
+    checkpointed, so both uses see the same slices.
+    """
+    shared_root(df.sparkSession)
+    placed = df.repartitionByRange(F.col(group), *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    counts = placed.groupBy(group, "_part").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(group, "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    local = F.row_number().over(Window.partitionBy(group, "_part").orderBy(*order))
+    numbered = placed.withColumn("_local", local).join(offsets, [group, "_part"])
+    return numbered.select(*df.columns, (F.col("_before") + F.col("_local")).alias(name))

@@ -10,11 +10,19 @@ the same way everywhere.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carelens.functions.aggregates import distinct_count, mean, ratio, round_exact, total
-from carelens.functions.numbers import AMOUNT_DECIMAL, SERVICES_DECIMAL
+from carelens.functions.aggregates import (
+    distinct_count,
+    exact_total,
+    mean,
+    ratio,
+    rounded,
+    rounded_ratio,
+    total,
+)
+from carelens.functions.numbers import AMOUNT_DECIMAL, SERVICES_DECIMAL, as_decimal
 from carelens.operators.ranking import ranked, top_k
 from carelens.plans.master import master_from_tables
 
@@ -100,9 +108,9 @@ def specialty_weighted_payment(
             total("TOTAL_SERVICES").alias(SERVICES),
             total("ESTIMATED_TOTAL_MEDICARE_PAYMENT").alias("_payment"),
             # A sum of doubles may drift just below the bound; that of decimals is exact.
-            F.sum(F.col("TOTAL_SERVICES").cast("decimal(28,10)")).alias("_exact_services"),
+            services_total().alias("_services"),
         )
-        .where(F.col("_exact_services") >= F.lit(min_services))
+        .where(F.coalesce(F.col("_services.exact") >= F.lit(min_services), F.col("_services.amount") >= min_services))
         .select(
             "PROVIDER_SPECIALTY",
             SERVICES,
@@ -142,14 +150,35 @@ def place_of_service(master: DataFrame) -> DataFrame:
 # Display forms: exact decimal sums, rounded half up after ranking.
 
 
-def _exact_services():
-    return F.col("TOTAL_SERVICES").try_cast(SERVICES_DECIMAL)
+def services_total() -> Column:
+    """Services of a group, exact while all figures fit decimals."""
+    return exact_total(F.col("TOTAL_SERVICES"), as_decimal("TOTAL_SERVICES", SERVICES_DECIMAL))
 
 
-def _exact_payment():
-    # The doubles hold the parsed decimal text; casting back recovers it, and
-    # the product of two decimals is exact.
-    return _exact_services() * F.col("AVG_MEDICARE_PAYMENT").try_cast(AMOUNT_DECIMAL)
+def beneficiaries_total() -> Column:
+    """Beneficiaries of a group, like :func:`services_total`."""
+    return exact_total(F.col("TOTAL_BENEFICIARIES"), as_decimal("TOTAL_BENEFICIARIES", SERVICES_DECIMAL))
+
+
+def payment_total() -> Column:
+    """Estimated payment of a group.
+
+    The doubles hold the parsed decimal text; casting back recovers it, and the
+    product of two decimals is exact.
+    """
+    payment = as_decimal("TOTAL_SERVICES", SERVICES_DECIMAL) * as_decimal("AVG_MEDICARE_PAYMENT", AMOUNT_DECIMAL)
+    return exact_total(F.col("ESTIMATED_TOTAL_MEDICARE_PAYMENT"), payment)
+
+
+def rate_total() -> Column:
+    """Sum of a group's payments per service, for their plain mean."""
+    return exact_total(F.col("AVG_MEDICARE_PAYMENT"), as_decimal("AVG_MEDICARE_PAYMENT", AMOUNT_DECIMAL))
+
+
+def rate_count() -> Column:
+    """How many lines of a group have a payment per service, in the form of the totals."""
+    n = F.count("AVG_MEDICARE_PAYMENT")
+    return F.struct(n.cast("double").alias("amount"), n.cast("decimal(20,0)").alias("exact"))
 
 
 def top_specialties_display(master: DataFrame, k: int = 20) -> DataFrame:
@@ -162,20 +191,20 @@ def top_specialties_display(master: DataFrame, k: int = 20) -> DataFrame:
         master.where(F.col("PROVIDER_SPECIALTY").isNotNull())
         .groupBy("PROVIDER_SPECIALTY")
         .agg(
-            F.sum(_exact_payment()).alias("_payment"),
-            F.sum(_exact_services()).alias("_services"),
+            payment_total().alias("_payment"),
+            services_total().alias("_services"),
             distinct_count("NPI").alias(PROVIDERS),
-            F.sum(F.col("AVG_MEDICARE_PAYMENT").try_cast(AMOUNT_DECIMAL)).alias("_mean_sum"),
-            F.count("AVG_MEDICARE_PAYMENT").alias("_mean_n"),
+            rate_total().alias("_rates"),
+            rate_count().alias("_n"),
         )
     )
     best = top_k(grouped, "_payment", k, ["PROVIDER_SPECIALTY"])
     return best.select(
         "PROVIDER_SPECIALTY",
-        round_exact("_payment", 2).alias(PAYMENT),
-        round_exact("_services", 0).alias(SERVICES),
+        rounded(F.col("_payment"), 2).alias(PAYMENT),
+        rounded(F.col("_services"), 0).alias(SERVICES),
         PROVIDERS,
-        round_exact(F.try_divide(F.col("_mean_sum"), F.col("_mean_n")), 2).alias(MEAN_PAYMENT),
+        rounded_ratio(F.col("_rates"), F.col("_n")).alias(MEAN_PAYMENT),
     )
 
 
@@ -185,18 +214,18 @@ def top_states_display(master: DataFrame, k: int = 20) -> DataFrame:
         master.where(F.col("PROVIDER_STATE").isNotNull())
         .groupBy("PROVIDER_STATE")
         .agg(
-            F.sum(_exact_services()).alias("_services"),
-            F.sum(F.col("TOTAL_BENEFICIARIES").try_cast(SERVICES_DECIMAL)).alias("_benes"),
-            F.sum(_exact_payment()).alias("_payment"),
+            services_total().alias("_services"),
+            beneficiaries_total().alias("_benes"),
+            payment_total().alias("_payment"),
             distinct_count("NPI").alias(PROVIDERS),
         )
     )
     best = top_k(grouped, "_services", k, ["PROVIDER_STATE"])
     return best.select(
         "PROVIDER_STATE",
-        round_exact("_services", 0).alias(SERVICES),
-        round_exact("_benes", 0).alias(BENEFICIARIES),
-        round_exact("_payment", 2).alias(PAYMENT),
+        rounded(F.col("_services"), 0).alias(SERVICES),
+        rounded(F.col("_benes"), 0).alias(BENEFICIARIES),
+        rounded(F.col("_payment"), 2).alias(PAYMENT),
         PROVIDERS,
     )
 
@@ -206,7 +235,7 @@ def _series(best: DataFrame, name: str, label: str, value_col: str, scale: int)
     labelled = best.select(
         F.lit(name).alias("series"),
         F.col(label).alias("label"),
-        round_exact(value_col, scale).alias("value"),
+        rounded(F.col(value_col), scale).alias("value"),
         F.col("_rank"),
     )
     w = Window.partitionBy("series").orderBy(
@@ -233,17 +262,17 @@ def chart_series(master: DataFrame, k: int = 10) -> DataFrame:
     spec = (
         master.where(F.col("PROVIDER_SPECIALTY").isNotNull())
         .groupBy("PROVIDER_SPECIALTY")
-        .agg(F.sum(_exact_payment()).alias("_value"))
+        .agg(payment_total().alias("_value"))
     )
     proc = (
         master.where(F.col("HCPCS_CODE").isNotNull())
         .groupBy("HCPCS_CODE", "HCPCS_DESCRIPTION")
-        .agg(F.sum(_exact_payment()).alias("_value"))
+        .agg(payment_total().alias("_value"))
     )
     state = (
         master.where(F.col("PROVIDER_STATE").isNotNull())
         .groupBy("PROVIDER_STATE")
-        .agg(F.sum(_exact_services()).alias("_value"))
+        .agg(services_total().alias("_value"))
     )
     return (
         _series(_ranked_top(spec, "_value", ["PROVIDER_SPECIALTY"], k),
