@@ -103,7 +103,7 @@ class LogBilinearModel:
 def train(
     contexts: np.ndarray, following: np.ndarray, counts: np.ndarray, n: int,
     size: int = 24, noise: float = 10.0, epochs: int = 40, seed: int = 1,
-) -> LogBilinearModel:
+) -> LogBilinearModel:
     """Fit a model of ``n`` classes to counted triples by noise-contrastive estimation.
 
     True next classes are told from ``noise`` times as many drawn by frequency.
@@ -193,7 +193,7 @@ def _classes(counted: DataFrame, n_tokens: int) -> Classes:
         np.array([*classes, *range(len(own), other + 1)], np.int64),
         np.r_[log_count, np.zeros(len(sizes))],
         np.r_[log_share, -np.log10(sizes)],
-    )
+    )
 
 
 def _contexts(classes: np.ndarray, n: int) -> np.ndarray:

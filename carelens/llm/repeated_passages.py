@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelens.llm.tables import stored
+from carelens.llm.tables import free_name, stored
 from carelens.llm.workers import release
 
 _MASK = (1 << 64) - 1
@@ -319,10 +319,8 @@ def without_passages(docs: DataFrame, passages: DataFrame, key: str = "doc_id",
 
         return pd.Series([one(b, s) for b, s in zip(bodies, spans)], dtype=object)
 
-    spans = passages.groupBy(F.col(key).alias("_doc")).agg(
-        F.collect_list(F.struct("first_word", "n_words")).alias("_spans")
-    )
-    joined = docs.join(spans, docs[key] == F.col("_doc"), "left")
-    return joined.withColumn(text, F.when(F.col("_spans").isNull(), F.col(text)).otherwise(cut(text, "_spans"))).select(
-        *docs.columns
-    )
+    owner, found = free_name(docs, "_doc"), free_name(docs, "_spans")
+    spans = passages.groupBy(F.col(key).alias(owner)).agg(F.collect_list(F.struct("first_word", "n_words")).alias(found))
+    joined = docs.join(spans, docs[key] == F.col(owner), "left")
+    body = F.when(F.col(found).isNull(), F.col(text)).otherwise(cut(text, found))
+    return joined.withColumn(text, body).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from carelens.workspace import shared_root
 
 
-# Folders that this process wrote, by the table that reads them.
+# Folders that this process wrote, and the tables that read them.
+_FOLDERS: set[str] = set()
 _COPIES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -29,20 +30,43 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_root(spark)}/carelens/corpus/{name}-{uuid.uuid4().hex}"
+    _FOLDERS.add(path)
     df.write.parquet(path)
     table = spark.read.schema(df.schema).parquet(path)
     _COPIES[table] = path
     return table
 
 
+def stored_alone(make: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Store the table that ``make`` returns, and delete those that were stored on the way to it."""
+    before = set(_FOLDERS)
+    table = stored(make(), name)
+    for path in set(_FOLDERS) - before - {_COPIES[table]}:
+        _delete(table.sparkSession, path)
+    return table
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this process wrote."""
+    _FOLDERS.remove(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def discard(*tables: DataFrame) -> None:
     """Delete the files of tables that :func:`stored` returned, once nothing reads them any more."""
     for table in tables:
         path = _COPIES.pop(table, None)
-        if path is not None:
-            spark = table.sparkSession
-            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        if path in _FOLDERS:
+            _delete(table.sparkSession, path)
 
 
 def numbered(df: DataFrame, groups: Sequence[str], name: str) -> DataFrame:
