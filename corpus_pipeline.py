@@ -8,13 +8,14 @@ without an id are kept by every stage that goes by ids.
 from __future__ import annotations
 
 import os
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.llm import decontamination, language_id, packing, repeated_passages, simhash
-from carelens.llm.tables import read_table, stored
+from carelens.llm.tables import discard, free_name, read_table, stored, stored_alone
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -32,18 +33,20 @@ def with_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document of the smallest id of each group of near duplicates; one without an id only if none has one."""
     # Ids may be missing or repeat, so rows are told apart by numbers of their own.
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = simhash.near_duplicates(rows, shingle_words=4, max_bits=4, key="_row")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("first"))
-    return rows.join(kept.select("first._row"), "_row", "left_semi").select(*docs.columns)
+    row = free_name(docs, "_row")
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash.near_duplicates(rows, shingle_words=4, max_bits=4, key=row)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))
+    kept = groups.join(rows.select(row, "doc_id"), row).groupBy("component_id").agg(first.alias("first"))
+    return rows.join(kept.select(f"first.{row}"), row, "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the passages of 50 words or more that an earlier one has; emptied ones go."""
     passages = repeated_passages.repeated_passages(docs)
     kept = repeated_passages.without_passages(docs, passages)
-    return kept.where(F.col("text").rlike(r"\S")).withColumn("n_chars", F.length("text").cast("long"))
+    kept = kept.where(F.col("text").rlike(r"\S"))
+    return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -68,8 +71,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over the documents table of a folder."""
+    """All stages over the documents table of a folder.
+
+    A stage's documents, and the tables that it stored on the way, are deleted
+    once the next stage's are stored. An empty table gives no sequences.
+    """
     docs = read_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, tables_dir), name)
+        before, docs = docs, stored_alone(partial(stage, spark, docs, tables_dir), name)
+        discard(before)
     return docs
