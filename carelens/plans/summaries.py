@@ -20,11 +20,18 @@ from carelens.functions.aggregates import (
     ratio,
     rounded,
     rounded_ratio,
+    row_count,
     total,
 )
 from carelens.functions.numbers import AMOUNT_DECIMAL, SERVICES_DECIMAL, as_decimal
+from carelens.functions.text import blank_to_null
 from carelens.operators.ranking import ranked, top_k
-from carelens.plans.master import master_from_tables
+from carelens.plans.master import (
+    audited_master_path,
+    clean_services_from_tables,
+    enrollment_dimension_from_tables,
+    master_from_tables,
+)
 
 PAYMENT = "ESTIMATED_MEDICARE_PAYMENT"
 SERVICES = "TOTAL_SERVICES"
@@ -97,6 +104,20 @@ def provider_type_volume(master: DataFrame) -> DataFrame:
     return ranked(grouped, SERVICES, ["ENROLLMENT_PROVIDER_TYPE"])
 
 
+def provider_type_volume_of_lines(services: DataFrame, dimension: DataFrame) -> DataFrame:
+    """:func:`provider_type_volume` from clean lines: they are summed up per provider before enrollment is joined."""
+    per_provider = services.groupBy("NPI").agg(
+        total("TOTAL_SERVICES").alias("_services"), total("ESTIMATED_TOTAL_MEDICARE_PAYMENT").alias("_payment")
+    )
+    typed = dimension.select("NPI", "ENROLLMENT_PROVIDER_TYPE").where(F.col("ENROLLMENT_PROVIDER_TYPE").isNotNull())
+    grouped = (
+        per_provider.join(typed, "NPI")
+        .groupBy("ENROLLMENT_PROVIDER_TYPE")
+        .agg(total("_services").alias(SERVICES), total("_payment").alias(PAYMENT), row_count().alias(PROVIDERS))
+    )
+    return ranked(grouped, SERVICES, ["ENROLLMENT_PROVIDER_TYPE"])
+
+
 def specialty_weighted_payment(
     master: DataFrame, min_services: float = MIN_WEIGHTED_SERVICES
 ) -> DataFrame:
@@ -136,6 +157,20 @@ def provider_payments(master: DataFrame) -> DataFrame:
     return ranked(grouped, PAYMENT, ["NPI", "PROVIDER_STATE"])
 
 
+def provider_payments_of_lines(services: DataFrame, dimension: DataFrame) -> DataFrame:
+    """:func:`provider_payments` from clean lines: names are joined to one row per provider and state."""
+    names = ["FIRST_NAME", "LAST_NAME", "ORGANIZATION_NAME"]
+    per_provider = services.groupBy("NPI", blank_to_null("PROVIDER_STATE").alias("PROVIDER_STATE")).agg(
+        total("ESTIMATED_TOTAL_MEDICARE_PAYMENT").alias(PAYMENT),
+        total("TOTAL_SERVICES").alias(SERVICES),
+        distinct_count("HCPCS_CODE").alias(CODES),
+    )
+    grouped = per_provider.join(dimension.select("NPI", *names), "NPI", "left").select(
+        "NPI", *names, "PROVIDER_STATE", PAYMENT, SERVICES, CODES
+    )
+    return ranked(grouped, PAYMENT, ["NPI", "PROVIDER_STATE"])
+
+
 def place_of_service(master: DataFrame) -> DataFrame:
     """Places of service (NULL kept as a group) by services, payment and mean payment."""
     grouped = master.groupBy("PLACE_OF_SERVICE").agg(
@@ -296,6 +331,11 @@ def _master(spark: SparkSession, tables_dir: str) -> DataFrame:
     return master_from_tables(spark, tables_dir)
 
 
+def _lines(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Clean service lines and the enrollment dimension, for reports that reduce lines before joining."""
+    return clean_services_from_tables(spark, tables_dir), enrollment_dimension_from_tables(spark, tables_dir)
+
+
 def specialty_payments_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`specialty_payments` over the extracts stored in ``tables_dir``."""
     return specialty_payments(_master(spark, tables_dir))
@@ -313,6 +353,8 @@ def state_utilization_from_tables(spark: SparkSession, tables_dir: str) -> DataF
 
 def provider_type_volume_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`provider_type_volume` over the extracts stored in ``tables_dir``."""
+    if audited_master_path(spark, tables_dir) is None:
+        return provider_type_volume_of_lines(*_lines(spark, tables_dir))
     return provider_type_volume(_master(spark, tables_dir))
 
 
@@ -323,6 +365,8 @@ def specialty_weighted_payment_from_tables(spark: SparkSession, tables_dir: str)
 
 def provider_payments_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`provider_payments` over the extracts stored in ``tables_dir``."""
+    if audited_master_path(spark, tables_dir) is None:
+        return provider_payments_of_lines(*_lines(spark, tables_dir))
     return provider_payments(_master(spark, tables_dir))
 
 

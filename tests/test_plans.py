@@ -3,12 +3,20 @@ broadcast on request, and no Python evaluation anywhere."""
 
 from __future__ import annotations
 
+import pytest
+
 from carelens.operators.joins import enrich
 from carelens.operators.ranking import top_k
 from carelens.plans import summaries as S
 from carelens.plans.cleaning import clean_services
-from carelens.plans.master import master_from_tables
+from carelens.plans.master import (
+    clean_services_from_tables,
+    enrollment_dimension_from_tables,
+    master_from_clean,
+    master_from_tables,
+)
 from carelens.sources.extracts import read_table, services_extract
+from tests.rowdiff import diff
 
 
 def plan(df) -> str:
@@ -60,3 +68,23 @@ def test_master_join_not_forced_to_broadcast(spark, data_root):
     master = master_from_tables(spark, f"{data_root}/sf0.001", reuse=False)
     logical = master._jdf.queryExecution().analyzed().toString()
     assert "broadcast" not in logical.lower()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize(
+    "of_lines,of_master",
+    [
+        (S.provider_type_volume_of_lines, S.provider_type_volume),
+        (S.provider_payments_of_lines, S.provider_payments),
+    ],
+)
+def test_lines_are_reduced_before_enrollment_is_joined(spark, data_root, folder, of_lines, of_master):
+    services = clean_services_from_tables(spark, f"{data_root}/{folder}")
+    dimension = enrollment_dimension_from_tables(spark, f"{data_root}/{folder}")
+    found = of_lines(services, dimension)
+    expected = of_master(master_from_clean(services, dimension))
+    assert found.columns == expected.columns
+    assert diff([tuple(r) for r in found.collect()], [tuple(r) for r in expected.collect()]) is None
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    join, lines = plan.index("Join "), plan.index("Tot_Srvcs")
+    assert "Aggregate [NPI" in plan[join:lines]
