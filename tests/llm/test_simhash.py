@@ -36,6 +36,13 @@ def test_fingerprints_follow_the_definition():
         assert fingerprint(text and text.encode(), 4) == plain_fingerprint(text, 4)
 
 
+def test_long_texts_are_read_whole():
+    # Votes are counted in parts of 65,536 shingles; what makes the difference is in the second one.
+    rng = random.Random(8)
+    text = " ".join(f"w{rng.randrange(50)}" for _ in range(66_000)) + " end" * 70_000
+    assert fingerprint(text.encode(), 4) == plain_fingerprint(text, 4) != plain_fingerprint(text[:200_000], 4)
+
+
 @pytest.mark.parametrize("group_limit", [4096, 20, 3])
 @pytest.mark.parametrize("max_bits", [4, 3])
 def test_links_connect_what_all_pairs_connect(spark, group_limit, max_bits):
