@@ -1,23 +1,27 @@
 """A log-bilinear language model of a corpus, trained by noise-contrastive estimation.
 
-The model predicts the class of the next word from the classes of the two words
-before it. The most frequent words are classes of their own, the others share
-one with the words of the same ending. Within a class, words follow their
-smoothed counts, so each class and with it the whole vocabulary is normalised,
-with room for a word that was never seen.
-
-Spark counts words and class triples over all training texts. The number of
-possible triples is fixed, so training on them takes the same time for a corpus
-of any size. Word counts are exact and never leave the cluster as a whole: only
-words above a fixed share of all tokens, whose number that share bounds, are
-held in memory; the others' counts are joined.
+The model predicts the next word from the two words before it, in two steps: its
+class, then the word in the class. The most frequent words are classes of their
+own, the others share one with the words of the same ending.
+
+Classes are predicted from classes. Spark counts class triples over all training
+texts; the number of possible triples is fixed, so fitting them takes the same
+time for a corpus of any size. In a class, every frequent word has vectors of its
+own, which Spark tasks train over all training texts (see ``word_vectors``). They
+change the words' shares by count. Rare words of a class have vectors in common
+and follow their smoothed counts. Both steps are normalised, and so is the whole
+vocabulary, with room for a word that was never seen.
+
+Word counts are exact and never leave the cluster as a whole: only words above a
+fixed share of all tokens, whose number that share bounds, are held in memory;
+the others' counts are joined.
 """
 
 from __future__ import annotations
 
 import itertools
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -25,7 +29,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelens.llm import word_vectors
 from carelens.llm.tables import stored
+from carelens.llm.word_vectors import ClassShares
 
 #: Closes every text. No word contains a space.
 END = b" "
@@ -59,7 +65,8 @@ class Classes:
 
     Entries are the frequent words followed by the shared classes. ``log_count``
     is the word's own, ``log_share`` that of its share in its class, both to base
-    10; entries of shared classes lack the word's count.
+    10; entries of shared classes lack the word's count. ``shares`` are those of
+    all entries in their classes.
     """
 
     words: list[bytes]
@@ -68,12 +75,23 @@ class Classes:
     classes: np.ndarray
     log_count: np.ndarray
     log_share: np.ndarray
+    shares: ClassShares
 
     def entries(self) -> _Entries:
         first = len(self.words)
         endings = {e: first + i for i, e in enumerate(self.endings)}
         return _Entries(self.words, endings, first + len(self.endings))
 
+    def numbers(self) -> Callable[[bytes | None], np.ndarray]:
+        """The function from a text to the entries of its tokens."""
+        lookup = self.entries().__getitem__
+
+        def numbered(text: bytes | None) -> np.ndarray:
+            words = tokens(text)
+            return np.fromiter(map(lookup, words), np.int64, len(words))
+
+        return numbered
+
 
 @dataclass(frozen=True)
 class LogBilinearModel:
@@ -188,11 +206,16 @@ def _classes(counted: DataFrame, n_tokens: int) -> Classes:
     classes = [class_of.get(w, by_ending.get(w[-2:], other)) for w in words]
     log_count = np.log10(counts + 0.5)
     log_share = [0.0 if w in class_of else c - np.log10(sizes[k - len(own)]) for w, c, k in zip(words, log_count, classes)]
+    entry_classes = np.array([*classes, *range(len(own), other + 1)], np.int64)
+    held = np.bincount(np.array(classes, np.int64), counts + 0.5, other + 1)
+    sizes_of_all = np.r_[held[: len(own)], sizes]
+    masses = np.r_[counts + 0.5, np.maximum(sizes - held[len(own) :], 0.5)]
     return Classes(
         words, endings, other + 1,
-        np.array([*classes, *range(len(own), other + 1)], np.int64),
+        entry_classes,
         np.r_[log_count, np.zeros(len(sizes))],
         np.r_[log_share, -np.log10(sizes)],
+        ClassShares(entry_classes.astype(np.int16), masses / sizes_of_all[entry_classes]),
     )
 
 
@@ -208,12 +231,11 @@ def _triples(texts: DataFrame, classes: Classes) -> tuple[np.ndarray, np.ndarray
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        lookup = known.entries().__getitem__
+        numbered = known.numbers()
         for batch in batches:
             codes = []
             for text in batch.column(0).to_pylist():
-                words = tokens(text)
-                here = known.classes[np.fromiter(map(lookup, words), np.int64, len(words))]
+                here = known.classes[numbered(text)]
                 codes.append(_contexts(here, known.n) * known.n + here)
             found, n = np.unique(np.concatenate(codes or [np.zeros(0, np.int64)]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(n)], ["code", "n"])
@@ -243,21 +265,25 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
     n_tokens, n_words = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     classes = _classes(counted, n_tokens)
     model = train(*_triples(training, classes), classes.n)
-    shared = docs.sparkSession.sparkContext.broadcast((classes, model))
+    spark_context = docs.sparkSession.sparkContext
+    held = spark_context.broadcast(classes)
+    vectors = word_vectors.train(training, lambda: held.value.numbers(), classes.shares)
+    shared = spark_context.broadcast((classes, model, vectors))
     kind = docs.schema[key].dataType.simpleString()
     columns = ["row", "doc", "held_out", "word", "n", "n_tokens", "base", "model"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, bilinear = shared.value
+        known, bilinear, of_words = shared.value
         table = bilinear.log_probabilities() / np.float32(np.log(10))
         lookup, n_frequent = known.entries().__getitem__, len(known.words)
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
-                owners, rare, times, sums = [], [], [], []
+                owners, rare, times, sums, numbered = [], [], [], [], []
                 for i, body in enumerate(batch.column(3).to_pylist()):
                     words = tokens(body)
                     entries = np.fromiter(map(lookup, words), np.int64, len(words))
+                    numbered.append(entries.astype(np.int32))
                     here = known.classes[entries]
                     scored = table[_contexts(here, known.n), here].sum(dtype=float) + known.log_share[entries].sum()
                     unheld = entries >= n_frequent
@@ -269,7 +295,9 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
                 # Rows of rare words, then one row of sums for each text, with a name that is no word.
                 n = len(rare)
                 names = [b" %d" % r for r in batch.column(0).to_pylist()]
-                lengths, held, base, scored = (list(c) for c in zip(*sums))
+                lengths, n_held, base, scored = (list(c) for c in zip(*sums))
+                factors = word_vectors.text_factors(known.shares, of_words, numbered) / np.log(10)
+                scored = (factors + scored).tolist()
                 take = pa.array([*owners, *range(batch.num_rows)])
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -277,7 +305,7 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
                         pa.concat_arrays([pa.nulls(n, batch.column(1).type), batch.column(1)]),
                         pa.concat_arrays([pa.nulls(n, pa.bool_()), batch.column(2)]),
                         pa.array(rare + names, pa.binary()),
-                        pa.array(times + held, pa.int64()),
+                        pa.array(times + n_held, pa.int64()),
                         *(pa.array([None] * n + c, t) for c, t in ((lengths, pa.int64()), (base, pa.float64()), (scored, pa.float64()))),
                     ],
                     columns,
