@@ -33,13 +33,15 @@ def test_factors_equal_their_definition_in_blocks_of_any_size(monkeypatch):
     assert np.isclose(factors @ SHARES.shares[[0, 2, 4]], 1, atol=1e-5)
 
 
-def test_training_learns_which_word_follows(spark):
+def test_training_learns_which_word_follows(spark, monkeypatch):
+    # Few texts, so they are learned from in small batches.
+    monkeypatch.setattr(word_vectors, "_BATCH", 256)
     # Word 2 follows word 1, and word 4 follows word 3; word 0 stands anywhere.
     rng = np.random.default_rng(1)
     pairs = [[(1, 2), (3, 4), (1, 0), (3, 0)][i] for i in rng.integers(0, 4, 40_000)]
     texts = [bytes(w for pair in pairs[at : at + 100] for w in pair) for at in range(0, len(pairs), 100)]
     docs = spark.createDataFrame([(t,) for t in [*texts, None]], "text binary").repartition(3)
-    vectors = train(docs, lambda: lambda text: np.frombuffer(text or b"\0", np.uint8).astype(np.int64), SHARES, passes=3)
+    vectors = train(docs, lambda: lambda text: np.frombuffer(text or b"\0", np.uint8).astype(np.int64), SHARES, passes=2)
     after_one, after_three = (
         np.exp([log_factors(SHARES, vectors, np.array([[0], [one]]), np.array([w]))[0] for w in (2, 4)]) for one in (1, 3)
     )
