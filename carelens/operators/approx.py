@@ -1,8 +1,7 @@
 """Cheap estimates: distinct counts, quantiles and frequent values.
 
-``approx_distinct`` uses Spark's HyperLogLog++ sketch, merged map-side, and
-then recounts exactly the groups whose estimate is small, so small groups
-(where a relative error is most visible) are always exact. ``quantiles``
+``approx_distinct`` uses Spark's theta sketch, merged map-side in one pass, which
+is exact for small groups (where a relative error is most visible). ``quantiles``
 uses Spark's Greenwald-Khanna sketch through ``percentile_approx``: the
 answer is an actual value whose rank is within ``1/accuracy`` of the target.
 ``frequent_values`` counts every value exactly with map-side combining, which
@@ -12,6 +11,7 @@ bound on shares is met.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -30,37 +30,13 @@ def approx_distinct(
 ) -> DataFrame:
     """Estimated distinct non-NULL ``col`` values per group.
 
-    With ``rsd`` 0.01 the estimate is within 5% with overwhelming probability.
-    Groups whose estimate is at most twice ``exact_up_to`` are recounted
-    exactly (the sketch is far tighter than 2x there), so every group with at
-    most ``exact_up_to`` distinct values gets its exact count. The recount
-    touches only the rows of those small groups.
+    The sketch keeps so many hashes that its relative standard deviation is at
+    most ``rsd``. A group with fewer distinct values than that, and with at most
+    ``exact_up_to`` in any case, keeps all of its hashes and is counted exactly.
     """
-    group = list(group)
-    est = df.groupBy(*group).agg(F.approx_count_distinct(col, rsd).alias("_est"))
-    small = est.where(F.col("_est") <= 2 * exact_up_to).select(
-        *[F.col(g).alias(f"_s{i}") for i, g in enumerate(group)]
-    )
-    in_small = _same_keys(group, [f"_s{i}" for i in range(len(group))])
-    exact = (
-        df.join(small, in_small, "left_semi")
-        .groupBy(*group)
-        .agg(F.count_distinct(col).alias("_exact"))
-        .select(*[F.col(g).alias(f"_x{i}") for i, g in enumerate(group)], "_exact")
-    )
-    matched = est.join(exact, _same_keys(group, [f"_x{i}" for i in range(len(group))]), "left")
-    return matched.select(
-        *group, F.coalesce(F.col("_exact"), F.col("_est")).cast("bigint").alias(name)
-    )
-
-
-def _same_keys(left: Sequence[str], right: Sequence[str]):
-    """Join condition equating key columns, NULL equal to NULL."""
-    cond = None
-    for a, b in zip(left, right):
-        term = F.col(a).eqNullSafe(F.col(b))
-        cond = term if cond is None else cond & term
-    return cond
+    log_hashes = max(4, math.ceil(math.log2(max(rsd**-2, exact_up_to + 1))))
+    estimate = F.theta_sketch_estimate(F.theta_sketch_agg(col, log_hashes))
+    return df.groupBy(*group).agg(F.coalesce(estimate, F.lit(0)).cast("bigint").alias(name))
 
 
 def quantiles(

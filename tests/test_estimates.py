@@ -124,3 +124,10 @@ def test_approx_distinct_small_groups_exact_with_null_key(spark):
     got = dict(approx_distinct(df, ["g"], "v", 0.01, 100, "n").collect())
     assert got[None] == 7 and got["b"] == 1
     assert abs(got["a"] - 3000) <= 150
+
+
+def test_approx_distinct_reads_its_rows_once(spark):
+    df = spark.createDataFrame([("a", None), ("b", 1), ("b", 2)], "g string, v long")
+    counted = approx_distinct(df, ["g"], "v", name="n")
+    assert dict(counted.collect()) == {"a": 0, "b": 2}
+    assert counted._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
