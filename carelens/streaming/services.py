@@ -135,9 +135,14 @@ def append_to_master(
     master_path: str,
     checkpoint: str,
     broadcast: bool | None = None,
+    files_per_state: int = 4,
 ) -> None:
     """Clean arriving lines, attach enrollment and append them to the master.
 
+    Each batch is dealt by state, so it adds at most ``files_per_state`` files to a
+    state's folder, however many tasks read it; a large state is written by as
+    many tasks.
+
     The dimension is a static table joined to each micro-batch; the file sink
     commits each batch's files atomically in its log, so a restarted stream
     writes every line exactly once.
@@ -146,8 +151,10 @@ def append_to_master(
         conformed_services(select_fields(lines, SERVICES_FIELDS))
     ).where(F.col("NPI").isNotNull() & F.col("HCPCS_CODE").isNotNull())
     master = master_from_clean(services, dimension, broadcast=broadcast).select(*MASTER_COLUMNS)
+    part = F.pmod(F.xxhash64("NPI", "HCPCS_CODE", "PLACE_OF_SERVICE"), F.lit(files_per_state))
     query = (
-        master.writeStream.format("parquet")
+        master.repartition(F.col(PARTITION_COLUMN), part)
+        .writeStream.format("parquet")
         .outputMode("append")
         .partitionBy(PARTITION_COLUMN)
         .option("path", master_path)

@@ -135,6 +135,19 @@ def test_stream_master_append_restart_lands_each_line_once(spark, data_root, scr
     assert diff(got, expected) is None
 
 
+def test_a_batch_adds_few_files_to_each_state(spark, data_root, scratch):
+    raw = read_table(spark, f"{data_root}/sf0.001", "provider_services")
+    enrollment = read_table(spark, f"{data_root}/sf0.001", "provider_enrollment")
+    dim = enrollment_dimension(clean_enrollment(enrollment_extract(enrollment)))
+    raw.repartition(12).write.parquet(f"{scratch}/landing")
+    lines = services_stream.landing_stream(spark, f"{scratch}/landing", raw.schema, files_per_batch=12)
+    services_stream.append_to_master(lines, dim, f"{scratch}/master", f"{scratch}/chk", files_per_state=2)
+    master = read_master(spark, f"{scratch}/master")
+    written = master.select("PROVIDER_STATE", F.input_file_name().alias("file")).distinct()
+    files = [r["count"] for r in written.groupBy("PROVIDER_STATE").count().collect()]
+    assert len(files) > 10 and max(files) <= 2
+
+
 def test_stream_enrollment_current_restart(spark, data_root, scratch):
     raw = read_table(spark, f"{data_root}/sf0.001", "provider_enrollment")
     dates = sorted(r[0] for r in raw.select("extract_date").distinct().collect())
