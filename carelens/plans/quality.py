@@ -30,6 +30,9 @@ from carelens.sources.extracts import (
 )
 from carelens.workspace import output_dir
 
+# The bit map of repeated rows has 2 ** 19 words of 64 bits: some 30 MB in memory when full.
+_MARK_WORD_BITS = 19
+
 
 def write_with_quarantine(raw_services: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Write clean service rows and the rows cleaning drops to two tables."""
@@ -72,19 +75,24 @@ def duplicate_service_rows(services_raw: DataFrame) -> DataFrame:
 
     Two passes keep the shuffle small. First a 64-bit hash of each whole row
     is counted, which shuffles one number per row (after map-side combining)
-    instead of the row; hashes seen more than once name candidate groups.
-    Then only the rows with a candidate hash are grouped on all their columns,
-    which decides equality exactly: equal rows always share a hash, and rows
-    that merely collide fall into separate groups.
+    instead of the row. Hashes seen more than once are marked in a bit map of
+    at most ``2 ** _MARK_WORD_BITS`` words, which is sent to every task, so a
+    row whose bit is not set is dropped where it was read. Only the others are
+    grouped on all their columns, which decides equality exactly: equal rows
+    always share a bit, and rows that merely collide fall into separate groups.
     """
     cols = services_raw.columns
     row_hash = F.xxhash64(*[quoted(c) for c in cols]).alias("_row_hash")
     hashed = services_raw.select("*", row_hash)
-    candidates = (
-        hashed.groupBy("_row_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    )
+    word = F.shiftrightunsigned("_row_hash", 6).bitwiseAND(F.lit(2**_MARK_WORD_BITS - 1)).alias("_word")
+    bit = F.col("_row_hash").bitwiseAND(F.lit(63)).cast("int").alias("_bit")
+    repeated = hashed.groupBy("_row_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    mark = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("_bit"))
+    marks = repeated.select(word, bit).groupBy("_word").agg(F.bit_or(mark).alias("_marks"))
     groups = (
-        hashed.join(candidates.select("_row_hash"), "_row_hash", "left_semi")
+        hashed.select("*", word, bit)
+        .join(F.broadcast(marks), "_word")
+        .where(F.getbit("_marks", F.col("_bit")) == 1)
         .groupBy(*[quoted(c) for c in cols])
         .agg(F.count(F.lit(1)).alias("copies"))
     )

@@ -7,6 +7,7 @@ import pytest
 
 from carelens.operators.joins import enrich
 from carelens.operators.ranking import top_k
+from carelens.plans import quality
 from carelens.plans import summaries as S
 from carelens.plans.cleaning import clean_services
 from carelens.plans.master import (
@@ -88,3 +89,21 @@ def test_lines_are_reduced_before_enrollment_is_joined(spark, data_root, folder,
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     join, lines = plan.index("Join "), plan.index("Tot_Srvcs")
     assert "Aggregate [NPI" in plan[join:lines]
+
+
+def test_only_possible_duplicate_rows_are_shuffled_whole(spark, monkeypatch):
+    # Lines 0 to 19 are delivered twice; all lines are made up for the test.
+    lines = spark.range(3000).union(spark.range(20)).selectExpr(
+        "string(id) AS Rndrng_NPI", "'A' AS HCPCS_Cd", "'O' AS Place_Of_Srvc", "2023 AS data_year",
+        "'f.csv' AS source_file", "timestamp'2024-01-01' AS loaded_at", "string(id % 7) AS Tot_Srvcs",
+    )
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables with many repeated lines
+    try:
+        for bits in (19, 0):  # with one word of marks, many single lines meet a set bit
+            monkeypatch.setattr(quality, "_MARK_WORD_BITS", bits)
+            found = quality.duplicate_service_rows(lines)
+            assert {(r.Rndrng_NPI, r.copies) for r in found.collect()} == {(str(i), 2) for i in range(20)}
+            assert "BroadcastHashJoin" in plan(found) and "SortMergeJoin" not in plan(found)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
