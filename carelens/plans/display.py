@@ -69,7 +69,7 @@ _PROVIDER_TYPES = _Summary(
 def _groups(master: DataFrame, summary: _Summary) -> DataFrame:
     """The groups of a summary with rounded figures, and with ``_order`` and ``_key`` to sort them by."""
     rows = master if summary.keeps_null else master.where(F.col(summary.item).isNotNull())
-    keys = [summary.item, *([summary.detail] if summary.detail else []), *summary.names]
+    keys = [summary.item, *([summary.detail] if summary.detail else [])]
     totals = {
         S.SERVICES: S.services_total(),
         S.PAYMENT: S.payment_total(),
@@ -91,6 +91,9 @@ def _groups(master: DataFrame, summary: _Summary) -> DataFrame:
         grouped = grouped.where(
             F.coalesce(services["exact"] >= F.lit(summary.min_services), services["amount"] >= summary.min_services)
         )
+    if summary.names:
+        # The names belong to the item. As group keys they would be held once per line, not once per item.
+        grouped = grouped.join(rows.select(summary.item, *summary.names).distinct(), summary.item)
     order = exact_ratio(*map(total, needed[summary.order])) if summary.order in needed else total(summary.order)
 
     def figure(name: str) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
@@ -9,7 +10,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from carelens.plans import summaries
+from carelens.plans import display, summaries
 from carelens.plans.display import display_provider_types, display_summaries
 from carelens.plans.master import master_from_tables
 
@@ -101,3 +102,12 @@ def test_large_figures_stay(spark, data_root):
     assert chart.label == "Cardiology" and chart.value == pytest.approx(top.ESTIMATED_MEDICARE_PAYMENT)
     assert "Cardiology" in {r[0] for r in summaries.specialty_weighted_payment(master).collect()}
     assert display_summaries(master).where("summary = 'specialty_payments'").orderBy("position").first().item == "Cardiology"
+
+
+def test_names_are_not_held_per_line(spark, data_root):
+    master = master_from_tables(spark, f"{data_root}/sf0.001")
+    providers = next(s for s in display._SUMMARIES if s.names)
+    plan = display._groups(master, providers)._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"Aggregate\(keys=\[(.*?)\]", plan)
+    assert any("HCPCS_CODE" in k for k in keys)
+    assert not any("HCPCS_CODE" in k and "LAST_NAME" in k for k in keys)
